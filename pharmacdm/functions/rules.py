@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pharmacdm.options import DEFAULT, Options
 
-_NULL_STR = F.lit(None).cast("string")
+def _null() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _tail(c: Column, start: int) -> Column:
@@ -27,12 +28,12 @@ def clean_age(c: Column) -> Column:
     ' 45' -> '45'; text with an ASCII letter or a comma -> NULL; anything else unchanged.
     """
     return (
-        F.when(c.isNull(), _NULL_STR)
+        F.when(c.isNull(), _null())
         .when(c.startswith("."), F.concat(F.lit("0"), c))
-        .when(c.startswith("-"), _NULL_STR)
+        .when(c.startswith("-"), _null())
         .when(c.rlike(r"^0[0-9]"), _tail(c, 2))
         .when(c.rlike(r"^\s"), _tail(c, 2))
-        .when(c.rlike(r"[A-Za-z,]"), _NULL_STR)
+        .when(c.rlike(r"[A-Za-z,]"), _null())
         .otherwise(c)
     )
 
@@ -46,14 +47,14 @@ def repair_event_date(c: Column, options: Options = DEFAULT) -> Column:
     ``keep_2020s``); '1' then a digit 0-8 -> NULL; anything else unchanged.
     """
     chain = (
-        F.when(c.isNull(), _NULL_STR)
+        F.when(c.isNull(), _null())
         .when(c.rlike(r"^[,013-9]0"), F.concat(F.lit("2"), _tail(c, 2)))
         .when(c.startswith("02") | c.startswith("21"), F.concat(F.lit("20"), _tail(c, 3)))
         .when(c.rlike(r"^0[3-9]20"), F.concat(_tail(c, 3), F.substring(c, 1, 2)))
     )
     if not options.keep_2020s:
         chain = chain.when(c.startswith("202"), F.concat(F.lit("201"), _tail(c, 4)))
-    return chain.when(c.rlike(r"^1[0-8]"), _NULL_STR).otherwise(c)
+    return chain.when(c.rlike(r"^1[0-8]"), _null()).otherwise(c)
 
 
 def parse_report_date(c: Column) -> Column:
@@ -131,14 +132,14 @@ def clean_weight_text(c: Column) -> Column:
     its leading number of at least two digits, else NULL; anything else unchanged.
     """
     return (
-        F.when(c.isNull(), _NULL_STR)
+        F.when(c.isNull(), _null())
         .when(c.startswith("."), F.concat(F.lit("0"), c))
-        .when(c.startswith("-"), _NULL_STR)
+        .when(c.startswith("-"), _null())
         .when(c.rlike(r"^0[0-9]"), _tail(c, 2))
         .when(c.rlike(r"^\s"), _tail(c, 2))
-        .when(c.rlike(r"[A-Za-z,]"), _NULL_STR)
+        .when(c.rlike(r"[A-Za-z,]"), _null())
         .when(c.rlike(r"^[0-9]+\.\z"), F.concat(c, F.lit("0")))
-        .when(c.rlike(r"[-~`/]"), _NULL_STR)
+        .when(c.rlike(r"[-~`/]"), _null())
         .when(c.rlike(r"\s"), F.regexp_substr(c, F.lit(r"^[0-9]+\.*[0-9]+")))
         .otherwise(c)
     )
@@ -158,7 +159,7 @@ def normalize_duration_unit(c: Column) -> Column:
     """
     t = F.trim(c)
     return (
-        F.when(t.isNull(), _NULL_STR)
+        F.when(t.isNull(), _null())
         .when((t == "Y") | t.startswith("YEAR") | t.startswith("YR"), F.lit("YR"))
         .when(t.startswith("MO"), F.lit("MON"))
         .when(t.startswith("WEEK") | t.startswith("WK"), F.lit("WK"))

@@ -96,23 +96,25 @@ def assign_dense_ids(
     )
 
 
-def both_directions(pairs: DataFrame, forward: Sequence[Column], backward: Sequence[Column]) -> DataFrame:
+def both_directions(
+    pairs: DataFrame, forward: Sequence[Column], backward: Sequence[Column], by: Sequence[str] = ()
+) -> DataFrame:
     """Two rows per pair, one per direction, in a single pass (no second join)."""
     names = ["domain_concept_id_1", "fact_id_1", "domain_concept_id_2", "fact_id_2", "relationship_concept_id"]
     fwd = F.struct(*[c.alias(n) for c, n in zip(forward, names)])
     bwd = F.struct(*[c.alias(n) for c, n in zip(backward, names)])
-    return pairs.select(F.inline(F.array(fwd, bwd)))
+    return pairs.select(*by, F.inline(F.array(fwd, bwd))).select(*names, *by)
 
 
 def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    keys: Sequence[str],
     salt_col: str,
     hot_rows: int = 200_000,
     salts: int = 64,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` that spreads keys with very many left rows over tasks.
+    """Inner equi-join on ``keys`` that spreads keys with very many left rows over tasks.
 
     Keys with more than ``hot_rows`` left rows are found by an aggregation
     (at most rows / ``hot_rows`` of them, so the broadcast list is bounded).
@@ -120,17 +122,18 @@ def skew_safe_join(
     and their right rows are repeated once per part; every other key joins as
     usual.  The output is exactly that of the plain join.
     """
+    keys = list(keys)
     hot = (
-        left.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
         .filter(F.col("_rows") > hot_rows)
-        .select(key, F.lit(True).alias("_hot"))
+        .select(*keys, F.lit(True).alias("_hot"))
     )
-    l_tagged = left.join(F.broadcast(hot), key, "left").withColumn(
+    l_tagged = left.join(F.broadcast(hot), keys, "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(salt_col), F.lit(salts))).otherwise(F.lit(0)),
     ).drop("_hot")
-    r_tagged = right.join(F.broadcast(hot), key, "left").withColumn(
+    r_tagged = right.join(F.broadcast(hot), keys, "left").withColumn(
         "_salt",
         F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("_hot")
-    return l_tagged.join(r_tagged, [key, "_salt"]).drop("_salt")
+    return l_tagged.join(r_tagged, [*keys, "_salt"]).drop("_salt")

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pharmacdm.operators.relational import latest_per_key
 from pharmacdm.options import DEFAULT, Options
-from pharmacdm.plans.load import TARGET_TABLES, CdmTarget, ConversionStopped, load_batch
+from pharmacdm.plans.load import BATCH_COL, TARGET_TABLES, CdmTarget, ConversionStopped, load_batch
 from pharmacdm.plans.stage import build_layers
 from pharmacdm.schemas import INPUT_TABLES
+from pharmacdm.sources.sinks import read_layer, write_layer
 
 
 def convert(
@@ -89,13 +91,11 @@ def report_batches(demo: DataFrame, reports: DataFrame) -> DataFrame:
 
     Reports without a demo row get batch 'none'.
     """
-    from pharmacdm.operators.relational import latest_per_key
-
     latest = latest_per_key(demo.select("primaryid", "_ingest_seq", "_ingest_ts"), ["primaryid"])
     quarter = F.concat(F.year("_ingest_ts").cast("string"), F.lit("Q"), F.quarter("_ingest_ts").cast("string"))
-    quarters = latest.select("primaryid", quarter.alias("batch"))
+    quarters = latest.select("primaryid", quarter.alias(BATCH_COL))
     return reports.join(quarters, "primaryid", "left").select(
-        "primaryid", F.coalesce(F.col("batch"), F.lit("none")).alias("batch")
+        "primaryid", F.coalesce(F.col(BATCH_COL), F.lit("none")).alias(BATCH_COL)
     )
 
 
@@ -106,27 +106,39 @@ def load_quarterly_batches(
     work: str,
     options: Options = DEFAULT,
 ) -> DataFrame:
-    """Convert and load the input quarter by quarter into one growing target.
-
-    Returns one row per (batch, table_name) with the rows that batch added.
+    """Convert and load the input quarter by quarter into one growing target, in one pass.
+
+    Every input row is tagged with the batch of its report.  The conversion
+    keeps batches apart (case summaries, locations and links never cross a
+    batch) and numbers ids through the batches in quarter order, 'none' last,
+    which is what loading the batches one after another gives.  All batch
+    partitions are then written at once.  Returns the rows each batch added
+    to each table.
     """
     ids = None
     for name in INPUT_TABLES:
-        part = inputs[name].select("primaryid").distinct()
+        part = inputs[name].select("primaryid")
         ids = part if ids is None else ids.unionByName(part)
-    reports = report_batches(inputs["demo"], ids.distinct())
-    reports = reports.persist()
-    names = sorted(r["batch"] for r in reports.select("batch").distinct().collect())
-    order = [b for b in names if b != "none"] + (["none"] if "none" in names else [])
+    batches_of = report_batches(inputs["demo"], ids.distinct())
+    write_layer(batches_of, work, "report_batches")
+    batches_of = read_layer(spark, work, "report_batches")
+    tagged = {name: df.join(batches_of, "primaryid", "left") for name, df in inputs.items()}
+    names = [r[BATCH_COL] for r in batches_of.select(BATCH_COL).distinct().collect()]
+    order = sorted(b for b in names if b != "none") + (["none"] if "none" in names else [])
+    _, staged = build_layers(spark, tagged, f"{work}/quarterly", options, by=[BATCH_COL])
     target = CdmTarget(spark, target_root)
-    rows = []
-    previous = {t: 0 for t in TARGET_TABLES}
-    for batch in order:
-        members = reports.filter(F.col("batch") == batch).select("primaryid")
-        counts = {r["table_name"]: r["row_count"] for r in convert(spark, split_by_report(inputs, members), target_root, work, batch, options).collect()}
-        for t in TARGET_TABLES:
-            rows.append((batch, t, int(counts[t] - previous[t])))
-        previous = counts
-    reports.unpersist()
-    del target
-    return spark.createDataFrame(rows, "batch string, table_name string, rows_added bigint")
+    load_batch(target, staged, order, options)
+    added = None
+    for t in TARGET_TABLES:
+        per = (
+            target.table(t, with_batch=True)
+            .filter(F.col(BATCH_COL).isin(*order))
+            .groupBy(BATCH_COL)
+            .agg(F.count(F.lit(1)).alias("rows_added"))
+            .select(F.col(BATCH_COL).alias("batch"), F.lit(t).alias("table_name"), "rows_added")
+        )
+        added = per if added is None else added.unionByName(per)
+    grid = spark.createDataFrame([(b, t) for b in order for t in TARGET_TABLES], "batch string, table_name string")
+    return grid.join(added, ["batch", "table_name"], "left").select(
+        "batch", "table_name", F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added")
+    )

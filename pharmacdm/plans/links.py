@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,51 +12,61 @@ from pharmacdm.operators.relational import both_directions, skew_safe_join
 from pharmacdm.options import DEFAULT, Options
 
 
-def link_drug_reactions(drug_exposure: DataFrame, observation: DataFrame, hot_rows: int = 200_000) -> DataFrame:
+def link_drug_reactions(
+    drug_exposure: DataFrame, observation: DataFrame, hot_rows: int = 200_000, by: Sequence[str] = ()
+) -> DataFrame:
     """Every drug exposure paired with every reaction observation of the same person.
 
     The drug's role is ignored and pairs are not de-duplicated; outcome
     observations and NULL persons take no part.  A person with very many
     drug rows is spread over tasks (see ``skew_safe_join``).
     """
-    drugs = drug_exposure.filter(F.col("person_id").isNotNull()).select("person_id", "drug_exposure_id")
+    drugs = drug_exposure.filter(F.col("person_id").isNotNull()).select(*by, "person_id", "drug_exposure_id")
     reactions = observation.filter(
         (F.col("qualifier_concept_id") == vocab.REACTION_QUALIFIER) & F.col("person_id").isNotNull()
-    ).select("person_id", "observation_id")
-    pairs = skew_safe_join(drugs, reactions, "person_id", salt_col="drug_exposure_id", hot_rows=hot_rows)
+    ).select(*by, "person_id", "observation_id")
+    pairs = skew_safe_join(drugs, reactions, [*by, "person_id"], salt_col="drug_exposure_id", hot_rows=hot_rows)
     d, o = F.col("drug_exposure_id"), F.col("observation_id")
     return both_directions(
         pairs,
         [F.lit(vocab.DOMAIN_DRUG), d, F.lit(vocab.DOMAIN_OBSERVATION), o, F.lit(vocab.DRUG_TO_REACTION)],
         [F.lit(vocab.DOMAIN_OBSERVATION), o, F.lit(vocab.DOMAIN_DRUG), d, F.lit(vocab.REACTION_TO_DRUG)],
+        by,
     )
 
 
-def link_drug_indications(drug_exposure: DataFrame, condition: DataFrame, options: Options = DEFAULT) -> DataFrame:
+def link_drug_indications(
+    drug_exposure: DataFrame, condition: DataFrame, options: Options = DEFAULT, by: Sequence[str] = ()
+) -> DataFrame:
     """Each drug exposure paired with the conditions recorded as its own indications.
 
     Pairs match on report and drug sequence, so colliding concatenated keys do
     not pair (``join_on_source_key`` joins on the concatenated key instead).
     """
     if options.join_on_source_key:
-        drugs = drug_exposure.select(F.col("drug_exposure_source_id").alias("_key"), "drug_exposure_id")
-        conds = condition.select(F.col("condition_occurrence_source_id").alias("_key"), "condition_occurrence_id")
-        pairs = drugs.join(conds, "_key")
+        drugs = drug_exposure.select(*by, F.col("drug_exposure_source_id").alias("_key"), "drug_exposure_id")
+        conds = condition.select(*by, F.col("condition_occurrence_source_id").alias("_key"), "condition_occurrence_id")
+        pairs = drugs.join(conds, [*by, "_key"])
     else:
-        drugs = drug_exposure.select("primaryid", "drug_seq", "drug_exposure_id")
-        conds = condition.select("primaryid", F.col("indi_drug_seq").alias("drug_seq"), "condition_occurrence_id")
-        pairs = drugs.join(conds, ["primaryid", "drug_seq"])
+        drugs = drug_exposure.select(*by, "primaryid", "drug_seq", "drug_exposure_id")
+        conds = condition.select(*by, "primaryid", F.col("indi_drug_seq").alias("drug_seq"), "condition_occurrence_id")
+        pairs = drugs.join(conds, [*by, "primaryid", "drug_seq"])
     d, c = F.col("drug_exposure_id"), F.col("condition_occurrence_id")
     return both_directions(
         pairs,
         [F.lit(vocab.DOMAIN_DRUG), d, F.lit(vocab.DOMAIN_CONDITION), c, F.lit(vocab.DRUG_TO_INDICATION)],
         [F.lit(vocab.DOMAIN_CONDITION), c, F.lit(vocab.DOMAIN_DRUG), d, F.lit(vocab.INDICATION_TO_DRUG)],
+        by,
     )
 
 
 def build_fact_relationship(
-    drug_exposure: DataFrame, observation: DataFrame, condition: DataFrame, options: Options = DEFAULT
+    drug_exposure: DataFrame,
+    observation: DataFrame,
+    condition: DataFrame,
+    options: Options = DEFAULT,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    return link_drug_reactions(drug_exposure, observation).unionByName(
-        link_drug_indications(drug_exposure, condition, options)
+    return link_drug_reactions(drug_exposure, observation, by=by).unionByName(
+        link_drug_indications(drug_exposure, condition, options, by)
     )

@@ -17,6 +17,7 @@ Order of a load:
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,14 @@ DOMAIN_OF = {
 }
 
 TARGET_TABLES = [*CDM_TABLES, "rejects"]
-JOURNAL_SCHEMA = T.StructType.fromDDL("load_batch string, table_name string, row_count bigint, written_at timestamp")
+JOURNAL_SCHEMA = T.StructType(
+    [
+        T.StructField("load_batch", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
 
 
 class ReloadedCaseError(RuntimeError):
@@ -98,20 +106,23 @@ class CdmTarget:
             return base
         return T.StructType(base.fields + [T.StructField(BATCH_COL, T.StringType())])
 
-    def table(self, name: str, exclude_batch: str | None = None, with_batch: bool = False) -> DataFrame:
-        """Rows of table ``name`` (empty when the table does not exist yet)."""
+    def table(
+        self, name: str, exclude_batch: str | list[str] | None = None, with_batch: bool = False
+    ) -> DataFrame:
+        """Rows of table ``name`` (empty when the table does not exist yet), optionally without some batches."""
         schema = self._schema(name)
         try:
             df = self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException:
             df = self.spark.createDataFrame([], schema)
         if exclude_batch is not None and BATCH_COL in schema.fieldNames():
-            df = df.filter(F.col(BATCH_COL) != exclude_batch)
+            excluded = [exclude_batch] if isinstance(exclude_batch, str) else list(exclude_batch)
+            df = df.filter(~F.col(BATCH_COL).isin(*excluded))
         if not with_batch and BATCH_COL in df.columns:
             df = df.drop(BATCH_COL)
         return df
 
-    def offsets(self, batch: str, options: Options = DEFAULT) -> dict[str, int]:
+    def offsets(self, batch: str | list[str], options: Options = DEFAULT) -> dict[str, int]:
         """Id offset of every table from all other batches: its largest id (or row count)."""
         parts = []
         for name, id_col in ID_COLUMNS.items():
@@ -126,24 +137,41 @@ class CdmTarget:
         return {row["t"]: int(row["offset"] or 0) for row in merged.collect()}
 
     def write(self, name: str, df: DataFrame, batch: str) -> None:
-        """Replace this batch's partition of table ``name``."""
+        """Replace the partitions of table ``name`` that ``df`` holds (its ``load_batch`` values, else ``batch``)."""
+        if BATCH_COL not in df.columns:
+            df = df.withColumn(BATCH_COL, F.lit(batch))
         (
-            df.withColumn(BATCH_COL, F.lit(batch))
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COL)
             .parquet(self.path(name))
         )
 
     def record(self, batch: str, name: str, rows: int) -> None:
-        """Note in the journal that table ``name`` of ``batch`` was written."""
-        entry = self.spark.createDataFrame(
-            [(batch, name, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], JOURNAL_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.path("_journal"))
+        """Note in the journal that table ``name`` of ``batch`` was written.
+
+        Each entry is one small JSON file written through the Hadoop file
+        system of the target, so recording costs no Spark job.
+        """
+        entry = {
+            "load_batch": batch,
+            "table_name": name,
+            "row_count": rows,
+            "written_at": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"),
+        }
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path('_journal')}/{batch}--{name}.json")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        stream = fs.create(path, True)
+        stream.write(bytearray(json.dumps(entry).encode("utf-8")))
+        stream.close()
 
     def journal(self) -> DataFrame:
-        return self.table("_journal")
+        """Tables written so far: load_batch, table_name, row_count, written_at."""
+        try:
+            return self.spark.read.schema(JOURNAL_SCHEMA).json(self.path("_journal"))
+        except AnalysisException:
+            return self.spark.createDataFrame([], JOURNAL_SCHEMA)
 
     def counts(self) -> DataFrame:
         """Rows per table after a run: table_name, row_count."""
@@ -158,9 +186,22 @@ class CdmTarget:
 
 
 def reloaded_persons(staged_person: DataFrame, existing_person: DataFrame) -> DataFrame:
-    """Distinct person ids of a batch that are already in the target."""
-    ids = staged_person.filter(F.col("person_id").isNotNull()).select("person_id").distinct()
-    return ids.join(existing_person.select("person_id"), "person_id", "left_semi")
+    """Distinct person ids of a batch that are already in the target.
+
+    When the staged rows hold several batches, a person in more than one of
+    them counts too: loading the batches in order would meet it again.
+    """
+    known = staged_person.filter(F.col("person_id").isNotNull())
+    ids = known.select("person_id").distinct()
+    found = ids.join(existing_person.select("person_id"), "person_id", "left_semi")
+    if BATCH_COL in staged_person.columns:
+        repeated = (
+            known.groupBy("person_id").agg(F.countDistinct(BATCH_COL).alias("_batches"))
+            .filter(F.col("_batches") > 1)
+            .select("person_id")
+        )
+        found = found.unionByName(repeated).distinct()
+    return found
 
 
 def reject_unlinked_rows(staged: dict[str, DataFrame]) -> DataFrame:
@@ -170,7 +211,12 @@ def reject_unlinked_rows(staged: dict[str, DataFrame]) -> DataFrame:
         df = staged[name].filter(F.col("person_id").isNull())
         id_col = ID_COLUMNS[name]
         record = F.col(id_col) if id_col else F.lit(None).cast("bigint")
-        parts.append(df.select(F.lit(name).alias("table_name"), record.alias("record_id"), F.lit("no_person").alias("reason")))
+        parts.append(
+            df.select(
+                F.lit(name).alias("table_name"), record.alias("record_id"), F.lit("no_person").alias("reason"),
+                *_batch(df),
+            )
+        )
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
@@ -195,6 +241,7 @@ def reject_unlinked_rows(staged: dict[str, DataFrame]) -> DataFrame:
         F.lit("fact_relationship").alias("table_name"),
         F.col("fact_id_1").alias("record_id"),
         F.lit("linked_to_rejected").alias("reason"),
+        *_batch(touching),
     )
     return rows.unionByName(edge_rows)
 
@@ -231,22 +278,32 @@ def shift_edges(edges: DataFrame, offsets: dict[str, int]) -> DataFrame:
         "domain_concept_id_2",
         shifted("domain_concept_id_2", "fact_id_2"),
         "relationship_concept_id",
+        *_batch(edges),
     )
 
 
+def _batch(df: DataFrame) -> list[str]:
+    """The batch column, when ``df`` carries one."""
+    return [BATCH_COL] if BATCH_COL in df.columns else []
+
+
 def prepare_load(staged: dict[str, DataFrame], offsets: dict[str, int]) -> dict[str, DataFrame]:
     """The rows each CDM table receives: filled, shifted and without rejected rows."""
     out: dict[str, DataFrame] = {}
     loc = staged["location"]
-    out["location"] = offset_ids(loc, "location_id", offsets["location"]).select(*CDM_SCHEMAS["location"].fieldNames())
+    out["location"] = offset_ids(loc, "location_id", offsets["location"]).select(
+        *CDM_SCHEMAS["location"].fieldNames(), *_batch(loc)
+    )
     person = fill_required(staged["person"].filter(F.col("person_id").isNotNull()), "person")
-    out["person"] = offset_ids(person, "location_id", offsets["location"]).select(*CDM_SCHEMAS["person"].fieldNames())
+    out["person"] = offset_ids(person, "location_id", offsets["location"]).select(
+        *CDM_SCHEMAS["person"].fieldNames(), *_batch(person)
+    )
     for name in CLINICAL_TABLES:
         df = fill_required(staged[name].filter(F.col("person_id").isNotNull()), name)
         id_col = ID_COLUMNS[name]
         if id_col:
             df = offset_ids(df, id_col, offsets[name])
-        out[name] = df.select(*CDM_SCHEMAS[name].fieldNames())
+        out[name] = df.select(*CDM_SCHEMAS[name].fieldNames(), *_batch(df))
     bad = rejected_endpoints(staged)
     edges = staged["fact_relationship"]
     for side in ("1", "2"):
@@ -260,54 +317,81 @@ def prepare_load(staged: dict[str, DataFrame], offsets: dict[str, int]) -> dict[
     return out
 
 
-def validate(name: str, df: DataFrame, offsets: dict[str, int]) -> int:
-    """Check ids are offset+1..offset+n without NULLs and required columns are filled, in one pass.
-
-    Returns the row count.
-    """
+def _checks(name: str, df: DataFrame) -> DataFrame:
+    """One row of checks for table ``name``: rows, NULLs in required columns, id range."""
     id_col = ID_COLUMNS.get(name)
     required = list(REQUIRED_DEFAULTS.get(name, {}))
-    if name not in CDM_SCHEMAS:
-        return df.count()
-    if name != "location" and name != "fact_relationship":
+    if name not in ("location", "fact_relationship", "rejects"):
         required.append("person_id")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.col(c).isNull().cast("int")).alias(f"null_{c}") for c in required]
-    if id_col:
-        aggs += [F.min(id_col).alias("lo"), F.max(id_col).alias("hi"), F.sum(F.col(id_col).isNull().cast("int")).alias("null_id")]
-    row = df.agg(*aggs).collect()[0]
-    problems = [c for c in required if (row[f"null_{c}"] or 0) > 0]
-    if id_col and row["n"]:
-        base = offsets.get(name, 0)
-        if row["null_id"] or row["lo"] != base + 1 or row["hi"] != base + row["n"]:
-            problems.append(f"{id_col} not {base + 1}..{base + row['n']}")
+    nulls = F.lit(0).cast("bigint")
+    for c in required:
+        nulls = nulls + F.sum(F.col(c).isNull().cast("bigint"))
+    lo = F.min(id_col).cast("bigint") if id_col else F.lit(None).cast("bigint")
+    hi = F.max(id_col).cast("bigint") if id_col else F.lit(None).cast("bigint")
+    null_ids = F.sum(F.col(id_col).isNull().cast("bigint")) if id_col else F.lit(0).cast("bigint")
+    return df.agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        nulls.alias("null_required"),
+        lo.alias("lo"),
+        hi.alias("hi"),
+        null_ids.alias("null_ids"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
+
+def validate(rows: dict[str, DataFrame], offsets: dict[str, int]) -> dict[str, int]:
+    """Check every table before anything is written, in one job; returns the row counts.
+
+    Ids must run offset+1..offset+n without NULLs, and required columns
+    (person included) must be filled.
+    """
+    merged = None
+    for name in TARGET_TABLES:
+        part = _checks(name, rows[name])
+        merged = part if merged is None else merged.unionByName(part)
+    counts: dict[str, int] = {}
+    problems = []
+    for r in merged.collect():
+        name, n = r["table_name"], int(r["n"])
+        counts[name] = n
+        if r["null_required"]:
+            problems.append(f"{name}: NULL in required columns")
+        id_col = ID_COLUMNS.get(name)
+        if id_col and n:
+            base = offsets.get(name, 0)
+            if r["null_ids"] or r["lo"] != base + 1 or r["hi"] != base + n:
+                problems.append(f"{name}: {id_col} not {base + 1}..{base + n}")
     if problems:
-        raise ValueError(f"{name}: {', '.join(problems)}")
-    return int(row["n"])
+        raise ValueError("; ".join(problems))
+    return counts
 
 
 def load_batch(
     target: CdmTarget,
     staged: dict[str, DataFrame],
-    batch: str,
+    batch: str | list[str],
     options: Options = DEFAULT,
     stop_after: int | None = None,
     check: bool = True,
 ) -> dict[str, int]:
-    """Load one batch of staged tables into ``target``; returns the frozen offsets.
+    """Load staged tables into ``target`` as ``batch``; returns the frozen offsets.
 
-    Raises ``ReloadedCaseError`` before any write when a person of the batch is
-    already in the target (outside this batch's own partition).
+    ``batch`` may be a list when the staged tables carry a ``load_batch``
+    column: all those batches then load in one pass, with the ids they would
+    get loaded one after another.  Raises ``ReloadedCaseError`` before any
+    write when a person of the load is already in the target (outside the
+    partitions being replaced).
     """
-    offsets = target.offsets(batch, options)
-    reloaded = reloaded_persons(staged["person"], target.table("person", exclude_batch=batch))
+    batches = [batch] if isinstance(batch, str) else list(batch)
+    offsets = target.offsets(batches, options)
+    reloaded = reloaded_persons(staged["person"], target.table("person", exclude_batch=batches))
     if reloaded.limit(1).count() > 0:
         raise ReloadedCaseError(f"batch {batch!r} holds persons already in the target")
     rows = prepare_load(staged, offsets)
+    counts = validate(rows, offsets) if check else {}
+    batch = ",".join(batches)
     for i, name in enumerate(TARGET_TABLES):
         if stop_after is not None and i >= stop_after:
             raise ConversionStopped(f"stopped after {stop_after} tables of batch {batch!r}")
-        n = validate(name, rows[name], offsets) if check else -1
         target.write(name, rows[name], batch)
-        target.record(batch, name, n)
+        target.record(batch, name, counts.get(name, -1))
     return offsets

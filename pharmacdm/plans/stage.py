@@ -7,7 +7,10 @@ executor never triggers a recomputation of earlier steps.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from pharmacdm.options import DEFAULT, Options
 from pharmacdm.plans import links, transform
@@ -37,45 +40,59 @@ def write_standard(spark: SparkSession, inputs: dict[str, DataFrame], root: str,
     return out
 
 
-def write_staged(spark: SparkSession, std: dict[str, DataFrame], root: str, options: Options = DEFAULT) -> dict[str, DataFrame]:
+def write_staged(
+    spark: SparkSession,
+    std: dict[str, DataFrame],
+    root: str,
+    options: Options = DEFAULT,
+    by: Sequence[str] = (),
+) -> dict[str, DataFrame]:
     """Write the eight staged CDM tables below ``root`` and read them back.
 
     Location comes before person; the three fact tables come before their links.
+    With batch columns ``by`` every table carries them (see ``transform``).
     """
 
     def store(name: str, df: DataFrame) -> DataFrame:
         write_layer(df, root, name)
-        return read_layer(spark, root, name, STAGED_SCHEMAS.get(name))
+        schema = STAGED_SCHEMAS.get(name)
+        if schema is not None and by:
+            schema = T.StructType(schema.fields + [T.StructField(c, T.StringType()) for c in by])
+        return read_layer(spark, root, name, schema)
 
     demo, ther = std["standard_demo"], std["standard_ther"]
     staged: dict[str, DataFrame] = {}
-    staged["location"] = store("location", transform.build_location(demo))
-    staged["person"] = store("person", transform.build_person(demo, staged["location"], options))
-    therapy = store("therapy_by_drug", transform.therapy_by_drug(ther, options))
+    staged["location"] = store("location", transform.build_location(demo, by))
+    staged["person"] = store("person", transform.build_person(demo, staged["location"], options, by))
+    therapy = store("therapy_by_drug", transform.therapy_by_drug(ther, options, by))
     staged["condition_occurrence"] = store(
-        "condition_occurrence", transform.build_condition_occurrence(std["standard_indi"], therapy)
+        "condition_occurrence", transform.build_condition_occurrence(std["standard_indi"], therapy, by)
     )
-    staged["death"] = store("death", transform.build_death(std["standard_outc"], ther))
+    staged["death"] = store("death", transform.build_death(std["standard_outc"], ther, by))
     staged["drug_exposure"] = store(
-        "drug_exposure", transform.build_drug_exposure(std["standard_drug"], therapy, options)
+        "drug_exposure", transform.build_drug_exposure(std["standard_drug"], therapy, options, by)
     )
     staged["observation"] = store(
-        "observation", transform.build_observation(std["standard_reac"], std["standard_outc"], demo, options)
+        "observation", transform.build_observation(std["standard_reac"], std["standard_outc"], demo, options, by)
     )
     staged["fact_relationship"] = store(
         "fact_relationship",
         links.build_fact_relationship(
-            staged["drug_exposure"], staged["observation"], staged["condition_occurrence"], options
+            staged["drug_exposure"], staged["observation"], staged["condition_occurrence"], options, by
         ),
     )
-    staged["measurement"] = store("measurement", transform.build_measurement(demo, options))
+    staged["measurement"] = store("measurement", transform.build_measurement(demo, options, by))
     return staged
 
 
 def build_layers(
-    spark: SparkSession, inputs: dict[str, DataFrame], work: str, options: Options = DEFAULT
+    spark: SparkSession,
+    inputs: dict[str, DataFrame],
+    work: str,
+    options: Options = DEFAULT,
+    by: Sequence[str] = (),
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Standard and staged layers of ``inputs``, stored below ``work``."""
     std = write_standard(spark, inputs, f"{work}/standard", options)
-    staged = write_staged(spark, std, f"{work}/staged", options)
+    staged = write_staged(spark, std, f"{work}/staged", options, by)
     return std, staged

@@ -4,11 +4,18 @@ Each builder is a projection of one standard table plus lookups of small
 per-key summaries (one row per drug line, case or country), so the large
 tables are scanned once and joined only on their own keys.  Ids are dense
 (1..n) in a fixed order that does not depend on partitioning or file order.
+
+Every builder takes ``by``: batch columns that split the input into batches
+converted as if each were alone (case-level summaries, locations and links
+never cross a batch).  Ids then run through the batches in batch order, which
+equals converting the batches one after another into one growing target.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pharmacdm.functions import rules, vocab
@@ -17,17 +24,26 @@ from pharmacdm.options import DEFAULT, Options
 from pharmacdm.schemas import STAGED_SCHEMAS
 
 
-def _conform(df: DataFrame, table: str) -> DataFrame:
-    """Exactly the staged columns of ``table``, in order and type; absent ones as NULL."""
+def _conform(df: DataFrame, table: str, by: Sequence[str] = ()) -> DataFrame:
+    """Exactly the staged columns of ``table`` (then ``by``), in order and type; absent ones as NULL."""
     present = set(df.columns)
     return df.select(
         *[
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in STAGED_SCHEMAS[table].fields
-        ]
+        ],
+        *by,
     )
 
 
+def batch_order(by: Sequence[str]) -> list[Column]:
+    """Sort keys that put batches in load order: 'none' (reports without a batch) last."""
+    keys: list[Column] = []
+    for c in by:
+        keys.extend([F.when(F.col(c) == "none", 1).otherwise(0), F.col(c)])
+    return keys
+
+
 def conform_to_cdm_schema(df: DataFrame, schema) -> DataFrame:
     """Shape rows to a CDM column set: cast supplied columns, add the others as NULL.
 
@@ -57,25 +73,26 @@ def with_person_fields(demo: DataFrame, options: Options = DEFAULT) -> DataFrame
     )
 
 
-def build_location(demo: DataFrame) -> DataFrame:
+def build_location(demo: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct non-null occurrence country, numbered in code-point order."""
     countries = (
-        demo.select(F.col("occr_country").alias("location_source_value"))
+        demo.select(*by, F.col("occr_country").alias("location_source_value"))
         .filter(F.col("location_source_value").isNotNull())
         .distinct()
     )
-    return _conform(assign_dense_ids(countries, ["location_source_value"], "location_id"), "location")
+    ids = assign_dense_ids(countries, [*batch_order(by), "location_source_value"], "location_id")
+    return _conform(ids, "location", by)
 
 
-def link_person_location(demo: DataFrame, location: DataFrame) -> DataFrame:
+def link_person_location(demo: DataFrame, location: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Demographic rows with the location id of their occurrence country (NULL if none)."""
-    ids = location.select(F.col("location_source_value").alias("occr_country"), "location_id")
-    return demo.join(ids, "occr_country", "left")
+    ids = location.select(*by, F.col("location_source_value").alias("occr_country"), "location_id")
+    return demo.join(ids, [*by, "occr_country"], "left")
 
 
-def build_person(demo: DataFrame, location: DataFrame, options: Options = DEFAULT) -> DataFrame:
+def build_person(demo: DataFrame, location: DataFrame, options: Options = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
     """One staged person row per standard demographics row."""
-    people = link_person_location(with_person_fields(demo, options), location)
+    people = link_person_location(with_person_fields(demo, options), location, by)
     return _conform(
         people.select(
             "person_id",
@@ -84,8 +101,10 @@ def build_person(demo: DataFrame, location: DataFrame, options: Options = DEFAUL
             "location_id",
             F.col("person_id").cast("string").alias("person_source_value"),
             F.col("sex").alias("gender_source_value"),
+            *by,
         ),
         "person",
+        by,
     )
 
 
@@ -102,7 +121,7 @@ def with_duration_fields(ther: DataFrame, options: Options = DEFAULT) -> DataFra
     )
 
 
-def therapy_by_drug(ther: DataFrame, options: Options = DEFAULT) -> DataFrame:
+def therapy_by_drug(ther: DataFrame, options: Options = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
     """One row per (primaryid, drug_seq) of therapy: everything the drug and condition builders need.
 
     ``first_start_dt``/``first_end_dt`` come from the one episode with a start or an
@@ -118,12 +137,13 @@ def therapy_by_drug(ther: DataFrame, options: Options = DEFAULT) -> DataFrame:
         F.col("end_dt").isNull().alias("end_missing"),
         F.col("end_dt").alias("end_dt"),
     )
-    summary = t.groupBy("primaryid", F.col("dsg_drug_seq").alias("drug_seq")).agg(
+    summary = t.groupBy(*by, "primaryid", F.col("dsg_drug_seq").alias("drug_seq")).agg(
         F.min(F.when(has_date, episode)).alias("_episode"),
         F.min("start_dt").alias("min_start_dt"),
         F.min("dur_days").alias("min_dur_days"),
     )
     return summary.select(
+        *by,
         "primaryid",
         "drug_seq",
         F.col("_episode.start_dt").alias("first_start_dt"),
@@ -133,9 +153,9 @@ def therapy_by_drug(ther: DataFrame, options: Options = DEFAULT) -> DataFrame:
     )
 
 
-def attach_exposure_dates(drug: DataFrame, therapy: DataFrame) -> DataFrame:
+def attach_exposure_dates(drug: DataFrame, therapy: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Drug rows with start and end of their first therapy episode (both from one episode)."""
-    joined = drug.join(therapy, ["primaryid", "drug_seq"], "left")
+    joined = drug.join(therapy, [*by, "primaryid", "drug_seq"], "left")
     return joined.withColumn("start_date", rules.parse_report_date(F.col("first_start_dt"))).withColumn(
         "end_date", rules.parse_report_date(F.col("first_end_dt"))
     )
@@ -160,9 +180,11 @@ DRUG_ORDER_TAIL = [
 ]
 
 
-def build_drug_exposure(drug: DataFrame, therapy: DataFrame, options: Options = DEFAULT) -> DataFrame:
+def build_drug_exposure(
+    drug: DataFrame, therapy: DataFrame, options: Options = DEFAULT, by: Sequence[str] = ()
+) -> DataFrame:
     """One staged drug exposure per standard drug row."""
-    d = attach_exposure_dates(drug, therapy)
+    d = attach_exposure_dates(drug, therapy, by)
     d = d.select(
         rules.as_long(F.col("caseid")).alias("person_id"),
         F.col("standard_concept_id").alias("drug_concept_id"),
@@ -179,25 +201,31 @@ def build_drug_exposure(drug: DataFrame, therapy: DataFrame, options: Options =
         "primaryid",
         "drug_seq",
         *[F.col(c).cast("string").alias(f"_o_{c}") for c in DRUG_ORDER_TAIL],
+        *by,
     )
-    order = ["person_id", "drug_exposure_source_id", "primaryid", "drug_seq", *[f"_o_{c}" for c in DRUG_ORDER_TAIL]]
-    return _conform(assign_dense_ids(d, order, "drug_exposure_id"), "drug_exposure")
+    order = [
+        *batch_order(by), "person_id", "drug_exposure_source_id", "primaryid", "drug_seq",
+        *[f"_o_{c}" for c in DRUG_ORDER_TAIL],
+    ]
+    return _conform(assign_dense_ids(d, order, "drug_exposure_id"), "drug_exposure", by)
 
 
 # ----------------------------------------------------------------- condition occurrence
 
 
-def impute_condition_start(indi: DataFrame, therapy: DataFrame) -> DataFrame:
+def impute_condition_start(indi: DataFrame, therapy: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Indications with the smallest therapy start text of the same drug line, and its date."""
-    starts = therapy.select("primaryid", F.col("drug_seq").alias("indi_drug_seq"), F.col("min_start_dt").alias("start_dt_raw"))
-    return indi.join(starts, ["primaryid", "indi_drug_seq"], "left").withColumn(
+    starts = therapy.select(
+        *by, "primaryid", F.col("drug_seq").alias("indi_drug_seq"), F.col("min_start_dt").alias("start_dt_raw")
+    )
+    return indi.join(starts, [*by, "primaryid", "indi_drug_seq"], "left").withColumn(
         "condition_start_date", rules.parse_report_date(F.col("start_dt_raw"))
     )
 
 
-def build_condition_occurrence(indi: DataFrame, therapy: DataFrame) -> DataFrame:
+def build_condition_occurrence(indi: DataFrame, therapy: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One staged condition per coded indication; SNOMED-coded rows are numbered first."""
-    c = impute_condition_start(indi, therapy).select(
+    c = impute_condition_start(indi, therapy, by).select(
         rules.as_long(F.col("caseid")).alias("person_id"),
         F.coalesce("snomed_indication_concept_id", "indication_concept_id").alias("condition_concept_id"),
         "condition_start_date",
@@ -209,47 +237,52 @@ def build_condition_occurrence(indi: DataFrame, therapy: DataFrame) -> DataFrame
         F.when(F.col("snomed_indication_concept_id").isNotNull(), 0).otherwise(1).alias("_branch"),
         F.col("indication_concept_id").alias("_o_indication"),
         F.col("filename").alias("_o_filename"),
+        *by,
     )
     order = [
+        *batch_order(by),
         "_branch", "person_id", "condition_occurrence_source_id", "condition_concept_id", "condition_source_value",
         "condition_start_date", "primaryid", "indi_drug_seq", "_o_indication", "_o_filename",
     ]
-    return _conform(assign_dense_ids(c, order, "condition_occurrence_id"), "condition_occurrence")
+    return _conform(assign_dense_ids(c, order, "condition_occurrence_id"), "condition_occurrence", by)
 
 
 # ----------------------------------------------------------------- death
 
 
-def impute_death_date(ther: DataFrame) -> DataFrame:
+def impute_death_date(ther: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per case, the largest non-null therapy end text over all its drugs, and its date."""
     ends = (
         ther.filter(F.col("caseid").isNotNull())
-        .groupBy("caseid")
+        .groupBy(*by, "caseid")
         .agg(F.max("end_dt").alias("end_dt_raw"))
     )
     return ends.withColumn("death_date", rules.parse_report_date(F.col("end_dt_raw")))
 
 
-def build_death(outc: DataFrame, ther: DataFrame) -> DataFrame:
+def build_death(outc: DataFrame, ther: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One staged death row per outcome coded exactly 'DE' (repeats kept)."""
     deaths = outc.filter(F.col("outc_code") == "DE")
-    dated = deaths.join(impute_death_date(ther).select("caseid", "death_date"), "caseid", "left")
+    dated = deaths.join(impute_death_date(ther, by).select(*by, "caseid", "death_date"), [*by, "caseid"], "left")
     return _conform(
         dated.select(
             rules.as_long(F.col("caseid")).alias("person_id"),
             "death_date",
             F.lit(vocab.DEATH_TYPE).alias("death_type_concept_id"),
+            *by,
         ),
         "death",
+        by,
     )
 
 
 # ----------------------------------------------------------------- observation
 
 
-def reaction_observations(reac: DataFrame) -> DataFrame:
+def reaction_observations(reac: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One observation per coded reaction: concept from the reaction coding, never SNOMED."""
     return reac.select(
+        *by,
         rules.as_long(F.col("caseid")).alias("person_id"),
         F.col("outcome_concept_id").alias("observation_concept_id"),
         F.lit(vocab.OBSERVATION_TYPE).alias("observation_type_concept_id"),
@@ -259,9 +292,10 @@ def reaction_observations(reac: DataFrame) -> DataFrame:
     )
 
 
-def outcome_observations(outc: DataFrame) -> DataFrame:
+def outcome_observations(outc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One observation per non-null coded outcome, death included."""
     return outc.filter(F.col("outc_code").isNotNull()).select(
+        *by,
         rules.as_long(F.col("caseid")).alias("person_id"),
         vocab.map_outcome(F.col("outc_code")).alias("observation_concept_id"),
         F.lit(vocab.OBSERVATION_TYPE).alias("observation_type_concept_id"),
@@ -271,30 +305,35 @@ def outcome_observations(outc: DataFrame) -> DataFrame:
     )
 
 
-def event_dates_by_case(demo: DataFrame, options: Options = DEFAULT) -> DataFrame:
+def event_dates_by_case(demo: DataFrame, options: Options = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
     """Per case, the smallest event date text of its standard demographics, and its date.
 
     The raw (unrepaired) text is used unless ``repair_all_dates`` is set.
     """
     text = rules.repair_event_date(F.col("event_dt"), options) if options.repair_all_dates else F.col("event_dt")
-    per_case = demo.filter(F.col("caseid").isNotNull()).groupBy("caseid").agg(F.min(text).alias("_event_dt"))
-    return per_case.select("caseid", rules.parse_report_date(F.col("_event_dt")).alias("observation_date"))
+    per_case = demo.filter(F.col("caseid").isNotNull()).groupBy(*by, "caseid").agg(F.min(text).alias("_event_dt"))
+    return per_case.select(*by, "caseid", rules.parse_report_date(F.col("_event_dt")).alias("observation_date"))
 
 
-def build_observation(reac: DataFrame, outc: DataFrame, demo: DataFrame, options: Options = DEFAULT) -> DataFrame:
+def build_observation(
+    reac: DataFrame, outc: DataFrame, demo: DataFrame, options: Options = DEFAULT, by: Sequence[str] = ()
+) -> DataFrame:
     """Reaction observations, then outcome observations, in one id range, dated by the case's event date."""
-    stacked = reaction_observations(reac).withColumn("_branch", F.lit(0)).unionByName(
-        outcome_observations(outc).withColumn("_branch", F.lit(1))
+    stacked = reaction_observations(reac, by).withColumn("_branch", F.lit(0)).unionByName(
+        outcome_observations(outc, by).withColumn("_branch", F.lit(1))
     )
-    dated = stacked.join(event_dates_by_case(demo, options), "caseid", "left")
-    order = ["_branch", "person_id", "observation_concept_id", "observation_source_value", "observation_date", "caseid"]
-    return _conform(assign_dense_ids(dated, order, "observation_id"), "observation")
+    dated = stacked.join(event_dates_by_case(demo, options, by), [*by, "caseid"], "left")
+    order = [
+        *batch_order(by), "_branch", "person_id", "observation_concept_id", "observation_source_value",
+        "observation_date", "caseid",
+    ]
+    return _conform(assign_dense_ids(dated, order, "observation_id"), "observation", by)
 
 
 # ----------------------------------------------------------------- measurement
 
 
-def build_measurement(demo: DataFrame, options: Options = DEFAULT) -> DataFrame:
+def build_measurement(demo: DataFrame, options: Options = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
     """One weight measurement per standard demographics row with a raw weight."""
     text = rules.repair_event_date(F.col("event_dt"), options) if options.repair_all_dates else F.col("event_dt")
     m = demo.filter(F.col("wt").isNotNull()).select(
@@ -307,9 +346,11 @@ def build_measurement(demo: DataFrame, options: Options = DEFAULT) -> DataFrame:
         F.col("wt_cod").alias("unit_source_value"),
         F.col("wt").alias("value_source_value"),
         F.col("primaryid").alias("_o_primaryid"),
+        *by,
     )
     order = [
+        *batch_order(by),
         "person_id", "measurement_date", "value_as_number", "unit_concept_id",
         "unit_source_value", "value_source_value", "_o_primaryid",
     ]
-    return _conform(assign_dense_ids(m, order, "measurement_id"), "measurement")
+    return _conform(assign_dense_ids(m, order, "measurement_id"), "measurement", by)

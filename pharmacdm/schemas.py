@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+}
+
 
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A nullable struct from 'name type, name type, ...' (no session needed)."""
+    fields = []
+    for name, kind in re.findall(r"(\w+) (\w+(?:\(\d+,\d+\))?)", spec):
+        if kind.startswith("decimal"):
+            precision, scale = map(int, re.findall(r"\d+", kind))
+            dtype: T.DataType = T.DecimalType(precision, scale)
+        else:
+            dtype = _TYPES[kind]
+        fields.append(T.StructField(name, dtype))
+    return T.StructType(fields)
 
 
 # The twelve input tables: six raw quarterly report files and six upstream
