@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from pharmacdm.functions import vocab
 from pharmacdm.options import DEFAULT, Options
 from pharmacdm.schemas import CDM_SCHEMAS, CDM_TABLES, ID_COLUMNS, REJECTS_SCHEMA
+from pharmacdm.sources.sinks import run_concurrently
 
 BATCH_COL = "load_batch"
 # Stand-in for a missing required date.
@@ -389,9 +390,18 @@ def load_batch(
     rows = prepare_load(staged, offsets)
     counts = validate(rows, offsets) if check else {}
     batch = ",".join(batches)
-    for i, name in enumerate(TARGET_TABLES):
-        if stop_after is not None and i >= stop_after:
-            raise ConversionStopped(f"stopped after {stop_after} tables of batch {batch!r}")
-        target.write(name, rows[name], batch)
-        target.record(batch, name, counts.get(name, -1))
+    if stop_after is not None:
+        for name in TARGET_TABLES[:stop_after]:
+            target.write(name, rows[name], batch)
+            target.record(batch, name, counts.get(name, -1))
+        raise ConversionStopped(f"stopped after {stop_after} tables of batch {batch!r}")
+
+    def task(name: str):
+        def run() -> None:
+            target.write(name, rows[name], batch)
+            target.record(batch, name, counts.get(name, -1))
+
+        return run
+
+    run_concurrently({name: task(name) for name in TARGET_TABLES})
     return offsets

@@ -16,7 +16,7 @@ from pharmacdm.options import DEFAULT, Options
 from pharmacdm.plans import links, transform
 from pharmacdm.plans.standardize import standardize
 from pharmacdm.schemas import STAGED_SCHEMAS, STANDARD_TABLES
-from pharmacdm.sources.sinks import read_layer, write_layer
+from pharmacdm.sources.sinks import write_layers
 
 STAGED_ORDER = [
     "location",
@@ -33,11 +33,7 @@ STAGED_ORDER = [
 def write_standard(spark: SparkSession, inputs: dict[str, DataFrame], root: str, options: Options = DEFAULT) -> dict[str, DataFrame]:
     """Write the seven standard tables below ``root`` (replacing earlier ones) and read them back."""
     tables = standardize(inputs, options)
-    out = {}
-    for name in STANDARD_TABLES:
-        write_layer(tables[name], root, name)
-        out[name] = read_layer(spark, root, name)
-    return out
+    return write_layers(spark, {name: tables[name] for name in STANDARD_TABLES}, root)
 
 
 def write_staged(
@@ -53,36 +49,49 @@ def write_staged(
     With batch columns ``by`` every table carries them (see ``transform``).
     """
 
-    def store(name: str, df: DataFrame) -> DataFrame:
-        write_layer(df, root, name)
-        schema = STAGED_SCHEMAS.get(name)
-        if schema is not None and by:
-            schema = T.StructType(schema.fields + [T.StructField(c, T.StringType()) for c in by])
-        return read_layer(spark, root, name, schema)
+    schemas = {}
+    for name, schema in STAGED_SCHEMAS.items():
+        schemas[name] = T.StructType(schema.fields + [T.StructField(c, T.StringType()) for c in by])
 
     demo, ther = std["standard_demo"], std["standard_ther"]
-    staged: dict[str, DataFrame] = {}
-    staged["location"] = store("location", transform.build_location(demo, by))
-    staged["person"] = store("person", transform.build_person(demo, staged["location"], options, by))
-    therapy = store("therapy_by_drug", transform.therapy_by_drug(ther, options, by))
-    staged["condition_occurrence"] = store(
-        "condition_occurrence", transform.build_condition_occurrence(std["standard_indi"], therapy, by)
+    # Three waves; tables of one wave do not depend on each other and are written concurrently.
+    first = write_layers(
+        spark,
+        {
+            "location": lambda: transform.build_location(demo, by),
+            "therapy_by_drug": lambda: transform.therapy_by_drug(ther, options, by),
+            "death": lambda: transform.build_death(std["standard_outc"], ther, by),
+            "observation": lambda: transform.build_observation(std["standard_reac"], std["standard_outc"], demo, options, by),
+            "measurement": lambda: transform.build_measurement(demo, options, by),
+        },
+        root,
+        schemas,
     )
-    staged["death"] = store("death", transform.build_death(std["standard_outc"], ther, by))
-    staged["drug_exposure"] = store(
-        "drug_exposure", transform.build_drug_exposure(std["standard_drug"], therapy, options, by)
+    therapy = first.pop("therapy_by_drug")
+    second = write_layers(
+        spark,
+        {
+            "person": lambda: transform.build_person(demo, first["location"], options, by),
+            "condition_occurrence": lambda: transform.build_condition_occurrence(std["standard_indi"], therapy, by),
+            "drug_exposure": lambda: transform.build_drug_exposure(std["standard_drug"], therapy, options, by),
+        },
+        root,
+        schemas,
     )
-    staged["observation"] = store(
-        "observation", transform.build_observation(std["standard_reac"], std["standard_outc"], demo, options, by)
+    staged = {**first, **second}
+    staged.update(
+        write_layers(
+            spark,
+            {
+                "fact_relationship": links.build_fact_relationship(
+                    staged["drug_exposure"], staged["observation"], staged["condition_occurrence"], options, by
+                )
+            },
+            root,
+            schemas,
+        )
     )
-    staged["fact_relationship"] = store(
-        "fact_relationship",
-        links.build_fact_relationship(
-            staged["drug_exposure"], staged["observation"], staged["condition_occurrence"], options, by
-        ),
-    )
-    staged["measurement"] = store("measurement", transform.build_measurement(demo, options, by))
-    return staged
+    return {name: staged[name] for name in STAGED_ORDER}
 
 
 def build_layers(
