@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pharmacdm.functions import rules, vocab
+from pharmacdm.plans.standardize import STANDARD_DEMO_SQL
 
 
 def person_drugs(drug_exposure: DataFrame) -> DataFrame:
@@ -375,3 +376,28 @@ def input_quality_report(demo: DataFrame, ther: DataFrame, drug: DataFrame, opti
     return out.select("rule", F.coalesce("checked", F.lit(0)).cast("bigint").alias("checked"),
                       F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"))
 
+
+
+# Reference SQL (DuckDB) over the input tables registered as views under their names.
+
+CASE_VERSION_HISTORY_SQL = """
+WITH d AS (SELECT * FROM demo WHERE caseid IS NOT NULL),
+latest AS (
+  SELECT caseid, primaryid AS latest_primaryid FROM (
+    SELECT caseid, primaryid, row_number() OVER (PARTITION BY caseid ORDER BY _ingest_seq DESC) AS rn FROM d
+  ) WHERE rn = 1
+)
+SELECT d.caseid, count(DISTINCT d.primaryid) AS n_reports, count(*) AS n_rows,
+       any_value(latest.latest_primaryid) AS latest_primaryid,
+       (SELECT min(u.primaryid) FROM unique_all_case u WHERE u.caseid = d.caseid) AS survivor_primaryid
+FROM d JOIN latest ON d.caseid = latest.caseid
+GROUP BY d.caseid
+"""
+
+COUNTRY_REPORT_COUNTS_SQL = """
+WITH s AS (""" + STANDARD_DEMO_SQL + """)
+SELECT occr_country, count(DISTINCT primaryid) AS n_reports, count(DISTINCT caseid) AS n_cases,
+       count(DISTINCT CASE WHEN primaryid IN (SELECT primaryid FROM standard_case_outcome_category WHERE outc_code = 'DE')
+                      THEN primaryid END) AS n_death_reports
+FROM s GROUP BY occr_country
+"""

@@ -112,3 +112,107 @@ def standardize(inputs: dict[str, DataFrame], options: Options = DEFAULT) -> dic
         "standard_ther": standardize_therapy(inputs["ther"], cases),
         "standard_indi": standardize_indications(inputs["standard_case_indication"], inputs["indi"]),
     }
+
+
+# Reference SQL (DuckDB) stating what the standardization steps return, over the
+# input tables registered as views under their own names.
+
+SURVIVING_DEMO_SQL = """
+SELECT * FROM demo WHERE primaryid IN (SELECT primaryid FROM unique_all_case)
+"""
+
+DEDUPED_DEMO_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY primaryid ORDER BY _ingest_seq DESC) AS rn
+  FROM demo WHERE primaryid IN (SELECT primaryid FROM unique_all_case)
+) WHERE rn = 1
+"""
+
+STANDARD_DEMO_SQL = """
+WITH d AS (""" + DEDUPED_DEMO_SQL + """),
+c AS (
+  SELECT primaryid, event_dt, age, sex, reporter_country FROM (
+    SELECT *, row_number() OVER (PARTITION BY primaryid
+      ORDER BY event_dt NULLS LAST, age NULLS LAST, sex NULLS LAST, reporter_country NULLS LAST) AS rn
+    FROM unique_all_casedemo) WHERE rn = 1
+)
+SELECT d.primaryid, d.caseid, d.caseversion, d.i_f_code,
+       CASE WHEN c.primaryid IS NOT NULL THEN c.event_dt ELSE d.event_dt END AS event_dt,
+       d.fda_dt, d.rept_cod, d.mfr_sndr,
+       CASE WHEN c.primaryid IS NOT NULL THEN c.age ELSE d.age END AS age,
+       d.age_cod,
+       CASE WHEN c.primaryid IS NOT NULL THEN c.sex ELSE d.sex END AS sex,
+       d.wt, d.wt_cod,
+       CASE WHEN c.primaryid IS NOT NULL THEN c.reporter_country ELSE d.reporter_country END AS reporter_country,
+       d.occr_country, d._ingest_seq, d._ingest_ts
+FROM d LEFT JOIN c ON d.primaryid = c.primaryid
+"""
+
+DEDUPED_DRUG_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY primaryid, drug_seq ORDER BY _ingest_seq DESC) AS rn
+  FROM drug WHERE primaryid IN (SELECT primaryid FROM unique_all_case)
+) WHERE rn = 1 OR drug_seq IS NULL
+"""
+
+STANDARD_DRUG_SQL = """
+WITH d AS (""" + DEDUPED_DRUG_SQL + """),
+m AS (SELECT primaryid, drug_seq, min(standard_concept_id) AS standard_concept_id
+      FROM standard_combined_drug_mapping GROUP BY primaryid, drug_seq)
+SELECT d.*, m.standard_concept_id FROM d LEFT JOIN m ON d.primaryid = m.primaryid AND d.drug_seq = m.drug_seq
+"""
+
+STANDARD_REACTIONS_SQL = """
+WITH r AS (
+  SELECT primaryid, caseid, drug_rec_act, filename FROM (
+    SELECT *, row_number() OVER (PARTITION BY primaryid
+      ORDER BY caseid NULLS LAST, drug_rec_act NULLS LAST, filename NULLS LAST) AS rn FROM reac) WHERE rn = 1
+)
+SELECT o.primaryid, o.pt, o.outcome_concept_id, o.snomed_outcome_concept_id, r.caseid, r.drug_rec_act, r.filename
+FROM standard_case_outcome o LEFT JOIN r ON o.primaryid = r.primaryid
+"""
+
+STANDARD_OUTCOMES_SQL = """
+SELECT o.primaryid, o.outc_code, o.snomed_concept_id, u.caseid
+FROM standard_case_outcome_category o
+LEFT JOIN (SELECT primaryid, min(caseid) AS caseid FROM unique_all_case GROUP BY primaryid) u
+  ON o.primaryid = u.primaryid
+"""
+
+STANDARD_REPORT_SOURCES_SQL = """
+SELECT * FROM rpsr WHERE primaryid IN (SELECT primaryid FROM unique_all_case)
+"""
+
+STANDARD_THERAPY_SQL = """
+SELECT * FROM ther WHERE primaryid IN (SELECT primaryid FROM unique_all_case)
+"""
+
+STANDARD_INDICATIONS_SQL = """
+WITH i AS (
+  SELECT primaryid, caseid, filename FROM (
+    SELECT *, row_number() OVER (PARTITION BY primaryid ORDER BY caseid NULLS LAST, filename NULLS LAST) AS rn
+    FROM indi) WHERE rn = 1
+)
+SELECT c.primaryid, c.indi_drug_seq, c.indi_pt, c.indication_concept_id, c.snomed_indication_concept_id,
+       i.caseid, i.filename
+FROM standard_case_indication c LEFT JOIN i ON c.primaryid = i.primaryid
+"""
+
+GENDER_CONCEPTS_SQL = """
+SELECT primaryid, sex,
+  CASE sex WHEN 'F' THEN 8532 WHEN 'M' THEN 8507 WHEN 'UNK' THEN 8551 WHEN 'NS' THEN 8521 END AS gender_concept_id
+FROM (""" + STANDARD_DEMO_SQL + """)
+"""
+
+WEIGHT_UNIT_CONCEPTS_SQL = """
+SELECT primaryid, wt_cod,
+  CASE wt_cod WHEN 'LBS' THEN 8739 WHEN 'KG' THEN 9529 WHEN 'GMS' THEN 8504 END AS unit_concept_id
+FROM (""" + STANDARD_DEMO_SQL + """)
+"""
+
+OUTCOME_CONCEPTS_SQL = """
+SELECT primaryid, outc_code,
+  CASE outc_code WHEN 'DE' THEN 4306655 WHEN 'LT' THEN 40483553 WHEN 'HO' THEN 8715 WHEN 'DS' THEN 37420519
+                 WHEN 'CA' THEN 4029540 WHEN 'RI' THEN 4191370 WHEN 'OT' THEN 9177 END AS outcome_concept_id
+FROM standard_case_outcome_category
+"""

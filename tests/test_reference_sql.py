@@ -1,0 +1,71 @@
+"""Jobs compared with the reference SQL that states their result, run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from decimal import Decimal
+
+import duckdb
+import pytest
+
+from pharmacdm.jobs import analytics, standard
+from pharmacdm.plans import analytics as an
+from pharmacdm.plans import standardize as st
+from pharmacdm.schemas import INPUT_TABLES
+
+CASES = {
+    "keep_surviving_reports": (standard.keep_surviving_reports, st.SURVIVING_DEMO_SQL),
+    "dedupe_demo": (standard.dedupe_demo, st.DEDUPED_DEMO_SQL),
+    "overlay_demographics": (standard.overlay_demographics, st.STANDARD_DEMO_SQL),
+    "dedupe_drug": (standard.dedupe_drug, st.DEDUPED_DRUG_SQL),
+    "attach_drug_concepts": (standard.attach_drug_concepts, st.STANDARD_DRUG_SQL),
+    "standardize_reactions": (standard.standardize_reactions, st.STANDARD_REACTIONS_SQL),
+    "standardize_outcomes": (standard.standardize_outcomes, st.STANDARD_OUTCOMES_SQL),
+    "standardize_report_sources": (standard.standardize_report_sources, st.STANDARD_REPORT_SOURCES_SQL),
+    "standardize_therapy": (standard.standardize_therapy, st.STANDARD_THERAPY_SQL),
+    "standardize_indications": (standard.standardize_indications, st.STANDARD_INDICATIONS_SQL),
+    "map_gender": (standard.map_gender, st.GENDER_CONCEPTS_SQL),
+    "map_weight_unit": (standard.map_weight_unit, st.WEIGHT_UNIT_CONCEPTS_SQL),
+    "map_outcome": (standard.map_outcome, st.OUTCOME_CONCEPTS_SQL),
+    "case_version_history": (analytics.case_version_history, an.CASE_VERSION_HISTORY_SQL),
+    "country_report_counts": (analytics.country_report_counts, an.COUNTRY_REPORT_COUNTS_SQL),
+}
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def duck(source: str, sql: str, columns: list[str]) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in INPUT_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}/{name}.parquet')")
+    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    return sorted((tuple(_norm(v) for v in row) for row in rel.fetchall()), key=_key)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, data_dir, scale, name):
+    job, sql = CASES[name]
+    source = os.path.join(data_dir, scale)
+    result = job(spark, source)
+    got = sorted((tuple(_norm(v) for v in row) for row in result.collect()), key=_key)
+    assert got == duck(source, sql, result.columns)
