@@ -14,6 +14,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("pharmacdm-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoint")
         .config("spark.sql.session.timeZone", "UTC")
