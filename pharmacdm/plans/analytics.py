@@ -378,7 +378,7 @@ def input_quality_report(demo: DataFrame, ther: DataFrame, drug: DataFrame, opti
 
 
 
-# Reference SQL (DuckDB) over the input tables registered as views under their names.
+# SQL (DuckDB) stating what these summaries return, over the input tables registered as views under their names.
 
 CASE_VERSION_HISTORY_SQL = """
 WITH d AS (SELECT * FROM demo WHERE caseid IS NOT NULL),

@@ -114,7 +114,7 @@ def standardize(inputs: dict[str, DataFrame], options: Options = DEFAULT) -> dic
     }
 
 
-# Reference SQL (DuckDB) stating what the standardization steps return, over the
+# SQL (DuckDB) stating what the standardization steps return, over the
 # input tables registered as views under their own names.
 
 SURVIVING_DEMO_SQL = """

@@ -1,4 +1,4 @@
-"""Jobs compared with the reference SQL that states their result, run by DuckDB on the same tables."""
+"""Jobs compared with SQL that states their result, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ def duck(source: str, sql: str, columns: list[str]) -> list[tuple]:
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, scale, name):
+def test_job_matches_result_sql(spark, data_dir, scale, name):
     job, sql = CASES[name]
     source = os.path.join(data_dir, scale)
     result = job(spark, source)
