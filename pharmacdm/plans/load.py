@@ -107,6 +107,12 @@ class CdmTarget:
             return base
         return T.StructType(base.fields + [T.StructField(BATCH_COL, T.StringType())])
 
+    def exists(self, name: str) -> bool:
+        """Whether table ``name`` has been written to this target (a file-system check, no job)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return bool(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
     def table(
         self, name: str, exclude_batch: str | list[str] | None = None, with_batch: bool = False
     ) -> DataFrame:
@@ -125,17 +131,21 @@ class CdmTarget:
 
     def offsets(self, batch: str | list[str], options: Options = DEFAULT) -> dict[str, int]:
         """Id offset of every table from all other batches: its largest id (or row count)."""
-        parts = []
+        ids = None
+        names = []
         for name, id_col in ID_COLUMNS.items():
             if id_col is None:
                 continue
-            existing = self.table(name, exclude_batch=batch)
-            value = F.count(F.lit(1)) if options.offset_by_count else F.coalesce(F.max(id_col), F.lit(0))
-            parts.append(existing.agg(value.cast("bigint").alias("offset")).select(F.lit(name).alias("t"), "offset"))
-        merged = parts[0]
-        for part in parts[1:]:
-            merged = merged.unionByName(part)
-        return {row["t"]: int(row["offset"] or 0) for row in merged.collect()}
+            names.append(name)
+            if not self.exists(name):
+                continue
+            part = self.table(name, exclude_batch=batch).select(F.lit(name).alias("t"), F.col(id_col).alias("id"))
+            ids = part if ids is None else ids.unionByName(part)
+        if ids is None:
+            return {name: 0 for name in names}
+        value = F.count(F.lit(1)) if options.offset_by_count else F.max("id")
+        found = {row["t"]: int(row["offset"] or 0) for row in ids.groupBy("t").agg(value.alias("offset")).collect()}
+        return {name: found.get(name, 0) for name in names}
 
     def write(self, name: str, df: DataFrame, batch: str) -> None:
         """Replace the partitions of table ``name`` that ``df`` holds (its ``load_batch`` values, else ``batch``)."""
@@ -186,22 +196,24 @@ class CdmTarget:
         return out
 
 
-def reloaded_persons(staged_person: DataFrame, existing_person: DataFrame) -> DataFrame:
-    """Distinct person ids of a batch that are already in the target.
+def reloaded_persons(staged_person: DataFrame, existing_person: DataFrame | None) -> DataFrame | None:
+    """Distinct person ids of a batch that are already in the target (None: nothing to check).
 
     When the staged rows hold several batches, a person in more than one of
     them counts too: loading the batches in order would meet it again.
     """
     known = staged_person.filter(F.col("person_id").isNotNull())
-    ids = known.select("person_id").distinct()
-    found = ids.join(existing_person.select("person_id"), "person_id", "left_semi")
+    found = None
+    if existing_person is not None:
+        ids = known.select("person_id").distinct()
+        found = ids.join(existing_person.select("person_id"), "person_id", "left_semi")
     if BATCH_COL in staged_person.columns:
         repeated = (
             known.groupBy("person_id").agg(F.countDistinct(BATCH_COL).alias("_batches"))
             .filter(F.col("_batches") > 1)
             .select("person_id")
         )
-        found = found.unionByName(repeated).distinct()
+        found = repeated if found is None else found.unionByName(repeated).distinct()
     return found
 
 
@@ -384,8 +396,9 @@ def load_batch(
     """
     batches = [batch] if isinstance(batch, str) else list(batch)
     offsets = target.offsets(batches, options)
-    reloaded = reloaded_persons(staged["person"], target.table("person", exclude_batch=batches))
-    if reloaded.limit(1).count() > 0:
+    existing = target.table("person", exclude_batch=batches) if target.exists("person") else None
+    reloaded = reloaded_persons(staged["person"], existing)
+    if reloaded is not None and reloaded.limit(1).count() > 0:
         raise ReloadedCaseError(f"batch {batch!r} holds persons already in the target")
     rows = prepare_load(staged, offsets)
     counts = validate(rows, offsets) if check else {}
