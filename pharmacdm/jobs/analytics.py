@@ -92,3 +92,17 @@ def approx_top_reactions(spark: SparkSession, source: str) -> DataFrame:
 def input_quality_report(spark: SparkSession, source: str) -> DataFrame:
     std = context.standard(spark, source)
     return an.input_quality_report(std["standard_demo"], std["standard_ther"], std["standard_drug"])
+
+
+def time_to_onset_by_drug(spark: SparkSession, source: str) -> DataFrame:
+    s = _s(spark, source)
+    return an.time_to_onset_by_drug(s["fact_relationship"], s["drug_exposure"], s["observation"])
+
+
+def exposed_persons_by_country(spark: SparkSession, source: str) -> DataFrame:
+    s = _s(spark, source)
+    return an.exposed_persons_by_country(s["drug_exposure"], s["person"], s["location"])
+
+
+def outcome_mix_by_reaction(spark: SparkSession, source: str) -> DataFrame:
+    return an.outcome_mix_by_reaction(_s(spark, source)["observation"])

@@ -378,6 +378,89 @@ def input_quality_report(demo: DataFrame, ther: DataFrame, drug: DataFrame, opti
 
 
 
+def time_to_onset_by_drug(
+    fact_relationship: DataFrame, drug_exposure: DataFrame, observation: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Days from drug start to reaction date over every drug-to-reaction link, per drug concept.
+
+    Links with either date missing are left out; negative onsets (a reaction
+    dated before the drug started) are kept and counted apart.  Quartiles come
+    from mergeable quantile sketches (rank error n / ``accuracy``).
+    """
+    edges = fact_relationship.filter(F.col("relationship_concept_id") == vocab.DRUG_TO_REACTION).select(
+        F.col("fact_id_1").alias("drug_exposure_id"), F.col("fact_id_2").alias("observation_id")
+    )
+    drugs = drug_exposure.filter(F.col("drug_concept_id").isNotNull()).select(
+        "drug_exposure_id", "drug_concept_id", "drug_exposure_start_date"
+    )
+    dates = observation.select("observation_id", "observation_date")
+    onset = (
+        edges.join(drugs, "drug_exposure_id")
+        .join(dates, "observation_id")
+        .filter(F.col("drug_exposure_start_date").isNotNull() & F.col("observation_date").isNotNull())
+        .select("drug_concept_id", F.datediff("observation_date", "drug_exposure_start_date").alias("days"))
+    )
+    q = F.percentile_approx("days", [0.25, 0.5, 0.75], accuracy)
+    return (
+        onset.groupBy("drug_concept_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_links"),
+            F.sum((F.col("days") < 0).cast("bigint")).alias("n_negative"),
+            q.alias("_q"),
+        )
+        .select(
+            "drug_concept_id",
+            "n_links",
+            "n_negative",
+            F.col("_q")[0].cast("int").alias("p25_days"),
+            F.col("_q")[1].cast("int").alias("median_days"),
+            F.col("_q")[2].cast("int").alias("p75_days"),
+        )
+    )
+
+
+def exposed_persons_by_country(drug_exposure: DataFrame, person: DataFrame, location: DataFrame) -> DataFrame:
+    """Distinct exposed persons per drug concept and occurrence country (NULL country its own group)."""
+    countries = person.filter(F.col("person_id").isNotNull()).join(
+        location.select("location_id", F.col("location_source_value").alias("occr_country")), "location_id", "left"
+    )
+    per_person = countries.select("person_id", "occr_country").distinct()
+    return (
+        _exposed(drug_exposure)
+        .join(per_person, "person_id")
+        .groupBy("drug_concept_id", "occr_country")
+        .agg(F.countDistinct("person_id").alias("n_persons"))
+    )
+
+
+def outcome_mix_by_reaction(observation: DataFrame) -> DataFrame:
+    """For each reaction concept: persons with it, and how many of them had each outcome code.
+
+    One row per (reaction_concept_id, outcome code) with n_persons (persons with
+    the reaction), n_with_outcome and their share.  Outcome codes are the
+    coded outcomes of the same persons.
+    """
+    reactions = person_reactions(observation).select("person_id", "reaction_concept_id")
+    outcomes = (
+        observation.filter(
+            (F.col("qualifier_concept_id") == vocab.OUTCOME_QUALIFIER) & F.col("person_id").isNotNull()
+        )
+        .select("person_id", F.col("observation_source_value").alias("outc_code"))
+        .distinct()
+    )
+    totals = reactions.groupBy("reaction_concept_id").agg(F.count(F.lit(1)).alias("n_persons"))
+    mix = reactions.join(outcomes, "person_id").groupBy("reaction_concept_id", "outc_code").agg(
+        F.count(F.lit(1)).alias("n_with_outcome")
+    )
+    return mix.join(totals, "reaction_concept_id").select(
+        "reaction_concept_id",
+        "outc_code",
+        "n_persons",
+        "n_with_outcome",
+        _ratio(F.col("n_with_outcome"), F.col("n_persons")).alias("share"),
+    )
+
+
 # SQL (DuckDB) stating what these summaries return, over the input tables registered as views under their names.
 
 CASE_VERSION_HISTORY_SQL = """

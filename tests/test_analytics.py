@@ -171,3 +171,49 @@ def test_ebgm_is_shrunk_between_prior_and_ratio(spark, source):
     for r in rows:
         assert r["eb05"] <= r["ebgm"] <= r["eb95"]
         assert r["ebgm"] > 0 and not math.isnan(r["ebgm"])
+
+
+def test_added_domain_queries(spark, source, tables):
+    drugs = {r["drug_exposure_id"]: r for r in tables["drug_exposure"]}
+    obs = {r["observation_id"]: r for r in tables["observation"]}
+    onset = defaultdict(list)
+    for e in tables["fact_relationship"]:
+        if e["relationship_concept_id"] == 45754811:
+            d, o = drugs[e["fact_id_1"]], obs[e["fact_id_2"]]
+            if d["drug_concept_id"] is not None and d["drug_exposure_start_date"] and o["observation_date"]:
+                onset[d["drug_concept_id"]].append((o["observation_date"] - d["drug_exposure_start_date"]).days)
+    got = _as_dict(analytics.time_to_onset_by_drug(spark, source), ["drug_concept_id"])
+    assert set(k[0] for k in got) == set(onset)
+    for d, days in onset.items():
+        row = got[(d,)]
+        assert (row["n_links"], row["n_negative"]) == (len(days), sum(1 for x in days if x < 0))
+        v = sorted(days)
+        ranks = [i + 1 for i, x in enumerate(v) if x == row["median_days"]]
+        assert any(abs(k - 0.5 * len(v)) <= max(1, 0.01 * len(v)) for k in ranks)
+    loc = {r["location_id"]: r["location_source_value"] for r in tables["location"]}
+    country = defaultdict(set)
+    for r in tables["person"]:
+        if r["person_id"] is not None:
+            country[r["person_id"]].add(loc.get(r["location_id"]))
+    expected = defaultdict(set)
+    for r in tables["drug_exposure"]:
+        if r["drug_concept_id"] is not None and r["person_id"] in country:
+            for c in country[r["person_id"]]:
+                expected[(r["drug_concept_id"], c)].add(r["person_id"])
+    got = {(r[0], r[1]): r[2] for r in analytics.exposed_persons_by_country(spark, source).collect()}
+    assert got == {k: len(v) for k, v in expected.items()}
+    reactions, outcomes = defaultdict(set), defaultdict(set)
+    for r in tables["observation"]:
+        if r["person_id"] is None:
+            continue
+        if r["qualifier_concept_id"] == 44788367 and r["observation_concept_id"] is not None:
+            reactions[r["observation_concept_id"]].add(r["person_id"])
+        if r["qualifier_concept_id"] == 44803440:
+            outcomes[r["person_id"]].add(r["observation_source_value"])
+    expected = {}
+    for rc, persons in reactions.items():
+        codes = Counter(c for p in persons for c in outcomes[p])
+        for code, n in codes.items():
+            expected[(rc, code)] = (len(persons), n)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in analytics.outcome_mix_by_reaction(spark, source).collect()}
+    assert got == expected
