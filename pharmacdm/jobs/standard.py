@@ -192,3 +192,102 @@ def link_person_location(spark: SparkSession, source: str) -> DataFrame:
     linked = transform.link_person_location(demo, location)
     return linked.select("primaryid", rules.as_long(F.col("caseid")).alias("person_id"), "occr_country", "location_id")
 
+
+
+# SQL (DuckDB) stating what the cleaning and mapping jobs return, over the input
+# tables registered as views under their own names.
+
+_STANDARD_DEMO = "(" + std.STANDARD_DEMO_SQL + ")"
+_STANDARD_THER = "(" + std.STANDARD_THERAPY_SQL + ")"
+_STANDARD_DRUG = "(" + std.STANDARD_DRUG_SQL + ")"
+
+CLEAN_AGE_SQL = """
+SELECT primaryid, age,
+  CASE WHEN age IS NULL THEN NULL
+       WHEN starts_with(age, '.') THEN '0' || age
+       WHEN starts_with(age, '-') THEN NULL
+       WHEN regexp_matches(age, '^0[0-9]') THEN substring(age, 2)
+       WHEN regexp_matches(age, '^\\s') THEN substring(age, 2)
+       WHEN regexp_matches(age, '[A-Za-z,]') THEN NULL
+       ELSE age END AS age_clean
+FROM """ + _STANDARD_DEMO
+
+REPAIRED_EVENT_DATE_SQL = """
+SELECT primaryid, event_dt,
+  CASE WHEN event_dt IS NULL THEN NULL
+       WHEN regexp_matches(event_dt, '^[,013-9]0') THEN '2' || substring(event_dt, 2)
+       WHEN starts_with(event_dt, '02') OR starts_with(event_dt, '21') THEN '20' || substring(event_dt, 3)
+       WHEN regexp_matches(event_dt, '^0[3-9]20') THEN substring(event_dt, 3) || substring(event_dt, 1, 2)
+       WHEN starts_with(event_dt, '202') THEN '201' || substring(event_dt, 4)
+       WHEN regexp_matches(event_dt, '^1[0-8]') THEN NULL
+       ELSE event_dt END AS event_dt_repaired
+FROM """ + _STANDARD_DEMO
+
+
+def _date_sql(col: str) -> str:
+    padded = (
+        f"CASE WHEN regexp_matches({col}, '^[0-9]{{8}}$') THEN {col} "
+        f"WHEN regexp_matches({col}, '^[0-9]{{6}}$') THEN {col} || '01' "
+        f"WHEN regexp_matches({col}, '^[0-9]{{4}}$') THEN {col} || '0101' END"
+    )
+    fixed = (
+        f"substring(({padded}), 1, 4) || "
+        f"CASE WHEN substring(({padded}), 5, 2) = '00' THEN '01' ELSE substring(({padded}), 5, 2) END || "
+        f"CASE WHEN substring(({padded}), 7, 2) = '00' THEN '01' ELSE substring(({padded}), 7, 2) END"
+    )
+    return f"CASE WHEN substring(({padded}), 1, 4) <> '0000' THEN CAST(try_strptime({fixed}, '%Y%m%d') AS DATE) END"
+
+
+THERAPY_DATES_SQL = (
+    "SELECT primaryid, dsg_drug_seq, start_dt, end_dt, "
+    + _date_sql("start_dt") + " AS start_date, "
+    + _date_sql("end_dt") + " AS end_date FROM " + _STANDARD_THER
+)
+
+CLEAN_WEIGHT_SQL = """
+SELECT primaryid, wt, wt_cod, TRY_CAST(
+  CASE WHEN wt IS NULL THEN NULL
+       WHEN starts_with(wt, '.') THEN '0' || wt
+       WHEN starts_with(wt, '-') THEN NULL
+       WHEN regexp_matches(wt, '^0[0-9]') THEN substring(wt, 2)
+       WHEN regexp_matches(wt, '^\\s') THEN substring(wt, 2)
+       WHEN regexp_matches(wt, '[A-Za-z,]') THEN NULL
+       WHEN regexp_matches(wt, '^[0-9]+\\.$') THEN wt || '0'
+       WHEN regexp_matches(wt, '[-~`/]') THEN NULL
+       WHEN regexp_matches(wt, '\\s') THEN NULLIF(regexp_extract(wt, '^[0-9]+\\.*[0-9]+'), '')
+       ELSE wt END AS DECIMAL(18, 6)) AS wt_value
+FROM """ + _STANDARD_DEMO
+
+DURATION_UNIT_SQL = """
+SELECT primaryid, dsg_drug_seq, dur, dur_cod,
+  CASE WHEN t IS NULL THEN NULL
+       WHEN t = 'Y' OR starts_with(t, 'YEAR') OR starts_with(t, 'YR') THEN 'YR'
+       WHEN starts_with(t, 'MO') THEN 'MON'
+       WHEN starts_with(t, 'WEEK') OR starts_with(t, 'WK') THEN 'WK'
+       WHEN t = 'D' OR starts_with(t, 'DA') THEN 'DAY'
+       WHEN starts_with(t, 'HR') OR starts_with(t, 'HOUR') THEN 'HR'
+       WHEN starts_with(t, 'MIN') THEN 'MIN'
+       WHEN starts_with(t, 'SEC') THEN 'SEC'
+       ELSE t END AS dur_unit
+FROM (SELECT *, trim(dur_cod, ' ') AS t FROM """ + _STANDARD_THER + ")"
+
+CLEAN_DURATION_SQL = """
+SELECT primaryid, dsg_drug_seq, dur, dur_cod,
+  trim(regexp_replace(
+    CASE WHEN contains(dur, '>') THEN regexp_replace(dur, '>', '')
+         WHEN contains(dur, '<') THEN regexp_replace(dur, '<', '')
+         ELSE dur END, '\t', ''), ' ') AS dur_clean
+FROM """ + _STANDARD_THER
+
+SOURCE_KEY_SQL = """
+SELECT primaryid, drug_seq,
+  CASE WHEN regexp_matches(primaryid || drug_seq, '^[0-9]+$') THEN TRY_CAST(primaryid || drug_seq AS BIGINT) END AS source_key
+FROM """ + _STANDARD_DRUG
+
+ROUTE_CONCEPTS_SQL = (
+    "WITH routes(route, route_concept_id) AS (VALUES "
+    + ", ".join("('" + spelling.replace("'", "''") + "', " + str(concept) + ")" for spelling, concept in vocab.ROUTE_SPELLINGS)
+    + ") SELECT d.primaryid, d.drug_seq, d.route, r.route_concept_id FROM "
+    + _STANDARD_DRUG
+    + " d LEFT JOIN routes r ON d.route = r.route"
+)

@@ -31,6 +31,14 @@ CASES = {
     "map_outcome": (standard.map_outcome, st.OUTCOME_CONCEPTS_SQL),
     "case_version_history": (analytics.case_version_history, an.CASE_VERSION_HISTORY_SQL),
     "country_report_counts": (analytics.country_report_counts, an.COUNTRY_REPORT_COUNTS_SQL),
+    "clean_age": (standard.clean_age, standard.CLEAN_AGE_SQL),
+    "repair_event_date": (standard.repair_event_date, standard.REPAIRED_EVENT_DATE_SQL),
+    "parse_report_dates": (standard.parse_report_dates, standard.THERAPY_DATES_SQL),
+    "clean_weight": (standard.clean_weight, standard.CLEAN_WEIGHT_SQL),
+    "normalize_duration_unit": (standard.normalize_duration_unit, standard.DURATION_UNIT_SQL),
+    "clean_duration": (standard.clean_duration, standard.CLEAN_DURATION_SQL),
+    "add_source_key": (standard.add_source_key, standard.SOURCE_KEY_SQL),
+    "map_route": (standard.map_route, standard.ROUTE_CONCEPTS_SQL),
 }
 
 
