@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmacdm.options import DEFAULT
 from pharmacdm.plans.convert import convert, split_even_odd
-from pharmacdm.plans.load import CdmTarget
+from pharmacdm.plans.load import CdmTarget, load_batch
 from pharmacdm.plans.stage import build_layers
 from pharmacdm.plans.standardize import standardize
 from pharmacdm.session import apply_recommended_conf, new_workspace
@@ -49,13 +49,19 @@ def staged(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 
 def converted(spark: SparkSession, source: str, fresh: bool = False) -> tuple[CdmTarget, DataFrame]:
-    """A CDM target holding the whole input converted into an empty target, and its counts."""
+    """A CDM target holding the whole input converted into an empty target, and its counts.
+
+    The standard and staged layers the conversion stores become the session's
+    layers, so jobs over the staged tables do not build them again.
+    """
     key = _key(spark, source, "converted")
     if fresh or key not in _targets:
         work = new_workspace(spark, "convert")
-        counts = convert(spark, inputs(spark, source), f"{work}/target", f"{work}/layers")
-        _targets[key] = CdmTarget(spark, f"{work}/target")
-        return _targets[key], counts
+        layers_built = build_layers(spark, inputs(spark, source), f"{work}/layers/all")
+        target = CdmTarget(spark, f"{work}/target")
+        load_batch(target, layers_built[1], "all")
+        _layers[_key(spark, source)] = layers_built
+        _targets[key] = target
     target = _targets[key]
     return target, target.counts()
 
