@@ -53,12 +53,22 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     present = _file_schema(spark, path, fmt)
     present_names = {f.name for f in present.fields}
     extra = [f for f in present.fields if f.name not in declared.fieldNames()]
-    wanted = [f for f in declared.fields if f.name in present_names or f.name != "_ingest_seq"]
-    schema = T.StructType(wanted + [T.StructField(f.name, T.StringType() if fmt == "csv" else f.dataType) for f in extra])
     if fmt == "csv":
-        df = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+        # CSV columns are positional: read the header's columns as text, then
+        # cast each declared column by name; a value that does not cast fails the job.
+        text = T.StructType([T.StructField(f.name, T.StringType()) for f in present.fields])
+        raw = spark.read.schema(text).option("header", True).option("mode", "FAILFAST").csv(path)
+        df = raw.select(
+            *[
+                (F.col(f.name).cast(f.dataType) if f.name in present_names else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in declared.fields
+                if f.name in present_names or f.name != "_ingest_seq"
+            ],
+            *[f.name for f in extra],
+        )
     else:
-        df = spark.read.schema(schema).parquet(path)
+        wanted = [f for f in declared.fields if f.name in present_names or f.name != "_ingest_seq"]
+        df = spark.read.schema(T.StructType(wanted + extra)).parquet(path)
     if name in ORDERED_TABLES and "_ingest_seq" not in present_names:
         df = with_derived_load_order(df, fmt)
     return df.select(*declared.fieldNames(), *[f.name for f in extra])
