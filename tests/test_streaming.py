@@ -65,3 +65,20 @@ def test_person_upsert_equals_batch_merge(spark, data_dir, workdir):
     assert sorted(tuple(r) for r in streamed.collect()) == expected
     assert sorted(tuple(r) for r in merged.collect()) == expected
     assert len(expected) == len({r[0] for r in expected})
+
+
+def test_watermark_drops_rows_that_arrive_too_late(spark, workdir):
+    from tests.golden import frame
+
+    arrivals = f"{workdir}/weeks"
+    columns = ["primaryid", "caseid", "fda_dt", "_ingest_seq"]
+    # Made-up deliveries: receipt dates move forward, then two old reports arrive.
+    _deliver(frame(spark, "demo", columns, [("11", "1", "20140106", 1), ("12", "1", "20140301", 2)]), arrivals, 0)
+    _deliver(frame(spark, "demo", columns, [("15", "1", "20140302", 5)]), arrivals, 1)
+    _deliver(frame(spark, "demo", columns, [("13", "1", "20140107", 3), ("14", "1", "20140225", 4)]), arrivals, 2)
+    stream = ds.read_demo_stream(spark, f"{arrivals}/*")
+    ds.run_to_log(ds.weekly_updates(stream, delay="30 days"), f"{workdir}/wlog", f"{workdir}/wck").awaitTermination()
+    counts = {r["week_start"].date().isoformat(): r["n_rows"] for r in ds.current_weekly_counts(spark, f"{workdir}/wlog").collect()}
+    # The first delivery moves the watermark to 30 January and the second closes the
+    # week of 7 January, so report 13 is dropped; report 14 (25 February) still counts.
+    assert counts == {"2014-01-02": 1, "2014-02-27": 2, "2014-02-20": 1}
