@@ -32,7 +32,10 @@ def inputs(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 
 def standard(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The seven standard tables as lazy plans (nothing written)."""
+    """The seven standard tables: the stored layer when this session has one, else lazy plans."""
+    key = _key(spark, source)
+    if key in _layers:
+        return _layers[key][0]
     return standardize(inputs(spark, source), DEFAULT)
 
 
