@@ -158,9 +158,14 @@ def quarter_of(text: Column) -> Column:
 
 
 def reports_per_quarter(demo: DataFrame) -> DataFrame:
-    """Surviving reports and cases per quarter of FDA receipt."""
+    """Surviving reports and cases per quarter of FDA receipt.
+
+    Standard demographics hold one row per report, so reports are counted as
+    rows and only cases need a distinct count (one distinct aggregate, no
+    row expansion).
+    """
     return demo.groupBy(quarter_of(F.col("fda_dt")).alias("quarter")).agg(
-        F.countDistinct("primaryid").alias("n_reports"), F.countDistinct("caseid").alias("n_cases")
+        F.count(F.lit(1)).alias("n_reports"), F.countDistinct("caseid").alias("n_cases")
     )
 
 
@@ -187,12 +192,18 @@ def age_sex_distribution(person: DataFrame) -> DataFrame:
 
 
 def country_report_counts(demo: DataFrame, outcome_category: DataFrame) -> DataFrame:
-    deaths = outcome_category.filter(F.col("outc_code") == "DE").select("primaryid").distinct().withColumn("_dead", F.lit(True))
+    """Surviving reports, cases and death reports per occurrence country.
+
+    Standard demographics hold one row per report and the death flag is
+    reduced to one row per report first, so reports and death reports are
+    plain counts; only cases need a distinct count.
+    """
+    deaths = outcome_category.filter(F.col("outc_code") == "DE").select("primaryid").distinct().withColumn("_dead", F.lit(1))
     flagged = demo.join(deaths, "primaryid", "left")
     return flagged.groupBy("occr_country").agg(
-        F.countDistinct("primaryid").alias("n_reports"),
+        F.count(F.lit(1)).alias("n_reports"),
         F.countDistinct("caseid").alias("n_cases"),
-        F.countDistinct(F.when(F.col("_dead"), F.col("primaryid"))).alias("n_death_reports"),
+        F.coalesce(F.sum("_dead"), F.lit(0)).cast("bigint").alias("n_death_reports"),
     )
 
 
