@@ -25,6 +25,9 @@ class Options:
     fold_route_case: bool = False
     # Negative days supply (end before start) is kept; True turns it into NULL.
     null_negative_supply: bool = False
+    # Each load appends its countries again under new ids; True reuses the id a
+    # country already has in the target (or in an earlier batch of the load).
+    reuse_locations: bool = False
     # Drug-indication links join on (primaryid, drug_seq); True joins on the
     # concatenated numeric source key, which lets different drugs collide.
     join_on_source_key: bool = False

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pharmacdm.functions import vocab
+from pharmacdm.operators.relational import assign_dense_ids
 from pharmacdm.options import DEFAULT, Options
 from pharmacdm.schemas import CDM_SCHEMAS, CDM_TABLES, ID_COLUMNS, REJECTS_SCHEMA
 from pharmacdm.sources.sinks import run_concurrently
@@ -300,17 +301,62 @@ def _batch(df: DataFrame) -> list[str]:
     return [BATCH_COL] if BATCH_COL in df.columns else []
 
 
-def prepare_load(staged: dict[str, DataFrame], offsets: dict[str, int]) -> dict[str, DataFrame]:
+def reuse_location_ids(staged_location: DataFrame, existing: DataFrame, offset: int) -> tuple[DataFrame, DataFrame]:
+    """Location ids that reuse the id a country already has.
+
+    Returns the rows to append (countries new to the target, each once, in its
+    first batch, numbered past ``offset``) and a map from each staged location
+    id (and batch) to its final id.  Both tables hold one row per country and
+    batch at most.
+    """
+    by = _batch(staged_location)
+    known = existing.groupBy("location_source_value").agg(F.min("location_id").alias("_known"))
+    tagged = staged_location.join(known, "location_source_value", "left")
+    new = tagged.filter(F.col("_known").isNull())
+    if by:
+        rank = F.struct(F.when(F.col(BATCH_COL) == "none", 1).otherwise(0).alias("last"), F.col(BATCH_COL).alias("batch"))
+        first = new.groupBy("location_source_value").agg(F.min(rank).alias("_first")).select(
+            "location_source_value", F.col("_first.last").alias("_last"), F.col("_first.batch").alias(BATCH_COL)
+        )
+        order = ["_last", BATCH_COL, "location_source_value"]
+    else:
+        first = new.select("location_source_value").distinct()
+        order = ["location_source_value"]
+    numbered = assign_dense_ids(first, order, "_new_id").withColumn("_new_id", F.col("_new_id") + F.lit(offset))
+    appended = numbered.select(F.col("_new_id").alias("location_id"), "location_source_value", *by)
+    mapping = tagged.join(numbered.select("location_source_value", "_new_id"), "location_source_value", "left").select(
+        F.col("location_id").alias("_staged_location_id"),
+        *[F.col(c).alias(f"_map_{c}") for c in by],
+        F.coalesce("_known", "_new_id").cast("bigint").alias("_final_location_id"),
+    )
+    return appended, mapping
+
+
+def prepare_load(
+    staged: dict[str, DataFrame],
+    offsets: dict[str, int],
+    options: Options = DEFAULT,
+    existing_location: DataFrame | None = None,
+) -> dict[str, DataFrame]:
     """The rows each CDM table receives: filled, shifted and without rejected rows."""
     out: dict[str, DataFrame] = {}
     loc = staged["location"]
-    out["location"] = offset_ids(loc, "location_id", offsets["location"]).select(
-        *CDM_SCHEMAS["location"].fieldNames(), *_batch(loc)
-    )
     person = fill_required(staged["person"].filter(F.col("person_id").isNotNull()), "person")
-    out["person"] = offset_ids(person, "location_id", offsets["location"]).select(
-        *CDM_SCHEMAS["person"].fieldNames(), *_batch(person)
-    )
+    if options.reuse_locations:
+        existing = existing_location if existing_location is not None else loc.limit(0)
+        appended, mapping = reuse_location_ids(loc, existing, offsets["location"])
+        out["location"] = appended
+        keys = [F.col("location_id") == F.col("_staged_location_id")]
+        keys += [F.col(c) == F.col(f"_map_{c}") for c in _batch(person)]
+        person = person.join(mapping, keys, "left").withColumn("location_id", F.col("_final_location_id"))
+        out["person"] = person.select(*CDM_SCHEMAS["person"].fieldNames(), *_batch(person))
+    else:
+        out["location"] = offset_ids(loc, "location_id", offsets["location"]).select(
+            *CDM_SCHEMAS["location"].fieldNames(), *_batch(loc)
+        )
+        out["person"] = offset_ids(person, "location_id", offsets["location"]).select(
+            *CDM_SCHEMAS["person"].fieldNames(), *_batch(person)
+        )
     for name in CLINICAL_TABLES:
         df = fill_required(staged[name].filter(F.col("person_id").isNotNull()), name)
         id_col = ID_COLUMNS[name]
@@ -400,7 +446,10 @@ def load_batch(
     reloaded = reloaded_persons(staged["person"], existing)
     if reloaded is not None and reloaded.limit(1).count() > 0:
         raise ReloadedCaseError(f"batch {batch!r} holds persons already in the target")
-    rows = prepare_load(staged, offsets)
+    existing_location = (
+        target.table("location", exclude_batch=batches) if options.reuse_locations and target.exists("location") else None
+    )
+    rows = prepare_load(staged, offsets, options, existing_location)
     counts = validate(rows, offsets) if check else {}
     batch = ",".join(batches)
     if stop_after is not None:

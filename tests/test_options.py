@@ -83,3 +83,23 @@ def test_offset_by_count(spark, workdir):
     assert target.offsets("new")["location"] == 7
     assert target.offsets("new", Options(offset_by_count=True))["location"] == 2
     assert target.offsets("old")["location"] == 0
+
+
+def test_reuse_locations(spark, workdir):
+    from pharmacdm.plans.convert import convert
+    from tests.golden import golden_inputs
+
+    opts = Options(reuse_locations=True)
+    target = CdmTarget(spark, f"{workdir}/reuse")
+    convert(spark, golden_inputs(spark), target.root, f"{workdir}/l", batch="first", options=opts)
+    convert(spark, golden_inputs(spark, {"100": "300", "200": "400"}), target.root, f"{workdir}/l", batch="second", options=opts)
+    assert sorted(tuple(r) for r in target.table("location").collect()) == [(1, "CA"), (2, "US")]
+    person = {r["person_id"]: r["location_id"] for r in target.table("person").collect()}
+    assert person == {100: 2, 200: 1, 300: 2, 400: 1}
+    extra = golden_inputs(spark, {"100": "500"})
+    extra = {n: df.filter(F.col("primaryid").startswith("5")) for n, df in extra.items()}
+    extra["demo"] = extra["demo"].replace("US", "FR", subset=["occr_country"])
+    convert(spark, extra, target.root, f"{workdir}/l", batch="third", options=opts)
+    assert sorted(tuple(r) for r in target.table("location").collect()) == [(1, "CA"), (2, "US"), (3, "FR")]
+    person = {r["person_id"]: r["location_id"] for r in target.table("person").collect()}
+    assert person[500] == 3
