@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pharmacdm.functions import rules, vocab
+from pharmacdm.options import DEFAULT, Options
 from pharmacdm.plans.standardize import STANDARD_DEMO_SQL
+from pharmacdm.plans.transform import with_duration_fields
 
 
 def person_drugs(drug_exposure: DataFrame) -> DataFrame:
@@ -349,12 +351,11 @@ def approx_top_reactions(observation: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "observation_concept_id", F.col("n_est").cast("bigint"))
 
 
-def input_quality_report(demo: DataFrame, ther: DataFrame, drug: DataFrame, options=None) -> DataFrame:
-    """Per cleaning rule: non-null raw values checked and those the rule turned into NULL."""
-    from pharmacdm.options import DEFAULT
-    from pharmacdm.plans.transform import with_duration_fields
+def input_quality_report(demo: DataFrame, ther: DataFrame, drug: DataFrame, options: Options = DEFAULT) -> DataFrame:
+    """Per cleaning rule: non-null raw values checked and those the rule turned into NULL.
 
-    options = options or DEFAULT
+    One aggregation pass per standard table, each giving every rule's two counts.
+    """
 
     def rule(name: str, raw: Column, derived: Column) -> list[Column]:
         checked = F.sum(raw.isNotNull().cast("bigint")).alias(f"{name}__checked")
