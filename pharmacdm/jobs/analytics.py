@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pharmacdm.jobs import context
+from pharmacdm.jobs.standard import date_sql
+from pharmacdm.plans.standardize import STANDARD_DEMO_SQL
 from pharmacdm.plans import analytics as an
 
 
@@ -106,3 +108,13 @@ def exposed_persons_by_country(spark: SparkSession, source: str) -> DataFrame:
 
 def outcome_mix_by_reaction(spark: SparkSession, source: str) -> DataFrame:
     return an.outcome_mix_by_reaction(_s(spark, source)["observation"])
+
+
+
+# SQL (DuckDB) stating what reports_per_quarter returns, over the input tables.
+
+REPORTS_PER_QUARTER_SQL = (
+    "SELECT CASE WHEN d IS NOT NULL THEN CAST(year(d) AS VARCHAR) || 'Q' || CAST(quarter(d) AS VARCHAR) END AS quarter, "
+    "count(DISTINCT primaryid) AS n_reports, count(DISTINCT caseid) AS n_cases "
+    "FROM (SELECT primaryid, caseid, " + date_sql("fda_dt") + " AS d FROM (" + STANDARD_DEMO_SQL + ")) GROUP BY 1"
+)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pharmacdm.jobs import context
 from pharmacdm.plans import convert as conv
 from pharmacdm.plans import links, load, transform
+from pharmacdm.jobs.standard import as_long_sql, date_sql
+from pharmacdm.plans import standardize as std_plans
 from pharmacdm.plans.stage import build_layers
 from pharmacdm.schemas import CDM_SCHEMAS
 from pharmacdm.session import new_workspace
@@ -183,3 +185,65 @@ def restart_convert_after_stop(spark: SparkSession, source: str) -> DataFrame:
 def load_quarterly_batches(spark: SparkSession, source: str) -> DataFrame:
     work = new_workspace(spark, "quarterly")
     return conv.load_quarterly_batches(spark, context.inputs(spark, source), f"{work}/target", f"{work}/layers")
+
+
+
+# SQL (DuckDB) stating what the staged-table jobs return, over the input tables
+# registered as views under their own names.
+
+_STANDARD_DEMO = "(" + std_plans.STANDARD_DEMO_SQL + ")"
+_STANDARD_THER = "(" + std_plans.STANDARD_THERAPY_SQL + ")"
+
+LOCATIONS_SQL = """
+SELECT row_number() OVER (ORDER BY location_source_value) AS location_id, location_source_value
+FROM (SELECT DISTINCT occr_country AS location_source_value FROM """ + _STANDARD_DEMO + """
+      WHERE occr_country IS NOT NULL)
+"""
+
+PERSON_LOCATIONS_SQL = (
+    "SELECT d.primaryid, " + as_long_sql("d.caseid") + " AS person_id, d.occr_country, l.location_id FROM "
+    + _STANDARD_DEMO + " d LEFT JOIN (" + LOCATIONS_SQL + ") l ON d.occr_country = l.location_source_value"
+)
+
+DEATH_DATES_SQL = (
+    "SELECT caseid, end_dt_raw, " + date_sql("end_dt_raw") + " AS death_date FROM "
+    "(SELECT caseid, max(end_dt) AS end_dt_raw FROM " + _STANDARD_THER + " WHERE caseid IS NOT NULL GROUP BY caseid)"
+)
+
+DEATHS_SQL = (
+    "SELECT " + as_long_sql("o.caseid") + " AS person_id, dd.death_date, 38003566 AS death_type_concept_id FROM ("
+    + std_plans.STANDARD_OUTCOMES_SQL + ") o LEFT JOIN (" + DEATH_DATES_SQL + ") dd ON o.caseid = dd.caseid "
+    "WHERE o.outc_code = 'DE'"
+)
+
+CONDITION_STARTS_SQL = (
+    "WITH t AS (SELECT primaryid, dsg_drug_seq, min(start_dt) AS start_dt_raw FROM " + _STANDARD_THER
+    + " GROUP BY primaryid, dsg_drug_seq) "
+    "SELECT i.primaryid, i.indi_drug_seq, i.indi_pt, t.start_dt_raw, " + date_sql("t.start_dt_raw")
+    + " AS condition_start_date FROM standard_case_indication i "
+    "LEFT JOIN t ON i.primaryid = t.primaryid AND i.indi_drug_seq = t.dsg_drug_seq"
+)
+
+EXPOSURE_DATES_SQL = (
+    "WITH e AS (SELECT primaryid, dsg_drug_seq, start_dt, end_dt FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY primaryid, dsg_drug_seq "
+    "ORDER BY start_dt NULLS LAST, end_dt NULLS LAST) AS rn FROM " + _STANDARD_THER
+    + " WHERE start_dt IS NOT NULL OR end_dt IS NOT NULL) WHERE rn = 1) "
+    "SELECT d.primaryid, d.drug_seq, " + date_sql("e.start_dt") + " AS start_date, "
+    + date_sql("e.end_dt") + " AS end_date FROM (" + std_plans.STANDARD_DRUG_SQL + ") d "
+    "LEFT JOIN e ON d.primaryid = e.primaryid AND d.drug_seq = e.dsg_drug_seq"
+)
+
+REACTION_OBSERVATIONS_SQL = (
+    "SELECT " + as_long_sql("caseid") + " AS person_id, outcome_concept_id AS observation_concept_id, "
+    "44814721 AS observation_type_concept_id, 44788367 AS qualifier_concept_id, pt AS observation_source_value "
+    "FROM (" + std_plans.STANDARD_REACTIONS_SQL + ")"
+)
+
+OUTCOME_OBSERVATIONS_SQL = (
+    "SELECT " + as_long_sql("caseid") + " AS person_id, "
+    "CASE outc_code WHEN 'DE' THEN 4306655 WHEN 'LT' THEN 40483553 WHEN 'HO' THEN 8715 WHEN 'DS' THEN 37420519 "
+    "WHEN 'CA' THEN 4029540 WHEN 'RI' THEN 4191370 WHEN 'OT' THEN 9177 END AS observation_concept_id, "
+    "44814721 AS observation_type_concept_id, 44803440 AS qualifier_concept_id, outc_code AS observation_source_value "
+    "FROM (" + std_plans.STANDARD_OUTCOMES_SQL + ") WHERE outc_code IS NOT NULL"
+)

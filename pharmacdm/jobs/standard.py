@@ -224,7 +224,8 @@ SELECT primaryid, event_dt,
 FROM """ + _STANDARD_DEMO
 
 
-def _date_sql(col: str) -> str:
+def date_sql(col: str) -> str:
+    """DuckDB expression reading full or partial yyyyMMdd text in ``col`` as a date."""
     padded = (
         f"CASE WHEN regexp_matches({col}, '^[0-9]{{8}}$') THEN {col} "
         f"WHEN regexp_matches({col}, '^[0-9]{{6}}$') THEN {col} || '01' "
@@ -240,8 +241,8 @@ def _date_sql(col: str) -> str:
 
 THERAPY_DATES_SQL = (
     "SELECT primaryid, dsg_drug_seq, start_dt, end_dt, "
-    + _date_sql("start_dt") + " AS start_date, "
-    + _date_sql("end_dt") + " AS end_date FROM " + _STANDARD_THER
+    + date_sql("start_dt") + " AS start_date, "
+    + date_sql("end_dt") + " AS end_date FROM " + _STANDARD_THER
 )
 
 CLEAN_WEIGHT_SQL = """
@@ -291,3 +292,8 @@ ROUTE_CONCEPTS_SQL = (
     + _STANDARD_DRUG
     + " d LEFT JOIN routes r ON d.route = r.route"
 )
+
+
+def as_long_sql(col: str) -> str:
+    """DuckDB expression reading all-digit text in ``col`` as a 64-bit number."""
+    return f"CASE WHEN regexp_matches({col}, '^[0-9]+$') THEN TRY_CAST({col} AS BIGINT) END"
