@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pharmacdm.jobs import context
 from pharmacdm.plans import convert as conv
 from pharmacdm.plans import links, load, transform
+from pharmacdm.jobs import standard as standard_jobs
 from pharmacdm.jobs.standard import as_long_sql, date_sql
 from pharmacdm.plans import standardize as std_plans
 from pharmacdm.plans.stage import build_layers
@@ -247,3 +248,12 @@ OUTCOME_OBSERVATIONS_SQL = (
     "44814721 AS observation_type_concept_id, 44803440 AS qualifier_concept_id, outc_code AS observation_source_value "
     "FROM (" + std_plans.STANDARD_OUTCOMES_SQL + ") WHERE outc_code IS NOT NULL"
 )
+
+DAYS_SUPPLY_SQL = (
+    "WITH t AS (SELECT primaryid, dsg_drug_seq, min(dur_days) AS min_dur FROM ("
+    + standard_jobs.DURATION_DAYS_SQL + ") GROUP BY primaryid, dsg_drug_seq) "
+    "SELECT primaryid, drug_seq, CAST(CASE WHEN raw = 0 THEN 1 ELSE raw END AS INTEGER) AS days_supply FROM ("
+    "SELECT e.primaryid, e.drug_seq, CASE WHEN e.start_date IS NOT NULL AND e.end_date IS NOT NULL "
+    "THEN datediff('day', e.start_date, e.end_date) + 1 ELSE t.min_dur END AS raw FROM ("
+    + EXPOSURE_DATES_SQL + ") e LEFT JOIN t ON e.primaryid = t.primaryid AND e.drug_seq = t.dsg_drug_seq)"
+)

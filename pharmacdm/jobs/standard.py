@@ -297,3 +297,56 @@ ROUTE_CONCEPTS_SQL = (
 def as_long_sql(col: str) -> str:
     """DuckDB expression reading all-digit text in ``col`` as a 64-bit number."""
     return f"CASE WHEN regexp_matches({col}, '^[0-9]+$') THEN TRY_CAST({col} AS BIGINT) END"
+
+
+def _strip_sign_and_tab_sql(col: str) -> str:
+    no_sign = (
+        f"CASE WHEN contains({col}, '>') THEN regexp_replace({col}, '>', '') "
+        f"WHEN contains({col}, '<') THEN regexp_replace({col}, '<', '') ELSE {col} END"
+    )
+    return f"regexp_replace(({no_sign}), '\t', '')"
+
+
+def resolved_duration_sql(col: str) -> str:
+    """DuckDB expression for duration text with ranges replaced by their midpoint."""
+    s = _strip_sign_and_tab_sql(col)
+    mid = (
+        f"regexp_replace(CAST(CAST((TRY_CAST(split_part(({s}), '-', 1) AS DECIMAL(4, 2)) + "
+        f"TRY_CAST(split_part(({s}), '-', 2) AS DECIMAL(4, 2))) / 2 AS DECIMAL(4, 2)) AS VARCHAR), '^0\\.', '.')"
+    )
+    shape = (
+        "'^([0-9]-[0-9]|[0-9]-[0-9]{2}|[0-9]{2}-[0-9]{2}|[0-9]\\.[0-9]-[0-9]|[0-9]-[0-9]\\.[0-9])$'"
+    )
+    return f"trim(CASE WHEN regexp_matches(({s}), {shape}) THEN {mid} ELSE ({s}) END, ' ')"
+
+
+def duration_days_sql(value: str, unit: str) -> str:
+    """DuckDB expression for whole days from a resolved value and a normalized unit."""
+    v = f"CASE WHEN regexp_matches({value}, '^[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST({value} AS DECIMAL(30, 10)) END"
+    days = (
+        f"CASE {unit} WHEN 'YR' THEN ({v}) * 365 WHEN 'MON' THEN ({v}) * 30 WHEN 'WK' THEN ({v}) * 7 "
+        f"WHEN 'HR' THEN ({v}) / 24 WHEN 'MIN' THEN ({v}) / 1440 WHEN 'SEC' THEN ({v}) / 86400 END"
+    )
+    return f"TRY_CAST(round(CAST(({days}) AS DOUBLE)) AS INTEGER)"
+
+
+_DURATION_UNIT = (
+    "CASE WHEN t IS NULL THEN NULL "
+    "WHEN t = 'Y' OR starts_with(t, 'YEAR') OR starts_with(t, 'YR') THEN 'YR' "
+    "WHEN starts_with(t, 'MO') THEN 'MON' "
+    "WHEN starts_with(t, 'WEEK') OR starts_with(t, 'WK') THEN 'WK' "
+    "WHEN t = 'D' OR starts_with(t, 'DA') THEN 'DAY' "
+    "WHEN starts_with(t, 'HR') OR starts_with(t, 'HOUR') THEN 'HR' "
+    "WHEN starts_with(t, 'MIN') THEN 'MIN' WHEN starts_with(t, 'SEC') THEN 'SEC' ELSE t END"
+)
+
+RESOLVED_DURATION_SQL = (
+    "SELECT primaryid, dsg_drug_seq, dur, dur_cod, " + resolved_duration_sql("dur") + " AS dur_resolved FROM "
+    + _STANDARD_THER
+)
+
+DURATION_DAYS_SQL = (
+    "SELECT primaryid, dsg_drug_seq, dur, dur_cod, "
+    + duration_days_sql(resolved_duration_sql("dur"), "(" + _DURATION_UNIT + ")")
+    + " AS dur_days FROM (SELECT *, trim(dur_cod, ' ') AS t FROM " + _STANDARD_THER + ")"
+)

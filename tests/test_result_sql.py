@@ -39,12 +39,15 @@ CASES = {
     "clean_duration": (standard.clean_duration, standard.CLEAN_DURATION_SQL),
     "add_source_key": (standard.add_source_key, standard.SOURCE_KEY_SQL),
     "map_route": (standard.map_route, standard.ROUTE_CONCEPTS_SQL),
+    "resolve_duration_range": (standard.resolve_duration_range, standard.RESOLVED_DURATION_SQL),
+    "duration_to_days": (standard.duration_to_days, standard.DURATION_DAYS_SQL),
     "transform_location": (cdm.transform_location, cdm.LOCATIONS_SQL),
     "link_person_location": (standard.link_person_location, cdm.PERSON_LOCATIONS_SQL),
     "impute_death_date": (cdm.impute_death_date, cdm.DEATH_DATES_SQL),
     "transform_death": (cdm.transform_death, cdm.DEATHS_SQL),
     "impute_condition_start": (cdm.impute_condition_start, cdm.CONDITION_STARTS_SQL),
     "attach_exposure_dates": (cdm.attach_exposure_dates, cdm.EXPOSURE_DATES_SQL),
+    "derive_days_supply": (cdm.derive_days_supply, cdm.DAYS_SUPPLY_SQL),
     "reaction_observations": (cdm.reaction_observations, cdm.REACTION_OBSERVATIONS_SQL),
     "outcome_observations": (cdm.outcome_observations, cdm.OUTCOME_OBSERVATIONS_SQL),
     "reports_per_quarter": (analytics.reports_per_quarter, analytics.REPORTS_PER_QUARTER_SQL),
