@@ -257,3 +257,46 @@ DAYS_SUPPLY_SQL = (
     "THEN datediff('day', e.start_date, e.end_date) + 1 ELSE t.min_dur END AS raw FROM ("
     + EXPOSURE_DATES_SQL + ") e LEFT JOIN t ON e.primaryid = t.primaryid AND e.drug_seq = t.dsg_drug_seq)"
 )
+
+MEASUREMENTS_SQL = (
+    "SELECT row_number() OVER (ORDER BY person_id NULLS LAST, measurement_date NULLS LAST, "
+    "value_as_number NULLS LAST, unit_concept_id NULLS LAST, unit_source_value NULLS LAST, "
+    "value_source_value NULLS LAST, primaryid NULLS LAST) AS measurement_id, person_id, "
+    "3025315 AS measurement_concept_id, measurement_date, 44818704 AS measurement_type_concept_id, value_as_number, "
+    "unit_concept_id, CAST(NULL AS VARCHAR) AS measurement_source_value, unit_source_value, value_source_value FROM ("
+    "SELECT " + as_long_sql("caseid") + " AS person_id, " + date_sql("event_dt") + " AS measurement_date, "
+    + standard_jobs.WEIGHT_VALUE_SQL + " AS value_as_number, "
+    "CASE wt_cod WHEN 'LBS' THEN 8739 WHEN 'KG' THEN 9529 WHEN 'GMS' THEN 8504 END AS unit_concept_id, "
+    "wt_cod AS unit_source_value, wt AS value_source_value, primaryid FROM " + _STANDARD_DEMO + " WHERE wt IS NOT NULL)"
+)
+
+CONDITIONS_SQL = (
+    "WITH s AS (SELECT primaryid, dsg_drug_seq, min(start_dt) AS start_dt FROM " + _STANDARD_THER
+    + " GROUP BY primaryid, dsg_drug_seq), c AS (SELECT " + as_long_sql("i.caseid") + " AS person_id, "
+    "coalesce(i.snomed_indication_concept_id, i.indication_concept_id) AS condition_concept_id, "
+    + date_sql("s.start_dt") + " AS condition_start_date, i.indi_pt AS condition_source_value, "
+    + as_long_sql("i.primaryid || i.indi_drug_seq") + " AS condition_occurrence_source_id, "
+    "CASE WHEN i.snomed_indication_concept_id IS NOT NULL THEN 0 ELSE 1 END AS branch, i.primaryid, i.indi_drug_seq, "
+    "i.indication_concept_id, i.filename FROM (" + std_plans.STANDARD_INDICATIONS_SQL + ") i "
+    "LEFT JOIN s ON i.primaryid = s.primaryid AND i.indi_drug_seq = s.dsg_drug_seq) "
+    "SELECT row_number() OVER (ORDER BY branch, person_id NULLS LAST, condition_occurrence_source_id NULLS LAST, "
+    "condition_concept_id NULLS LAST, condition_source_value NULLS LAST, condition_start_date NULLS LAST, "
+    "primaryid NULLS LAST, indi_drug_seq NULLS LAST, indication_concept_id NULLS LAST, filename NULLS LAST) "
+    "AS condition_occurrence_id, person_id, condition_concept_id, condition_start_date, "
+    "45905770 AS condition_type_concept_id, condition_source_value, condition_occurrence_source_id FROM c"
+)
+
+OBSERVATIONS_SQL = (
+    "WITH x AS (SELECT 0 AS branch, " + as_long_sql("caseid") + " AS person_id, outcome_concept_id AS concept, "
+    "44788367 AS qualifier, pt AS source_value, caseid FROM (" + std_plans.STANDARD_REACTIONS_SQL + ") "
+    "UNION ALL SELECT 1, " + as_long_sql("caseid") + ", "
+    "CASE outc_code WHEN 'DE' THEN 4306655 WHEN 'LT' THEN 40483553 WHEN 'HO' THEN 8715 WHEN 'DS' THEN 37420519 "
+    "WHEN 'CA' THEN 4029540 WHEN 'RI' THEN 4191370 WHEN 'OT' THEN 9177 END, 44803440, outc_code, caseid "
+    "FROM (" + std_plans.STANDARD_OUTCOMES_SQL + ") WHERE outc_code IS NOT NULL), "
+    "d AS (SELECT caseid, " + date_sql("event_dt") + " AS observation_date FROM ("
+    "SELECT caseid, min(event_dt) AS event_dt FROM " + _STANDARD_DEMO + " WHERE caseid IS NOT NULL GROUP BY caseid)) "
+    "SELECT row_number() OVER (ORDER BY branch, person_id NULLS LAST, concept NULLS LAST, source_value NULLS LAST, "
+    "observation_date NULLS LAST, x.caseid NULLS LAST) AS observation_id, person_id, concept AS observation_concept_id, "
+    "observation_date, 44814721 AS observation_type_concept_id, qualifier AS qualifier_concept_id, "
+    "source_value AS observation_source_value FROM x LEFT JOIN d ON x.caseid = d.caseid"
+)

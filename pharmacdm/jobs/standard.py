@@ -245,8 +245,7 @@ THERAPY_DATES_SQL = (
     + date_sql("end_dt") + " AS end_date FROM " + _STANDARD_THER
 )
 
-CLEAN_WEIGHT_SQL = """
-SELECT primaryid, wt, wt_cod, TRY_CAST(
+WEIGHT_VALUE_SQL = """TRY_CAST(
   CASE WHEN wt IS NULL THEN NULL
        WHEN starts_with(wt, '.') THEN '0' || wt
        WHEN starts_with(wt, '-') THEN NULL
@@ -256,8 +255,9 @@ SELECT primaryid, wt, wt_cod, TRY_CAST(
        WHEN regexp_matches(wt, '^[0-9]+\\.$') THEN wt || '0'
        WHEN regexp_matches(wt, '[-~`/]') THEN NULL
        WHEN regexp_matches(wt, '\\s') THEN NULLIF(regexp_extract(wt, '^[0-9]+\\.*[0-9]+'), '')
-       ELSE wt END AS DECIMAL(18, 6)) AS wt_value
-FROM """ + _STANDARD_DEMO
+       ELSE wt END AS DECIMAL(18, 6))"""
+
+CLEAN_WEIGHT_SQL = "SELECT primaryid, wt, wt_cod, " + WEIGHT_VALUE_SQL + " AS wt_value FROM " + _STANDARD_DEMO
 
 DURATION_UNIT_SQL = """
 SELECT primaryid, dsg_drug_seq, dur, dur_cod,

@@ -45,6 +45,9 @@ CASES = {
     "link_person_location": (standard.link_person_location, cdm.PERSON_LOCATIONS_SQL),
     "impute_death_date": (cdm.impute_death_date, cdm.DEATH_DATES_SQL),
     "transform_death": (cdm.transform_death, cdm.DEATHS_SQL),
+    "transform_measurement": (cdm.transform_measurement, cdm.MEASUREMENTS_SQL),
+    "transform_condition_occurrence": (cdm.transform_condition_occurrence, cdm.CONDITIONS_SQL),
+    "transform_observation": (cdm.transform_observation, cdm.OBSERVATIONS_SQL),
     "impute_condition_start": (cdm.impute_condition_start, cdm.CONDITION_STARTS_SQL),
     "attach_exposure_dates": (cdm.attach_exposure_dates, cdm.EXPOSURE_DATES_SQL),
     "derive_days_supply": (cdm.derive_days_supply, cdm.DAYS_SUPPLY_SQL),
