@@ -300,3 +300,12 @@ OBSERVATIONS_SQL = (
     "observation_date, 44814721 AS observation_type_concept_id, qualifier AS qualifier_concept_id, "
     "source_value AS observation_source_value FROM x LEFT JOIN d ON x.caseid = d.caseid"
 )
+
+PERSONS_SQL = (
+    "SELECT " + as_long_sql("d.caseid") + " AS person_id, "
+    "CASE d.sex WHEN 'F' THEN 8532 WHEN 'M' THEN 8507 WHEN 'UNK' THEN 8551 WHEN 'NS' THEN 8521 END AS gender_concept_id, "
+    + standard_jobs.birth_year_sql().replace("age_cod", "d.age_cod")
+    + " AS year_of_birth, CAST(NULL AS INTEGER) AS race_concept_id, CAST(NULL AS INTEGER) AS ethnicity_concept_id, "
+    "l.location_id, CAST(" + as_long_sql("d.caseid") + " AS VARCHAR) AS person_source_value, d.sex AS gender_source_value "
+    "FROM " + _STANDARD_DEMO + " d LEFT JOIN (" + LOCATIONS_SQL + ") l ON d.occr_country = l.location_source_value"
+)

@@ -350,3 +350,38 @@ DURATION_DAYS_SQL = (
     + duration_days_sql(resolved_duration_sql("dur"), "(" + _DURATION_UNIT + ")")
     + " AS dur_days FROM (SELECT *, trim(dur_cod, ' ') AS t FROM " + _STANDARD_THER + ")"
 )
+
+
+_AGE_CLEAN = (
+    "CASE WHEN age IS NULL THEN NULL WHEN starts_with(age, '.') THEN '0' || age "
+    "WHEN starts_with(age, '-') THEN NULL WHEN regexp_matches(age, '^0[0-9]') THEN substring(age, 2) "
+    "WHEN regexp_matches(age, '^\\s') THEN substring(age, 2) WHEN regexp_matches(age, '[A-Za-z,]') THEN NULL "
+    "ELSE age END"
+)
+
+_REPAIRED = (
+    "CASE WHEN event_dt IS NULL THEN NULL "
+    "WHEN regexp_matches(event_dt, '^[,013-9]0') THEN '2' || substring(event_dt, 2) "
+    "WHEN starts_with(event_dt, '02') OR starts_with(event_dt, '21') THEN '20' || substring(event_dt, 3) "
+    "WHEN regexp_matches(event_dt, '^0[3-9]20') THEN substring(event_dt, 3) || substring(event_dt, 1, 2) "
+    "WHEN starts_with(event_dt, '202') THEN '201' || substring(event_dt, 4) "
+    "WHEN regexp_matches(event_dt, '^1[0-8]') THEN NULL ELSE event_dt END"
+)
+
+
+def birth_year_sql() -> str:
+    """DuckDB expression for the birth year from age, age_cod and event_dt of a demographics row."""
+    digits = f"regexp_replace(split_part(substring(({_AGE_CLEAN}), 1, 6), '.', 1), '[^0-9]', '', 'g')"
+    n = f"CASE WHEN {digits} <> '' THEN TRY_CAST({digits} AS BIGINT) END"
+    d = date_sql("(" + _REPAIRED + ")")
+    year = (
+        f"CASE age_cod WHEN 'DEC' THEN year({d}) - 10 * ({n}) WHEN 'YR' THEN year({d}) - ({n}) "
+        f"WHEN 'MON' THEN year({d} - to_months(CAST({n} AS INTEGER))) "
+        f"WHEN 'WK' THEN year({d} - to_days(CAST(7 * ({n}) AS INTEGER))) "
+        f"WHEN 'DY' THEN year({d} - to_days(CAST({n} AS INTEGER))) "
+        f"WHEN 'HR' THEN year({d} - to_days(CAST(ceil(({n}) / 24) AS INTEGER))) END"
+    )
+    return f"CASE WHEN ({year}) BETWEEN 1 AND 9999 THEN CAST(({year}) AS INTEGER) END"
+
+
+BIRTH_YEARS_SQL = "SELECT primaryid, age, age_cod, event_dt, " + birth_year_sql() + " AS year_of_birth FROM " + _STANDARD_DEMO

@@ -45,6 +45,8 @@ CASES = {
     "link_person_location": (standard.link_person_location, cdm.PERSON_LOCATIONS_SQL),
     "impute_death_date": (cdm.impute_death_date, cdm.DEATH_DATES_SQL),
     "transform_death": (cdm.transform_death, cdm.DEATHS_SQL),
+    "impute_birth_year": (standard.impute_birth_year, standard.BIRTH_YEARS_SQL),
+    "transform_person": (cdm.transform_person, cdm.PERSONS_SQL),
     "transform_measurement": (cdm.transform_measurement, cdm.MEASUREMENTS_SQL),
     "transform_condition_occurrence": (cdm.transform_condition_occurrence, cdm.CONDITIONS_SQL),
     "transform_observation": (cdm.transform_observation, cdm.OBSERVATIONS_SQL),
