@@ -132,3 +132,31 @@ def test_restart_gives_same_target(spark, workdir):
         assert a == b, name
     journal = {r["table_name"] for r in resumed.journal().collect()}
     assert "fact_relationship" in journal
+
+
+def test_rows_without_person_are_rejected_with_their_edges(spark, workdir):
+    from pyspark.sql import functions as F
+
+    inputs = golden_inputs(spark)
+    # A made-up damaged case id on one drug line, so its exposure has no person.
+    inputs["drug"] = inputs["drug"].withColumn(
+        "caseid", F.when(F.col("primaryid") == "2001", F.lit("2O0")).otherwise(F.col("caseid"))
+    )
+    target = CdmTarget(spark, f"{workdir}/rejects")
+    convert(spark, inputs, target.root, f"{workdir}/layers")
+    rejects = sorted(tuple(r) for r in target.table("rejects").collect())
+    assert rejects == [
+        ("drug_exposure", 3, "no_person"),
+        ("fact_relationship", 2, "linked_to_rejected"),
+        ("fact_relationship", 3, "linked_to_rejected"),
+    ]
+    assert sorted(r[0] for r in target.table("drug_exposure").select("drug_exposure_id").collect()) == [1, 2]
+    edges = target.table("fact_relationship").collect()
+    assert len(edges) == 10
+    ids = {
+        13: {r[0] for r in target.table("drug_exposure").select("drug_exposure_id").collect()},
+        27: {r[0] for r in target.table("observation").select("observation_id").collect()},
+        19: {r[0] for r in target.table("condition_occurrence").select("condition_occurrence_id").collect()},
+    }
+    for e in edges:
+        assert e["fact_id_1"] in ids[e["domain_concept_id_1"]] and e["fact_id_2"] in ids[e["domain_concept_id_2"]]
