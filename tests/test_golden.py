@@ -160,3 +160,9 @@ def test_rows_without_person_are_rejected_with_their_edges(spark, workdir):
     }
     for e in edges:
         assert e["fact_id_1"] in ids[e["domain_concept_id_1"]] and e["fact_id_2"] in ids[e["domain_concept_id_2"]]
+
+
+def test_empty_inputs(spark, workdir):
+    inputs = {name: df.limit(0) for name, df in golden_inputs(spark).items()}
+    counts = convert(spark, inputs, f"{workdir}/empty", f"{workdir}/layers")
+    assert {r["row_count"] for r in counts.collect()} == {0}
