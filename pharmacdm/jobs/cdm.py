@@ -11,7 +11,6 @@ from pharmacdm.plans import links, load, transform
 from pharmacdm.jobs import standard as standard_jobs
 from pharmacdm.jobs.standard import as_long_sql, date_sql
 from pharmacdm.plans import standardize as std_plans
-from pharmacdm.plans.stage import build_layers
 from pharmacdm.schemas import CDM_SCHEMAS
 from pharmacdm.session import new_workspace
 
@@ -110,10 +109,8 @@ def fill_required(spark: SparkSession, source: str) -> DataFrame:
 
 def offset_ids(spark: SparkSession, source: str) -> DataFrame:
     """New drug exposure ids of the odd-digit reports, shifted past an even-digit target."""
-    target = context.converted_even(spark, source)
-    offset = target.offsets("B")["drug_exposure"]
-    _, odd = conv.split_even_odd(context.inputs(spark, source))
-    _, staged = build_layers(spark, odd, new_workspace(spark, "odd"))
+    _, staged, offsets = context.filled(spark, source)
+    offset = offsets["drug_exposure"]
     return staged["drug_exposure"].select(
         F.col("drug_exposure_id").alias("staged_id"), (F.col("drug_exposure_id") + F.lit(offset)).alias("new_id")
     )
@@ -172,9 +169,9 @@ def convert_faers_to_cdm(spark: SparkSession, source: str) -> DataFrame:
 
 
 def convert_into_filled_target(spark: SparkSession, source: str) -> DataFrame:
-    work = new_workspace(spark, "filled")
-    first, second = conv.split_even_odd(context.inputs(spark, source))
-    return conv.convert_into_filled_target(spark, first, second, f"{work}/target", f"{work}/layers")
+    """Convert the even-digit reports into an empty target, then the others into it."""
+    counts, _, _ = context.filled(spark, source)
+    return counts
 
 
 def restart_convert_after_stop(spark: SparkSession, source: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pharmacdm.options import DEFAULT
-from pharmacdm.plans.convert import convert, split_even_odd
+from pharmacdm.plans.convert import convert_batch, split_even_odd
 from pharmacdm.plans.load import CdmTarget, load_batch
 from pharmacdm.plans.stage import build_layers
 from pharmacdm.plans.standardize import standardize
@@ -19,6 +19,7 @@ from pharmacdm.sources.inputs import read_inputs
 
 _layers: dict[tuple[str, str], tuple[dict[str, DataFrame], dict[str, DataFrame]]] = {}
 _targets: dict[tuple[str, str], CdmTarget] = {}
+_filled: dict[tuple[str, str], tuple[DataFrame, dict[str, DataFrame], dict[str, int]]] = {}
 
 
 def _key(spark: SparkSession, source: str, tag: str = "") -> tuple[str, str]:
@@ -69,12 +70,22 @@ def converted(spark: SparkSession, source: str, fresh: bool = False) -> tuple[Cd
     return target, target.counts()
 
 
-def converted_even(spark: SparkSession, source: str) -> CdmTarget:
-    """A CDM target holding the reports whose primaryid ends in an even digit."""
-    key = _key(spark, source, "even")
-    if key not in _targets:
-        work = new_workspace(spark, "even")
-        first, _ = split_even_odd(inputs(spark, source))
-        convert(spark, first, f"{work}/target", f"{work}/layers", batch="A")
-        _targets[key] = CdmTarget(spark, f"{work}/target")
-    return _targets[key]
+def filled(spark: SparkSession, source: str) -> tuple[DataFrame, dict[str, DataFrame], dict[str, int]]:
+    """Even-digit reports converted into an empty target, then the others into the filled target.
+
+    Returns the rows per table before and after the second batch, the second
+    batch's staged tables and the offsets frozen for it (run once per session).
+    """
+    key = _key(spark, source, "filled")
+    if key not in _filled:
+        work = new_workspace(spark, "filled")
+        first, second = split_even_odd(inputs(spark, source))
+        target = CdmTarget(spark, f"{work}/target")
+        convert_batch(spark, first, target, f"{work}/layers", batch="A")
+        before = target.counts().withColumnRenamed("row_count", "rows_before")
+        before = spark.createDataFrame(before.collect(), before.schema)
+        staged_second, offsets = convert_batch(spark, second, target, f"{work}/layers", batch="B")
+        after = target.counts().withColumnRenamed("row_count", "rows_after")
+        counts = before.join(after, "table_name").select("table_name", "rows_before", "rows_after")
+        _filled[key] = (counts, staged_second, offsets)
+    return _filled[key]

@@ -32,12 +32,26 @@ def convert(
     Standard and staged layers are stored below ``work``.  Returns the rows of
     each target table after the run (table_name, row_count).
     """
-    _, staged = build_layers(spark, inputs, f"{work}/{batch}", options)
     target = CdmTarget(spark, target_root)
-    load_batch(target, staged, batch, options, stop_after=stop_after)
+    convert_batch(spark, inputs, target, work, batch, options, stop_after)
     return target.counts()
 
 
+def convert_batch(
+    spark: SparkSession,
+    inputs: dict[str, DataFrame],
+    target: CdmTarget,
+    work: str,
+    batch: str = "all",
+    options: Options = DEFAULT,
+    stop_after: int | None = None,
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Convert ``inputs`` as batch ``batch`` into ``target``; returns its staged tables and frozen offsets."""
+    _, staged = build_layers(spark, inputs, f"{work}/{batch}", options)
+    offsets = load_batch(target, staged, batch, options, stop_after=stop_after)
+    return staged, offsets
+
+
 def split_by_report(inputs: dict[str, DataFrame], reports: DataFrame) -> dict[str, DataFrame]:
     """The rows of every input table whose primaryid is in ``reports``."""
     return {name: df.join(reports, "primaryid", "left_semi") for name, df in inputs.items()}
