@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pharmacdm.llm.store import stored
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select(F.inline(F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v")))))
+def _state(table: DataFrame) -> tuple:
+    return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,22 +17,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its larger
     neighbours to its smallest neighbour, then its smaller ones.  The number of
-    rounds grows with the logarithm of the longest path.  A node's minimum is an
-    aggregation joined back to its links, so a node with very many links is
-    summed up on the map side and its join can be split.  Returns node, component.
+    rounds grows with the logarithm of the longest path.  Returns node, component.
     """
     edges = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
-    while True:
-        around = _both_ways(edges)
-        lowest = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = around.join(lowest, "u").filter("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lowest, "a").select(F.inline(F.array(F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))))
+    while (now := _state(edges)) != before:
+        around = edges.select(F.inline(F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v")))))
+        lowest = F.least("u", F.min("v").over(Window.partitionBy("u")))
+        large = around.select("u", "v", lowest.alias("m")).filter("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+        small = large.select("a", "b", F.min("b").over(Window.partitionBy("a")).alias("m"))
+        small = small.select(F.inline(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))))
         edges = stored(small.filter("a <> b").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
         before = now
+    smallest = edges.select("b").distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(smallest.select(F.col("b").alias("node"), F.col("b").alias("component")))

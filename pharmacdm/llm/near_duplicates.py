@@ -23,6 +23,9 @@ SIMILARITY = 75
 ANCHORS = 32
 #: A shingle that is an anchor of more texts than this is common, such as a licence line.
 COMMON = 64
+#: Leaders of its tiles that a text is compared with before all others.  Each anchor has another
+#: leader, so that a large group of copies comes together even if many of its pairs do not link.
+LEADERS = 24
 _WORDS = 8  # of the bitmap, 64 bits each
 
 _BITS = ", ".join(f"b{i} bigint" for i in range(_WORDS))
@@ -145,35 +148,44 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "tiles",
     )
 
-    leaders = tiles.groupBy("anchor", "band").agg(F.min_by("key", F.xxhash64("key")).alias("a"))
-    first = tiles.join(leaders, ["anchor", "band"]).filter("a <> key").select("a", F.col("key").alias("b")).distinct()
     slim = sets.select("key", "n", *bits)
-    first = (
-        first.join(slim.select(F.col("key").alias("a"), F.struct("n", *bits).alias("x")), "a")
-        .join(slim.select(F.col("key").alias("b"), F.struct("n", *bits).alias("y")), "b")
-        .filter(_similar_enough("x", "y")).select("a", "b")
-    )
-    links = stored(_linked(first, docs, sets), "links")
-    groups = connected_components(links)
 
-    labelled = tiles.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    # A tile whose texts are all in one group, with those of the next band, has nothing left to find.
+    def with_bits(pairs: DataFrame) -> DataFrame:
+        return pairs.join(slim.select(F.col("key").alias("a"), F.struct("n", *bits).alias("x")), "a").join(
+            slim.select(F.col("key").alias("b"), F.struct("n", *bits).alias("y")), "b"
+        )
+
+    members = tiles.select("key", "anchor", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    leaders = members.groupBy("anchor", "band").agg(F.min_by("key", F.xxhash64("key", "anchor")).alias("a"))
+    led = members.join(leaders, ["anchor", "band"]).filter("a <> key").select("a", F.col("key").alias("b")).distinct()
+    some = F.slice(F.array_sort(F.collect_list(F.struct(F.xxhash64("a", "b").alias("rank"), "a"))), 1, LEADERS)
+    led = with_bits(led).filter(_similar_enough("x", "y")).groupBy("b").agg(some.alias("leaders")).select(F.explode("leaders.a").alias("a"), "b")
+    groups = stored(connected_components(_linked(led, docs, sets)).withColumnRenamed("node", "key"), "groups")
+
+    labelled = tiles.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    # An anchor whose texts are all in one group has nothing left to find.
     mixed = labelled.groupBy("anchor").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("anchor")
-    open_tiles = stored(labelled.join(mixed, "anchor").join(slim.drop("n"), "key"), "tiles")
     row = F.struct("key", "component", "n", *bits)
-    x = open_tiles.select("anchor", "band", row.alias("x"))
-    y = open_tiles.select("anchor", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("band").alias("own"), row.alias("y"))
+    open_tiles = stored(labelled.join(mixed, "anchor").join(slim.drop("n"), "key").select("anchor", "band", row.alias("x")), "tiles")
+    lower = open_tiles.select("anchor", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("band").alias("own"), F.col("x").alias("y"))
     rest = (
-        x.join(y, ["anchor", "band"])
+        open_tiles.join(lower, ["anchor", "band"])
         .filter((F.col("x.component") != F.col("y.component")) & ((F.col("own") < F.col("band")) | (F.col("x.key") < F.col("y.key"))) & _similar_enough("x", "y"))
         .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
     )
-    links = stored(_linked(rest, docs, sets), "links")
-    merged = connected_components(links.unionByName(groups.filter("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    found = _linked(rest, docs, sets)
+    for end in ("a", "b"):
+        own = groups.select(F.col("key").alias(end), F.col("component").alias(f"{end}_group"))
+        found = found.join(own, end, "left").withColumn(end, F.coalesce(f"{end}_group", end)).drop(f"{end}_group")
+    merged = connected_components(found).select(F.col("node").alias("group"), F.col("component").alias("merged"))
+    merged = (
+        sets.select("key").join(groups, "key", "left").withColumn("group", F.coalesce("component", "key"))
+        .join(merged, "group", "left").select("key", F.coalesce("merged", "group").alias("component"))
+    )
 
-    named = sets.select("key", "doc_id").join(merged.withColumnRenamed("node", "key"), "key", "left")
-    names = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    named = named.join(names, "component", "left").select("key", F.coalesce("smallest", "doc_id").alias("component_id"))
+    named = sets.select("key", "doc_id").join(merged, "key")
+    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = named.join(names, "component").select("key", "component_id")
     return rows.join(named, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
