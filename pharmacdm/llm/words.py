@@ -87,8 +87,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def hash_words(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, A-Z lower-cased, and for each text the number of its first word."""
+def find_words(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, A-Z lower-cased, where words start and end in them, and for each text the number of its first word."""
     data, offsets = text_buffers(texts)
     data = LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
@@ -101,6 +101,12 @@ def hash_words(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.nda
     ends[borders - 1] = inside[1:-1][borders - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     first_word = np.searchsorted(starts, offsets)
+    return data, starts, ends, first_word
+
+
+def hash_words(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text the number of its first word."""
+    data, starts, ends, first_word = find_words(texts, in_word)
     return hash_spans(data, starts, ends), first_word
 
 
