@@ -16,12 +16,12 @@ from pharmacdm.llm.packing import pack_documents
 from pharmacdm.llm.personal_data import redact
 from pharmacdm.llm.phrase_index import contamination_report
 from pharmacdm.llm.store import stored
-from pharmacdm.llm.toxicity import THRESHOLD, fit_toxicity, labelled_texts, score_toxicity
+from pharmacdm.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below the threshold; the model learns from the ``labels`` table."""
-    model = fit_toxicity(labelled_texts(docs, spark.read.parquet(os.path.join(sf_dir, "labels.parquet"))))
+    model = fit_toxicity(docs, spark.read.parquet(os.path.join(sf_dir, "labels.parquet")))
     return score_toxicity(docs, model).filter(F.col("toxicity") < THRESHOLD).select(docs.columns)
 
 

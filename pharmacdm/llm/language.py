@@ -39,15 +39,15 @@ def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
     return buckets, counts / max(1, len(data))
 
 
-def fit_language(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray, np.ndarray, float, float] | None:
-    """Fit on rows of text and lang; returns languages, subword scores, intercepts, sharpness and least score, or None without rows.
+def fit_language(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray, np.ndarray, float, float] | None:
+    """Fit on rows of doc_id, text and lang; returns languages, subword scores, intercepts, sharpness and least score, or None without rows.
 
     Embeddings and softmax are trained by stochastic gradient descent on four of
     five sample rows.  The rest sets how sharp the probabilities are and from
     which score on a prediction is accepted.  As the softmax is linear, each
     subword's embedding is turned into its score for each language.
     """
-    sample = per_label(labelled.filter("lang is not null and text is not null and text <> ''").select("text", "lang"), "lang", sample_rows)
+    sample = per_label(documents, documents.filter("lang is not null"), "lang", sample_rows)
     if not sample:
         return None
     languages = sorted({lang for _, lang in sample})

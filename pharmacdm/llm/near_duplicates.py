@@ -19,13 +19,13 @@ WIDTH = 5
 #: Two texts link when 100 * shared shingles >= SIMILARITY * all shingles of both.
 SIMILARITY = 75
 #: Shingles of a text (those with the smallest hashes) under which it is looked up.  Two texts
-#: at the similarity limit share none of them with a chance of about 0.25 ** 32.
-ANCHORS = 32
+#: at the similarity limit share none of them with a chance of about 0.25 ** 16.
+ANCHORS = 16
 #: A shingle that is an anchor of more texts than this is common, such as a licence line.
 COMMON = 64
 #: Leaders of its tiles that a text is compared with before all others.  Each anchor has another
 #: leader, so that a large group of copies comes together even if many of its pairs do not link.
-LEADERS = 24
+LEADERS = 8
 _WORDS = 8  # of the bitmap, 64 bits each
 
 _BITS = ", ".join(f"b{i} bigint" for i in range(_WORDS))

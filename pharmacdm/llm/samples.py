@@ -11,8 +11,13 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(True))
 
 
-def per_label(rows: DataFrame, label: str, most: int) -> list:
-    """At most ``most`` rows of each label, chosen by a hash of the text, in a fixed order."""
-    order = F.xxhash64("text")
-    chosen = rows.withColumn("place", F.row_number().over(Window.partitionBy(label).orderBy(order, "text"))).filter(F.col("place") <= most)
-    return sorted((r["text"], r[label]) for r in chosen.select("text", label).collect())
+def per_label(documents: DataFrame, labels: DataFrame, label: str, most: int) -> list:
+    """Text and label of at most ``most`` rows of each label, chosen by a hash of doc_id, in a fixed order.
+
+    ``labels`` has doc_id and the label.  The rows are chosen without their
+    texts, so that only those of the sample, ``most`` for each label, are moved.
+    """
+    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = labels.select("doc_id", label).withColumn("place", place).filter(F.col("place") <= most).select("doc_id", label)
+    texts = documents.filter("text <> ''").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return sorted((r["text"], r[label]) for r in texts.select("text", label).collect())

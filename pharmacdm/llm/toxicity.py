@@ -23,7 +23,7 @@ from pharmacdm.llm.samples import held_out, per_label
 from pharmacdm.llm.words import ALPHANUMERIC, find_words, hash_spans, text_slices
 
 #: Labelled rows of each label that the model is fitted on, at most.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
 #: Probability from which a text is called toxic.
 THRESHOLD = 0.7
 #: Bytes of a dictionary.
@@ -132,13 +132,16 @@ def _logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[tuple[bytes, bytes], np.ndarray] | None:
-    """Dictionaries and weights from rows of text and toxic (0 or 1); None unless both labels occur.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[tuple[bytes, bytes], np.ndarray] | None:
+    """Dictionaries and weights from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic: 0 or 1).
 
+    None unless texts of both labels occur.  Documents of the held-out fold are
+    not used; a doc_id labelled twice counts as its higher label.
     At most ``sample_rows`` rows of each label are used: two thirds train the
     dictionaries, the rest calibrates.
     """
-    sample = per_label(labelled.filter("text is not null and toxic in (0, 1)").select("text", "toxic"), "toxic", sample_rows)
+    labels = labels.filter("toxic in (0, 1)").filter(~held_out("doc_id", 3, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = per_label(documents, labels, "toxic", sample_rows)
     texts = {label: [t for t, x in sample if x == label] for label in (0, 1)}
     if min(map(len, texts.values())) < 3:
         return None
@@ -171,16 +174,10 @@ def score_toxicity(documents: DataFrame, model: tuple | None) -> DataFrame:
     return documents.mapInArrow(score, documents.withColumn("toxicity", F.lit(0.0)).schema)
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and toxic of the labelled documents outside the held-out fold; a doc_id labelled twice counts as its higher label."""
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.filter(~held_out("doc_id", 3, 1)).select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
-
-
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of all ``documents``, learned from two thirds of the rows of ``labels``."""
     documents = spark.read.parquet(os.path.join(source_dir, "documents.parquet")).select("doc_id", "text")
-    model = fit_toxicity(labelled_texts(documents, spark.read.parquet(os.path.join(source_dir, "labels.parquet"))))
+    model = fit_toxicity(documents, spark.read.parquet(os.path.join(source_dir, "labels.parquet")))
     return score_toxicity(documents, model).select(
         "doc_id", held_out("doc_id", 3, 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted")
     )
