@@ -15,7 +15,7 @@ from pharmacdm.plans.load import CdmTarget, load_batch
 from pharmacdm.plans.stage import build_layers
 from pharmacdm.plans.standardize import standardize
 from pharmacdm.session import apply_recommended_conf, new_workspace
-from pharmacdm.sources.inputs import read_inputs
+from pharmacdm.sources.inputs import read_inputs, source_state
 
 _layers: dict[tuple[str, str], tuple[dict[str, DataFrame], dict[str, DataFrame]]] = {}
 _targets: dict[tuple[str, str], CdmTarget] = {}
@@ -23,7 +23,8 @@ _filled: dict[tuple[str, str], tuple[DataFrame, dict[str, DataFrame], dict[str,
 
 
 def _key(spark: SparkSession, source: str, tag: str = "") -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, f"{source.rstrip('/')}#{tag}")
+    """Names what is stored for the present files of ``source``; changed files count as another source."""
+    return (spark.sparkContext.applicationId, f"{source.rstrip('/')}#{source_state(spark, source)}#{tag}")
 
 
 def inputs(spark: SparkSession, source: str) -> dict[str, DataFrame]:

@@ -7,7 +7,6 @@ checkpoint resumes from the recorded progress without losing or repeating rows.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ def demo_source(spark: SparkSession, source: str) -> DataFrame:
     """The demo table of ``source`` as a stream: a folder of files, or a single ``demo.parquet`` file."""
     context.inputs(spark, source)
     folder = f"{source.rstrip('/')}/demo.parquet"
-    local = folder.removeprefix("file:")
-    if "://" not in folder and os.path.isfile(local):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
         return ds.read_demo_stream(spark, source, glob="demo.parquet")
     return ds.read_demo_stream(spark, folder)
 

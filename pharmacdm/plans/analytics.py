@@ -9,6 +9,7 @@ gathers a person, drug or pair group into one task.
 
 from __future__ import annotations
 
+import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,12 +112,45 @@ def _gamma_quantile(shape: Column, rate: Column, z: float) -> Column:
     return k * cube / rate
 
 
+def fit_rate_prior(pairs: DataFrame) -> tuple[float, float]:
+    """Shape and rate of the gamma prior that makes the counts ``n`` at their ``expected`` values likeliest.
+
+    Only pairs with n > 0 are reported, so the likelihood is that of a count
+    known not to be zero.  Pairs are first summed up by n and expected count, in
+    steps of about 5%, so the search on the driver works on a short table.
+    """
+    steps = pairs.groupBy(
+        F.when(F.col("n") < 50, F.col("n")).otherwise(-F.round(F.log("n") * 20)).alias("_n"), F.round(F.log("expected") * 20).alias("_e")
+    ).agg(F.count(F.lit(1)).alias("w"), F.avg("n").alias("n"), F.avg("expected").alias("e")).collect()
+    cells = [(r["w"], r["n"], r["e"]) for r in steps]
+
+    def likelihood(log_alpha: float, log_beta: float) -> float:
+        alpha, beta = math.exp(log_alpha), math.exp(log_beta)
+        total = 0.0
+        for w, n, e in cells:
+            none = alpha * math.log(beta / (beta + e))
+            total += w * (math.lgamma(alpha + n) - math.lgamma(alpha) + none + n * math.log(e / (beta + e)) - math.log(-math.expm1(none)))
+        return total
+
+    best, step = (0.0, 0.0), 1.0
+    at = likelihood(*best)
+    while step > 0.005:
+        around = [(best[0] + i * step, best[1] + j * step) for i in (-1, 0, 1) for j in (-1, 0, 1) if (i or j)]
+        # Beyond e**-7 and e**7 the prior no longer changes in a way that the counts could tell.
+        found = max(((likelihood(*x), x) for x in around if max(map(abs, x)) <= 7), default=(at, best))
+        if found[0] > at:
+            at, best = found
+        else:
+            step /= 2
+    return math.exp(best[0]), math.exp(best[1])
+
+
 def ebgm_signal_scores(drug_exposure: DataFrame, observation: DataFrame) -> DataFrame:
     """Empirical Bayes geometric mean (gamma-Poisson shrinker) of every reported pair.
 
     For a pair with n persons and expected count E = n_drug * n_reaction / N,
-    the relative reporting rate has a gamma prior fitted by the method of
-    moments to all pairs (one global aggregation).  The posterior is
+    the relative reporting rate has a gamma prior fitted to all reported pairs
+    by :func:`fit_rate_prior`.  The posterior is
     Gamma(alpha + n, beta + E); ``ebgm`` is the exponential of its mean log and
     ``eb05``/``eb95`` its 5% and 95% quantiles.  Pairs with few persons are pulled
     toward the prior mean, so rare pairs no longer dominate the ranking.
@@ -129,14 +163,7 @@ def ebgm_signal_scores(drug_exposure: DataFrame, observation: DataFrame) -> Data
         F.col("a").alias("n"),
         ((F.col("a") + F.col("b")).cast("double") * (F.col("a") + F.col("c")).cast("double") / n_total.cast("double")).alias("expected"),
     ).withColumn("rr", F.col("n") / F.col("expected"))
-    moments = scored.agg(
-        F.avg("rr").alias("m"),
-        F.avg(F.pow(F.col("rr"), 2) - F.col("rr") / F.col("expected")).alias("s2"),
-    )
-    row = moments.collect()[0]
-    m = row["m"] or 1.0
-    v = max((row["s2"] or 0.0) - m * m, 1e-6)
-    alpha, beta = m * m / v, m / v
+    alpha, beta = fit_rate_prior(scored)
     post = scored
     shape = F.lit(alpha) + F.col("n")
     rate = F.lit(beta) + F.col("expected")

@@ -125,7 +125,8 @@ class CdmTarget:
             df = self.spark.createDataFrame([], schema)
         if exclude_batch is not None and BATCH_COL in schema.fieldNames():
             excluded = [exclude_batch] if isinstance(exclude_batch, str) else list(exclude_batch)
-            df = df.filter(~F.col(BATCH_COL).isin(*excluded))
+            # Rows that another tool loaded have no batch and always stay.
+            df = df.filter(~F.coalesce(F.col(BATCH_COL).isin(*excluded), F.lit(False)))
         if not with_batch and BATCH_COL in df.columns:
             df = df.drop(BATCH_COL)
         return df
@@ -149,9 +150,17 @@ class CdmTarget:
         return {name: found.get(name, 0) for name in names}
 
     def write(self, name: str, df: DataFrame, batch: str) -> None:
-        """Replace the partitions of table ``name`` that ``df`` holds (its ``load_batch`` values, else ``batch``)."""
+        """Replace the partitions of ``batch`` (or several, joined by commas) in table ``name`` by the rows of ``df``.
+
+        A batch without rows also loses those that an earlier run wrote.
+        """
         if BATCH_COL not in df.columns:
             df = df.withColumn(BATCH_COL, F.lit(batch))
+        if self.exists(name):
+            written = {r[0] for r in self.table(name, with_batch=True).select(BATCH_COL).distinct().collect()} & set(batch.split(","))
+            if written:
+                for gone in written - {r[0] for r in df.select(BATCH_COL).distinct().collect()}:
+                    df.drop(BATCH_COL).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH_COL}={gone}")
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -400,9 +409,15 @@ def _checks(name: str, df: DataFrame) -> DataFrame:
 def validate(rows: dict[str, DataFrame], offsets: dict[str, int]) -> dict[str, int]:
     """Check every table before anything is written, in one job; returns the row counts.
 
-    Ids must run offset+1..offset+n without NULLs, and required columns
+    Ids must run offset+1..offset+n without NULLs, rejected rows included, and required columns
     (person included) must be filled.
     """
+    # Rows without a person took part in the numbering before they were rejected.
+    rejected = {
+        r["table_name"]: r
+        for r in rows["rejects"].filter(F.col("reason") == "no_person").groupBy("table_name")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("record_id").alias("lo"), F.max("record_id").alias("hi")).collect()
+    }
     merged = None
     for name in TARGET_TABLES:
         part = _checks(name, rows[name])
@@ -417,7 +432,11 @@ def validate(rows: dict[str, DataFrame], offsets: dict[str, int]) -> dict[str, i
         id_col = ID_COLUMNS.get(name)
         if id_col and n:
             base = offsets.get(name, 0)
-            if r["null_ids"] or r["lo"] != base + 1 or r["hi"] != base + n:
+            lo, hi = r["lo"], r["hi"]
+            if name in rejected:
+                out = rejected[name]
+                n, lo, hi = n + out["n"], min(lo, base + out["lo"]), max(hi, base + out["hi"])
+            if r["null_ids"] or lo != base + 1 or hi != base + n:
                 problems.append(f"{name}: {id_col} not {base + 1}..{base + n}")
     if problems:
         raise ValueError("; ".join(problems))
@@ -465,5 +484,8 @@ def load_batch(
 
         return run
 
-    run_concurrently({name: task(name) for name in TARGET_TABLES})
+    # A stopped load never leaves persons without locations or edges without facts.
+    last = ["fact_relationship", "rejects"]
+    for wave in (["location"], [n for n in TARGET_TABLES if n != "location" and n not in last], last):
+        run_concurrently({name: task(name) for name in wave})
     return offsets

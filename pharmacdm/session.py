@@ -8,7 +8,6 @@ never picks a machine-local folder by itself.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,20 +32,9 @@ def apply_recommended_conf(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    A cluster session must name it.  Only a local-mode session (one machine,
-    as in tests) without one gets a fresh folder of its own.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and layers")
-        root = tempfile.mkdtemp(prefix="pharmacdm-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    """The shared folder named by ``spark.checkpoint.dir``, else one below the session's warehouse."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

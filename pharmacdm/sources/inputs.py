@@ -14,9 +14,8 @@ rows get larger numbers whatever the partitioning.
 
 from __future__ import annotations
 
-import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,30 +25,38 @@ from pharmacdm.schemas import INPUT_SCHEMAS, ORDERED_TABLES
 _ROW_BITS = 40
 
 
-def _locate(source: str, name: str) -> tuple[str, str]:
-    """Path and format of one table below ``source``."""
-    local = source.removeprefix("file:")
+def _locate(spark: SparkSession, source: str, name: str) -> tuple[str, str]:
+    """Path and format of one table below ``source``, on any file system that Spark can read."""
     for suffix, fmt in ((".parquet", "parquet"), (".csv", "csv"), ("", "parquet")):
         candidate = f"{source.rstrip('/')}/{name}{suffix}"
-        if "://" in source and not source.startswith("file:"):
-            if suffix == ".parquet":
-                return candidate, fmt
-            continue
-        if os.path.exists(f"{local.rstrip('/')}/{name}{suffix}"):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(candidate)
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
             return candidate, fmt
     raise FileNotFoundError(f"no table {name!r} under {source}")
 
 
+def source_state(spark: SparkSession, source: str) -> int:
+    """A number that changes when the files of an input table are replaced, added or removed."""
+    files = []
+    for name in INPUT_SCHEMAS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_locate(spark, source, name)[0])
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while found.hasNext():
+            file = found.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hash(tuple(sorted(files)))
+
+
 def _file_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
     if fmt == "csv":
         return spark.read.option("header", True).csv(path).schema
-    return spark.read.parquet(path).schema
+    return spark.read.option("mergeSchema", True).parquet(path).schema
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One input table with its declared schema, extra file columns carried through."""
     declared = INPUT_SCHEMAS[name]
-    path, fmt = _locate(source, name)
+    path, fmt = _locate(spark, source, name)
     present = _file_schema(spark, path, fmt)
     present_names = {f.name for f in present.fields}
     extra = [f for f in present.fields if f.name not in declared.fieldNames()]
@@ -116,8 +123,15 @@ def read_inputs(spark: SparkSession, source: str, names: list[str] | None = None
 
 
 def input_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: table_name and row_count, repeated rows included."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+    """One row per table: table_name and row_count, repeated rows included.
+
+    Every column takes part, so a value that cannot be read fails the count.
+    """
+    def rows(df: DataFrame) -> Column:
+        nothing = F.max(F.pmod(F.xxhash64(*df.columns), F.lit(1)))
+        return (F.count(F.lit(1)) + F.coalesce(nothing, F.lit(0))).cast("bigint")
+
+    parts = [df.agg(rows(df).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
     out = parts[0]
     for part in parts[1:]:

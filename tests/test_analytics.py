@@ -171,6 +171,10 @@ def test_ebgm_is_shrunk_between_prior_and_ratio(spark, source):
     for r in rows:
         assert r["eb05"] <= r["ebgm"] <= r["eb95"]
         assert r["ebgm"] > 0 and not math.isnan(r["ebgm"])
+    well_known = max(rows, key=lambda r: r["expected"])
+    assert abs(math.log(well_known["ebgm"] / well_known["rr"])) < 0.5
+    strongest = max((r for r in rows if r["n"] == 1), key=lambda r: r["rr"])
+    assert strongest["ebgm"] < strongest["rr"]
 
 
 def test_added_domain_queries(spark, source, tables):

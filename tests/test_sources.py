@@ -46,3 +46,5 @@ def test_unreadable_value_fails_the_job(spark, workdir):
     mapping = read_table(spark, f"{workdir}/bad", "standard_combined_drug_mapping")
     with pytest.raises(Exception):
         mapping.collect()
+    with pytest.raises(Exception):
+        input_row_counts({"mapping": mapping}).collect()
