@@ -165,13 +165,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     labelled = tiles.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     # An anchor whose texts are all in one group has nothing left to find.
     mixed = labelled.groupBy("anchor").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("anchor")
-    row = F.struct("key", "component", "n", *bits)
-    open_tiles = stored(labelled.join(mixed, "anchor").join(slim.drop("n"), "key").select("anchor", "band", row.alias("x")), "tiles")
+    anchors = F.collect_list("anchor").alias("anchors")
+    searching = labelled.join(mixed, "anchor").groupBy("key", "component", "n", "band").agg(anchors).join(slim.drop("n"), "key")
+    row = F.struct("key", "component", "n", "anchors", *bits)
+    open_tiles = stored(searching.select(F.explode("anchors").alias("anchor"), "band", row.alias("x")), "tiles")
     lower = open_tiles.select("anchor", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("band").alias("own"), F.col("x").alias("y"))
+    # Two texts meet under each anchor they share; the smallest of these alone reports them.
+    reports = F.col("anchor") == F.array_min(F.array_intersect("x.anchors", "y.anchors"))
     rest = (
         open_tiles.join(lower, ["anchor", "band"])
-        .filter((F.col("x.component") != F.col("y.component")) & ((F.col("own") < F.col("band")) | (F.col("x.key") < F.col("y.key"))) & _similar_enough("x", "y"))
-        .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+        .filter((F.col("x.component") != F.col("y.component")) & ((F.col("own") < F.col("band")) | (F.col("x.key") < F.col("y.key"))) & _similar_enough("x", "y") & reports)
+        .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
     )
     found = _linked(rest, docs, sets)
     for end in ("a", "b"):
