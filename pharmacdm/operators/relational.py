@@ -110,30 +110,34 @@ def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    salt_col: str,
-    hot_rows: int = 200_000,
-    salts: int = 64,
+    left_salt: str,
+    right_salt: str,
+    part_rows: int = 4096,
 ) -> DataFrame:
-    """Inner equi-join on ``keys`` that spreads keys with very many left rows over tasks.
+    """Inner equi-join on ``keys`` for keys with very many rows on either side or both.
 
-    Keys with more than ``hot_rows`` left rows are found by an aggregation
-    (at most rows / ``hot_rows`` of them, so the broadcast list is bounded).
-    Their left rows are split into ``salts`` parts by a hash of ``salt_col``
-    and their right rows are repeated once per part; every other key joins as
-    usual.  The output is exactly that of the plain join.
+    Each key's rows are dealt into parts of about ``part_rows``, by a hash of
+    ``left_salt`` on the left and of ``right_salt`` on the right, and every left
+    part meets every right part.  So a key's pairs are spread over as many tasks
+    as its two sizes call for, and a key that fits one part joins as usual.  The
+    output is exactly that of the plain join.
     """
     keys = list(keys)
-    hot = (
-        left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > hot_rows)
-        .select(*keys, F.lit(True).alias("_hot"))
-    )
-    l_tagged = left.join(F.broadcast(hot), keys, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(salt_col), F.lit(salts))).otherwise(F.lit(0)),
-    ).drop("_hot")
-    r_tagged = right.join(F.broadcast(hot), keys, "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
-    return l_tagged.join(r_tagged, [*keys, "_salt"]).drop("_salt")
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias(name))
+
+    split = parts(left, "_lefts").join(parts(right, "_rights"), keys).filter("_lefts > 1 or _rights > 1")
+
+    def dealt(side: DataFrame, salt: str, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
+        count, others = (F.coalesce(F.col(c), F.lit(1)) for c in (own_parts, other_parts))
+        return (
+            side.join(split, keys, "left")
+            .withColumn(own, F.pmod(F.xxhash64(salt), count))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), others - 1)))
+            .drop("_lefts", "_rights")
+        )
+
+    lefts = dealt(left, left_salt, "_left", "_lefts", "_right", "_rights")
+    rights = dealt(right, right_salt, "_right", "_rights", "_left", "_lefts").withColumn("_left", F.col("_left").cast("bigint"))
+    return lefts.withColumn("_right", F.col("_right").cast("bigint")).join(rights, [*keys, "_left", "_right"]).drop("_left", "_right")

@@ -13,19 +13,19 @@ from pharmacdm.options import DEFAULT, Options
 
 
 def link_drug_reactions(
-    drug_exposure: DataFrame, observation: DataFrame, hot_rows: int = 200_000, by: Sequence[str] = ()
+    drug_exposure: DataFrame, observation: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """Every drug exposure paired with every reaction observation of the same person.
 
     The drug's role is ignored and pairs are not de-duplicated; outcome
     observations and NULL persons take no part.  A person with very many
-    drug rows is spread over tasks (see ``skew_safe_join``).
+    drugs or reactions is spread over tasks (see ``skew_safe_join``).
     """
     drugs = drug_exposure.filter(F.col("person_id").isNotNull()).select(*by, "person_id", "drug_exposure_id")
     reactions = observation.filter(
         (F.col("qualifier_concept_id") == vocab.REACTION_QUALIFIER) & F.col("person_id").isNotNull()
     ).select(*by, "person_id", "observation_id")
-    pairs = skew_safe_join(drugs, reactions, [*by, "person_id"], salt_col="drug_exposure_id", hot_rows=hot_rows)
+    pairs = skew_safe_join(drugs, reactions, [*by, "person_id"], "drug_exposure_id", "observation_id")
     d, o = F.col("drug_exposure_id"), F.col("observation_id")
     return both_directions(
         pairs,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -18,11 +19,32 @@ def _rows(spark, n=3000):
 
 
 def test_salted_join_equals_plain_join(spark):
-    left = _rows(spark).select("person_id", F.col("row_id").alias("drug_id"))
-    right = _rows(spark, 600).select("person_id", F.col("row_id").alias("obs_id"))
-    plain = sorted(tuple(r) for r in left.join(right, "person_id").collect())
-    salted = skew_safe_join(left, right, ["person_id"], salt_col="drug_id", hot_rows=50, salts=8)
-    assert sorted(tuple(r) for r in salted.select("person_id", "drug_id", "obs_id").collect()) == plain
+    many, few = _rows(spark), _rows(spark, 600)
+    for left, right in ((many, few), (few, many), (many, many.filter("person_id <> 7"))):
+        left = left.select("person_id", F.col("row_id").alias("drug_id"))
+        right = right.select("person_id", F.col("row_id").alias("obs_id"))
+        plain = left.join(right, "person_id").select("person_id", "drug_id", "obs_id")
+        salted = skew_safe_join(left, right, ["person_id"], "drug_id", "obs_id", part_rows=50).select(plain.columns)
+        assert salted.count() == plain.count()
+        assert salted.exceptAll(plain).isEmpty()
+
+
+@pytest.mark.parametrize("drugs, reactions", [(400, 3), (3, 400), (400, 300)])
+def test_hot_key_is_spread_over_partitions(spark, drugs, reactions):
+    left = spark.range(drugs).select(F.lit(7).alias("person_id"), F.col("id").alias("drug_id"))
+    right = spark.range(reactions).select(F.lit(7).alias("person_id"), F.col("id").alias("obs_id"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = skew_safe_join(left, right, ["person_id"], "drug_id", "obs_id", part_rows=50)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == drugs * reactions
+    assert len(sizes) > 1
 
 
 def test_latest_row_with_hot_key(spark):
