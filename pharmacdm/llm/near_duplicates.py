@@ -21,8 +21,9 @@ SIMILARITY = 75
 #: Shingles of a text (those with the smallest hashes) under which it is looked up.  Two texts
 #: at the similarity limit share none of them with a chance of about 0.25 ** 16.
 ANCHORS = 16
-#: A shingle that is an anchor of more texts than this is common, such as a licence line.
-COMMON = 64
+#: Texts of a tile that one task compares with as many others.  A common anchor, such as a licence
+#: line, has larger tiles; they are cut into a grid of such cells.
+CELL = 2048
 #: Leaders of its tiles that a text is compared with before all others.  Each anchor has another
 #: leader, so that a large group of copies comes together even if many of its pairs do not link.
 LEADERS = 8
@@ -124,9 +125,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     in tiles of one anchor and one band of set sizes.  First every node is
     compared with a few leaders of its tiles, which joins groups of copies
     without listing all their pairs; then all pairs of a tile that are still in
-    different groups are tried.  Set sizes and bitmaps rule out most pairs, the
-    rest are settled by intersecting the sorted shingle arrays.  Common anchors
-    only count for texts that have few others.
+    different groups are tried, those of a large tile by many tasks.  Set sizes and
+    bitmaps rule out most pairs, the rest are settled by intersecting the sorted
+    shingle arrays.
     """
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = stored(docs.mapInArrow(_signatures, f"doc_id bigint, n bigint, key bigint, anchors array<bigint>, {_BITS}"), "signatures")
@@ -138,15 +139,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     every = sets.select("key", "n", F.explode("anchors").alias("anchor"))
     shared = every.groupBy("anchor").agg(F.count("*").alias("texts")).filter("texts > 1")
-    found = every.join(shared, "anchor")
-    common = found.filter(F.col("texts") > COMMON).groupBy("key").agg(F.count("*").alias("common"))
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / SIMILARITY))).cast("int")
-    tiles = stored(
-        found.join(common, "key", "left")
-        .filter((F.col("texts") <= COMMON) | (2 * F.col("common") > F.least(F.lit(ANCHORS), "n")))
-        .select("key", "n", "anchor", band.alias("band")),
-        "tiles",
-    )
+    side = F.ceil(F.col("texts") / CELL).cast("int")
+    tiles = stored(every.join(shared, "anchor").select("key", "n", "anchor", band.alias("band"), side.alias("side")), "tiles")
 
     slim = sets.select("key", "n", *bits)
 
@@ -165,15 +160,19 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     labelled = tiles.join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     # An anchor whose texts are all in one group has nothing left to find.
     mixed = labelled.groupBy("anchor").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("anchor")
-    anchors = F.collect_list("anchor").alias("anchors")
-    searching = labelled.join(mixed, "anchor").groupBy("key", "component", "n", "band").agg(anchors).join(slim.drop("n"), "key")
-    row = F.struct("key", "component", "n", "anchors", *bits)
-    open_tiles = stored(searching.select(F.explode("anchors").alias("anchor"), "band", row.alias("x")), "tiles")
-    lower = open_tiles.select("anchor", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("band").alias("own"), F.col("x").alias("y"))
+    places = F.collect_list(F.struct("anchor", "side")).alias("places")
+    searching = labelled.join(mixed, "anchor").groupBy("key", "component", "n", "band").agg(places).join(slim.drop("n"), "key")
+    row = F.struct("key", "component", "n", F.col("places.anchor").alias("anchors"), *bits)
+    open_tiles = stored(searching.select(F.inline("places"), "band", row.alias("x")), "tiles")
+    # In the grid of a tile each text has one row and one column, so every two texts meet in one cell.
+    own_line, across = F.pmod(F.xxhash64("x.key", "anchor"), "side").cast("int"), F.sequence(F.lit(0), F.col("side") - 1)
+    upper = open_tiles.select("anchor", "band", "x", own_line.alias("row"), F.explode(across).alias("column"))
+    lower = open_tiles.select("anchor", "band", "x", F.explode(across).alias("row"), own_line.alias("column"))
+    lower = lower.select("anchor", "row", "column", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("band").alias("own"), F.col("x").alias("y"))
     # Two texts meet under each anchor they share; the smallest of these alone reports them.
     reports = F.col("anchor") == F.array_min(F.array_intersect("x.anchors", "y.anchors"))
     rest = (
-        open_tiles.join(lower, ["anchor", "band"])
+        upper.join(lower, ["anchor", "band", "row", "column"])
         .filter((F.col("x.component") != F.col("y.component")) & ((F.col("own") < F.col("band")) | (F.col("x.key") < F.col("y.key"))) & _similar_enough("x", "y") & reports)
         .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
     )

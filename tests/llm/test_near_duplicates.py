@@ -2,6 +2,7 @@
 
 import random
 
+from pharmacdm.llm import near_duplicates
 from pharmacdm.llm.near_duplicates import near_duplicate_groups
 
 
@@ -35,6 +36,28 @@ def test_groups_equal_brute_force(spark):
     assert sorted(map(tuple, near_duplicate_groups(docs).collect())) == _expected(rows)
 
 
+def test_texts_that_share_only_common_wording(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL", 50)
+    rng = random.Random(8)
+    wording = " ".join(f"w{n}" for n in range(100))
+    rows = [(i, f"{wording} end{i}") for i in range(80)]
+    rows += [(i, f"{wording} " + " ".join(f"x{rng.randrange(10**9)}" for _ in range(30))) for i in range(80, 480)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(found) == 480 and {r.component_id for r in found} == {0}
+
+
+def test_pairs_among_many_texts_with_a_common_line(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL", 20)
+    rng = random.Random(4)
+    rows = []
+    for _ in range(60):
+        words = [f"x{rng.randrange(10**9)}" for _ in range(12)]
+        for end in ("", " more", " and more"):
+            rows.append((len(rows), "this line stands in very many of all these texts " + " ".join(words) + end))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, found)) == _expected(rows)
+
+
 def test_empty_table_and_row_without_id(spark):
     schema = "doc_id bigint, text string"
     assert near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
