@@ -23,13 +23,21 @@ STRICT = (
     ("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9][\x20-]?[0-9]"),
     ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 )
+# A full stop or hyphen is the border of a number unless it stands between digits.
+_FROM = r"(?<![0-9A-Za-z+])(?<![0-9][.-])"
+_TO = r"(?![0-9A-Za-z]|[.-][0-9])"
 #: Patterns that propose spans for the trees to judge.
 PROPOSALS = (
-    ("phone", r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9.-])", r"[0-9][)]?[\x20.-][0-9]{3}"),
+    ("phone", _FROM + r"\(?[0-9]{2,4}(?:\)[\x20.-]?|[\x20./-])[0-9]{3,4}[\x20.-][0-9]{3,4}" + _TO, r"[0-9][)\x20./-][\x20.-]?[0-9]{3}"),
+    ("phone", _FROM + r"[0-9]{2}(?:[\x20.-][0-9]{2}){4}" + _TO, r"[0-9]{2}[\x20.-][0-9]{2}[\x20.-][0-9]{2}"),
+    ("phone", _FROM + r"(?:\(0[0-9]{1,4}\)[\x20/-]?|0[0-9]{1,4}[\x20/-])[0-9]{5,8}" + _TO, r"[0-9]{5}"),
+    ("phone", _FROM + r"[0-9]{9,12}" + _TO, r"[0-9]{9}"),
+    ("identity", _FROM + r"[0-9]{3}([\x20-]?)[0-9]{2}\1[0-9]{4}" + _TO, r"[0-9]{3}[\x20-]?[0-9]{2}[\x20-]?[0-9]{4}"),
     ("account", r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?![0-9A-Za-z])", r"[A-Z]{2}[0-9]{2}"),
 )
 _CONTEXT = 24
-_CUES = r"(?i)(phone|tel|call|mobile|cell|fax|contact|reach|iban|account|konto|compte|cuenta|appel|llam|ruf)"
+_CUES = r"(?i)(phone|\btel|call|\bnumber is|mobile|cell|fax|contact|reach|iban|account|konto|compte|cuenta|appel|llam|\bruf|anruf)"
+_IDENTITY_CUES = r"(?i)(\bssn|social sec|identity|\bid card|passport|tax id|ausweis|sozialvers|s.curit. soc|seguridad soc|\bdni)"
 _COUNTER_CUES = r"(?i)(isbn|order|invoice|part|serial|version|model|article|range|page|ref|no\.|nr\.|#)"
 
 #: Invented spans with the text before them, and whether they are personal data.
@@ -43,6 +51,16 @@ EXAMPLES = (
     ("phone", "and then ", "200 300 4000", 0), ("phone", "model ", "(202) 555-0188", 0), ("phone", "about ", "10 000 000", 0),
     ("account", "IBAN ", "DE89 3704 0044 0532 0130 00", 1), ("account", "pay to account ", "GB29NWBK60161331926819", 1),
     ("account", "please use ", "FR14 2004 1010 0505 0001 3M02", 1), ("account", "Konto: ", "AT61 1904 3002 3457 3201", 1),
+    ("phone", "Call ", "(202)555-0188", 1), ("phone", "she said ", "(310)555-0123", 1), ("phone", "at work it is ", "(415)555-0100", 1), ("phone", "identity number is ", "219099999", 0), ("phone", "Telephone ", "2025550143", 1),
+    ("phone", "appelez le ", "01 42 68 53 00", 1), ("phone", "et puis ", "06.55.50.01.99", 1), ("phone", "bureau ", "01 55 50 02 00", 1),
+    ("phone", "mobile ", "07700900123", 1), ("phone", "ruf an ", "030 5550123", 1), ("phone", "Tel. ", "(089) 5550100", 1), ("phone", "Kontakt: ", "040/5550200", 1),
+    ("phone", "the sum was ", "2025550143", 0), ("phone", "a total of ", "1250000000", 0), ("phone", "since ", "1700000000", 0), ("phone", "order ", "4155550199", 0),
+    ("phone", "the numbers ", "12 15 23 31 44", 0), ("phone", "we counted ", "20 30 40 50 60", 0), ("phone", "part ", "01 55 50 02 00", 0), ("phone", "scores of ", "10-12-14-16-18", 0),
+    ("phone", "invoice ", "030 5550123", 0), ("phone", "serial ", "040/5550200", 0), ("phone", "SSN ", "123456789", 0), ("phone", "about ", "123456789", 0),
+    ("identity", "SSN ", "123-45-6789", 1), ("identity", "he is ", "078-05-1120", 1), ("identity", "social security number ", "219 09 9999", 1),
+    ("identity", "and ", "457-55-5462", 1), ("identity", "SSN: ", "123456789", 1), ("identity", "her identity number is ", "219099999", 1),
+    ("identity", "part ", "123-45-6789", 0), ("identity", "order ", "457-55-5462", 0), ("identity", "about ", "123456789", 0), ("identity", "a total of ", "250000000", 0),
+    ("identity", "phone ", "202555014", 0), ("identity", "between ", "100 20 3000", 0), ("identity", "they had ", "219 09 9999", 0), ("identity", "invoice ", "219099999", 0),
     ("account", "serial ", "AB12CDEF34561234", 0), ("account", "part no. ", "XK20ABCD0000EFGH", 0), ("account", "version ", "RC10BETA2000TEST", 0),
 )
 #: Share of right spans among those accepted from the examples.
@@ -89,9 +107,10 @@ def _features(kind: Column, before: Column, span: Column) -> list[Column]:
     """Format and context of a proposed span."""
     digits = F.length(F.regexp_replace(span, "[^0-9]", ""))
     return [
-        F.when(kind == "phone", 0).otherwise(1), digits, F.length(span), F.length(F.regexp_replace(span, "[^(). -]", "")),
+        F.when(kind == "phone", 0).when(kind == "account", 1).otherwise(2), digits, F.length(span), F.length(F.regexp_replace(span, "[^()./ -]", "")),
         before.rlike(_CUES).cast("int"), before.rlike(_COUNTER_CUES).cast("int"),
         span.rlike(r"[0-9]{4}$").cast("int"), span.rlike(r"(?:^|[^0-9])[0-9]{3}[^0-9][0-9]{3}[^0-9][0-9]{4}$|^\(").cast("int"),
+        before.rlike(_IDENTITY_CUES).cast("int"), span.rlike(r"^0[1-9][ .-]").cast("int"), span.rlike("^[0-9]{3}-[0-9]{2}-").cast("int"), span.startswith("(").cast("int"),
     ]
 
 
@@ -167,7 +186,7 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in all ``documents``: counts by strict kind, a digest of the strict spans, and all spans as text."""
     found = find_personal_data(spark.read.parquet(os.path.join(source_dir, "documents.parquet")).select("doc_id", "text"))
     kinds = [kind for kind, *_ in STRICT]
-    order = F.array(*map(F.lit, [*kinds, *(k for k, *_ in PROPOSALS if k not in kinds)]))
+    order = F.array(*map(F.lit, dict.fromkeys([*kinds, *(k for k, *_ in PROPOSALS)])))
 
     def listed(spans: Column) -> Column:
         ordered = F.array_sort(F.transform(spans, lambda s: F.struct(F.array_position(order, s["kind"]).alias("place"), s["first"].alias("first"), s["last"].alias("last"), s["kind"].alias("kind"))))

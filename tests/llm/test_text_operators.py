@@ -44,6 +44,26 @@ def test_personal_data(spark):
     assert cleaned[2].text is None and cleaned[3].text == "" and redact(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        # Invented numbers, not those of anyone.
+        ("Call me at 202-555-0143.", "Call me at [phone]."),
+        ("Call me at 202-555-0143 - or write.", "Call me at [phone] - or write."),
+        ("Mon bureau: 01 42 68 53 00.", "Mon bureau: [phone]."),
+        ("Her number is (202)555-0188, she said.", "Her number is [phone], she said."),
+        ("Phone 2025550143", "Phone [phone]"),
+        ("Telefon 030/5550123.", "Telefon [phone]."),
+        ("His SSN is 123-45-6789.", "His SSN is [identity]."),
+        ("Order no. 202-555-0143.", "Order no. 202-555-0143."),
+        ("We sold 2025550143 of them in 10 12 14 16 18 days.", "We sold 2025550143 of them in 10 12 14 16 18 days."),
+        ("Version 202-555-0143.7", "Version 202-555-0143.7"),
+    ],
+)
+def test_numbers_in_loose_formats(spark, text, expected):
+    assert redact(spark.createDataFrame([(1, text)], TEXTS)).first().text == expected
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies here.</div>"
