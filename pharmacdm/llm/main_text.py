@@ -35,6 +35,11 @@ _LEFT_OUT_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banner|sponsor(?:ed)?|promo|nav(?:bar|igation)?|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|widget|related|share|social|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|disqus|respond|login|search|complementary|contentinfo|alert|pagination|pager|toc|skip)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Words that make a name one of the page's layout: no-sidebar may stand at the element around everything.
+_LAYOUT_NAME = re.compile(
+    r"(?:^|[_-])(?:no|has|have|with|without|left|right|both|one|two|full|hide|show|is|single|sticky|fixed|transparent|open|closed|enabled|disabled|layout|page)(?:$|[_-])",
+    re.IGNORECASE,
+)
 _ARTICLE_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main)(?:$|[\s_-])", re.IGNORECASE)
 
 #: Invented blocks: words, linked share, words and linked share of the block before and of that after,
@@ -62,18 +67,30 @@ def train_block_tree() -> Tree:
     return fit_tree([row[:-1] for row in EXAMPLES], [row[-1] for row in EXAMPLES], depth=8)
 
 
-def _part(tag: str, attributes: str) -> int | None:
-    """-1 for an element whose content is left out, 1 for one that holds the article, else None."""
+def _part(tag: str, attributes: str, doubt: int, outer: int) -> int:
+    """-1 for an element whose content is left out, 1 for one that holds the article, else that of the element around it."""
+    if outer < 0 and doubt < 2 or tag in ("html", "body"):
+        return outer
     if tag in _LEFT_OUT:
         return -1
+    names = " ".join("".join(found) for found in _NAME.findall(attributes)).split()
+    left_out = [name for name in names if _LEFT_OUT_NAME.search(name)]
+    sure = any(not _LAYOUT_NAME.search(name) for name in left_out)
     if tag in _ARTICLE:
+        return outer if outer < 0 and sure else 1
+    if sure:
+        return -1
+    if any(_ARTICLE_NAME.search(name) for name in names if name not in left_out):
         return 1
-    names = " ".join("".join(found) for found in _NAME.findall(attributes))
-    return -1 if _LEFT_OUT_NAME.search(names) else 1 if _ARTICLE_NAME.search(names) else None
+    return -1 if left_out and not doubt else outer
+
 
+def text_blocks(page: str, doubt: int = 0) -> list[tuple[str, int, float, int]]:
+    """Text, words, linked share of the words and page part of each block that is not empty.
 
-def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
-    """Text, words, linked share of the words and page part of each block that is not empty."""
+    With ``doubt`` 1, names that may speak of the layout leave nothing out; with 2,
+    an article also counts inside an element that is left out.
+    """
     blocks: list[tuple[str, int, float, int]] = []
     pieces: list[tuple[str, bool]] = []
     opened: list[tuple[str, int]] = []  # elements that are not inline, with the part they belong to
@@ -99,10 +116,8 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
                 continue
             close()
             if not found["end"]:
-                own = _part(tag, found["rest"])
-                outer = opened[-1][1] if opened else 0
                 if tag not in _VOID and tag != "p":
-                    opened.append((tag, outer if own is None or outer < 0 else own))
+                    opened.append((tag, _part(tag, found["rest"], doubt, opened[-1][1] if opened else 0)))
             elif any(tag == name for name, _ in opened):
                 while opened.pop()[0] != tag:
                     pass
@@ -112,12 +127,21 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
 
 
 def main_text(page: str | None, tree: Tree) -> str:
-    """The main text of an HTML page, one line per block; empty for null."""
-    blocks = text_blocks(page or "")
-    around = [("", 0, 0.0, 0), *blocks, ("", 0, 0.0, 0)]
-    return "\n".join(
-        own[0] for before, own, after in zip(around, blocks, around[2:]) if value(tree, (*own[1:3], *before[1:3], *after[1:3], own[3])) >= 0.5
-    )
+    """The main text of an HTML page, one line per block; empty for null.
+
+    Names of elements are doubted only if no article is found by them and most of
+    the text is lost: what holds most of a page is no sidebar.
+    """
+    best: list[tuple[str, int, float, int]] = []
+    for doubt in range(3):
+        blocks = text_blocks(page or "", doubt)
+        around = [("", 0, 0.0, 0), *blocks, ("", 0, 0.0, 0)]
+        kept = [own for before, own, after in zip(around, blocks, around[2:]) if value(tree, (*own[1:3], *before[1:3], *after[1:3], own[3])) >= 0.5]
+        if sum(own[1] for own in kept) > 2 * sum(own[1] for own in best):
+            best = kept
+        if any(own[3] > 0 for own in best) or all(own[3] >= 0 for own in blocks):
+            break
+    return "\n".join(own[0] for own in best)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from pharmacdm.llm.language import fit_language, identify_language
 from pharmacdm.llm.licenses import scan_licenses
-from pharmacdm.llm.main_text import extract_main_text
+from pharmacdm.llm.main_text import extract_main_text, main_text, train_block_tree
 from pharmacdm.llm.personal_data import find_personal_data, redact
 from pharmacdm.llm.phrase_index import build_index, contamination_report, find_passages
 from pharmacdm.llm.toxicity import fit_toxicity, score_toxicity
@@ -73,6 +73,23 @@ def test_main_text(spark):
     assert [r.text for r in rows] == ["A & B\nSome bold text goes on.\nShort.", "", ""]
 
 
+def test_layout_names_do_not_hide_the_article():
+    tree = train_block_tree()
+    long = "This article tells at some length what happened on that day and why it still matters to all of us."
+    teaser = "<div class=sidebar><article><p>Read here what else there is to say about many other things of today.</p></article></div>"
+    for page in (
+        f"<html class=has-header><body class='single right-sidebar'><p>{long}</p></body></html>",
+        f"<body class=sidebar><article><p>{long}</p></article></body>",
+        f"<div id=main class=no-sidebar><p>{long}</p>{teaser}</div>",
+        f"<div class=right-sidebar><p>{long}</p></div>",
+        f"<div class=right-sidebar><article class='post comments-open'><p>{long}</p></article>{teaser}</div>",
+        f"<div class='page banner'><main><p>{long}</p></main><div class=comments><article class=comment-body><p>{long}</p></article></div></div>",
+        f"<form id=all><article><p>{long}</p></article></form>",
+    ):
+        assert main_text(page, tree) == long, page
+    assert main_text(f"<article><p>{long}</p></article><div class=right-sidebar><p>{long}</p></div>{teaser}", tree) == long
+
+
 def test_licenses(spark):
     docs = [(1, "\nfirst line\nreleased under the  MIT license\nlast"), (2, "Released last year"), (3, None), (3, "Licensed under CC BY-SA 4.0")]
     found = sorted((r.doc_id, r.line, r.license) for r in scan_licenses(spark.createDataFrame(docs, TEXTS)).collect())
