@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import math
 import os
 from collections.abc import Iterator, Mapping
 
@@ -40,56 +42,81 @@ TEMPLATES = {
 }
 
 
-def _bigrams(texts: list[str]) -> list[np.ndarray]:
-    data, starts, ends, first = find_words(pa.array(texts, pa.string()), ALPHANUMERIC)
-    pairs, at = hash_shingles(hash_spans(data, starts, ends), first, 2)
-    return [np.unique(pairs[a:b]) for a, b in zip(at[:-1], at[1:])]
+def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All word bigrams and for each text the number of its first; the bytes, where words start in them, and each text's first word."""
+    data, starts, ends, first = find_words(texts, ALPHANUMERIC)
+    return *hash_shingles(hash_spans(data, starts, ends), first, 2), data, starts, first
+
+
+def _best_end(pairs: list[int], wording: frozenset[int], least: float) -> tuple[int, float, int]:
+    """Shared bigrams, Dice coefficient and length of the passage at the start of ``pairs`` that is most like ``wording``."""
+    seen: set[int] = set()
+    shared, best = 0, (0, 0.0, 0)
+    for length, pair in enumerate(pairs, 1):
+        if pair not in seen:
+            seen.add(pair)
+            shared += pair in wording
+        dice = 2 * shared / (len(seen) + len(wording))
+        if dice >= least and dice > best[1]:
+            best = (shared, dice, length)
+    return best
 
 
 def scan_licenses(documents: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = LEAST) -> DataFrame:
-    """The licence notices in each line of the whole texts of ``documents`` (doc_id, text).
-
-    Texts are compared as lower-case words, so punctuation and spacing do not
-    matter.  Returns doc_id, line (from 0), license and dice: for each line the
-    template that shares most of its word bigrams, if the Dice coefficient
-    reaches ``least``; of equal ones the first.  A template is only compared with
-    lines whose number of bigrams allows that coefficient.  Null, empty and
-    unmarked texts give no rows; repeated rows give theirs each.
+    """The licence notices in the whole texts of ``documents`` (doc_id, text).
+
+    Texts are compared as lower-case words, so punctuation, spacing and line
+    breaks do not matter, and a notice may stand anywhere in a line or go over
+    several.  Returns doc_id, line (from 0, where the notice begins), license and
+    dice: each passage whose word bigrams reach the Dice coefficient ``least``
+    with a template.  Of overlapping passages the one that shares most bigrams
+    counts, of equal ones the most similar, then that of the first template.  A
+    passage is only compared if enough of a template's bigrams stand close
+    together.  Null, empty and unmarked texts give no rows; repeated rows give
+    theirs each.
     """
     names = [name for name, wordings in templates.items() for _ in wordings]
-    sets = _bigrams([wording for wordings in templates.values() for wording in wordings])
-    known = np.unique(np.concatenate(sets))
-    sizes = np.array([len(s) for s in sets])
-    smallest, largest = sizes.min() * least / (2 - least), sizes.max() * (2 - least) / least
+    all_pairs, at, *_ = _bigrams(pa.array([wording for wordings in templates.values() for wording in wordings], pa.string()))
+    wordings = [frozenset(all_pairs[a:b].tolist()) for a, b in zip(at[:-1], at[1:])]
+    known = np.unique(all_pairs)
+    member = np.array([[pair in wording for pair in known.tolist()] for wording in wordings])
+    fewest = [math.ceil(len(w) * least / (2 - least) - 1e-9) for w in wordings]
+    # Bigrams that a wording repeats make its passages longer than their sets.
+    longest = [math.floor(len(w) * (2 - least) / least + 1e-9) + int(n) - len(w) for w, n in zip(wordings, np.diff(at))]
+
+    def passages(pairs: np.ndarray, at: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Text, first word, template and coefficient of each notice."""
+        place = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+        hits = np.flatnonzero(known[place] == pairs)
+        found = []
+        for template, wording in enumerate(wordings):
+            own = hits[member[template, place[hits]]]
+            need = fewest[template]
+            dense = own[: len(own) - need + 1][own[need - 1 :] - own[: len(own) - need + 1] < longest[template]] if len(own) >= need else own[:0]
+            for start in dense.tolist():
+                row = int(np.searchsorted(at, start, side="right")) - 1
+                shared, dice, length = _best_end(pairs[start : min(start + longest[template], at[row + 1])].tolist(), wording, least)
+                if length:
+                    word = int(first[row] + start - at[row])
+                    found.append((-shared, -dice, template, word, min(word + length + 1, int(first[row + 1])), row))
+        taken: list[tuple[int, int]] = []
+        for _, dice, template, word, stop, row in sorted(found):
+            near = bisect.bisect_left(taken, (word, stop))
+            if (near == 0 or taken[near - 1][1] <= word) and (near == len(taken) or stop <= taken[near][0]):
+                taken.insert(near, (word, stop))
+                yield row, word, template, -dice
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for rows in text_slices(batch.column(1)):
-                data, starts, ends, first = find_words(batch.column(1)[rows], ALPHANUMERIC)
-                if not len(starts):
+                pairs, at, data, starts, first = _bigrams(batch.column(1)[rows])
+                if not len(pairs):
                     continue
-                # Words are numbered by line; a text's first word always begins a new line.
-                newlines = np.concatenate(([0], np.cumsum(data == 10)))
-                breaks, offsets = newlines[starts], text_buffers(batch.column(1)[rows])[1]
-                new = np.concatenate(([True], breaks[1:] != breaks[:-1]))
-                new[first[:-1][np.diff(first) > 0]] = True
-                lines = np.append(np.flatnonzero(new), len(starts))
-                pairs, at = hash_shingles(hash_spans(data, starts, ends), lines, 2)
-                hits = np.concatenate(([0], np.cumsum(np.isin(pairs, known))))
-                count = np.diff(at)
-                shared = hits[at[1:]] - hits[at[:-1]]
-                # Bigrams of no template lower any coefficient, so most lines end here.
-                for line in np.flatnonzero((count >= smallest) & (2 * shared >= least * (count + sizes.min())) & (shared > 0)):
-                    own = np.unique(pairs[at[line] : at[line + 1]])
-                    if len(own) > largest:
-                        continue
-                    fitting = np.flatnonzero((sizes * least <= len(own) * (2 - least)) & (len(own) * least <= sizes * (2 - least)))
-                    dice = [2 * len(np.intersect1d(own, sets[t], assume_unique=True)) / (len(own) + sizes[t]) for t in fitting]
-                    if dice and max(dice) >= least:
-                        row = int(np.searchsorted(first, lines[line], side="right")) - 1
-                        number = int(newlines[starts[lines[line]]] - newlines[offsets[row]])
-                        found.append((batch.column(0)[rows.start + row].as_py(), number, names[fitting[int(np.argmax(dice))]], max(dice)))
+                offsets = text_buffers(batch.column(1)[rows])[1]
+                for row, word, template, dice in sorted(passages(pairs, at, first)):
+                    line = int(np.count_nonzero(data[offsets[row] : starts[word]] == 10))
+                    found.append((batch.column(0)[rows.start + row].as_py(), line, names[template], dice))
             if found:
                 kinds = (pa.int64(), pa.int64(), pa.string(), pa.float64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], names=["doc_id", "line", "license", "dice"])

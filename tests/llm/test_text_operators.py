@@ -1,9 +1,11 @@
 """Phrase search, personal data, main text, licences, toxicity and language on small rows."""
 
+import textwrap
+
 import pytest
 
 from pharmacdm.llm.language import fit_language, identify_language
-from pharmacdm.llm.licenses import scan_licenses
+from pharmacdm.llm.licenses import TEMPLATES, scan_licenses
 from pharmacdm.llm.main_text import extract_main_text, main_text, train_block_tree
 from pharmacdm.llm.personal_data import find_personal_data, redact
 from pharmacdm.llm.phrase_index import build_index, contamination_report, find_passages
@@ -96,6 +98,15 @@ def test_licenses(spark):
     assert found == [(1, 2, "MIT"), (3, 0, "CC-BY-SA-4.0")]
 
 
+def test_licenses_inside_and_across_lines(spark):
+    wrapped = ["\n".join(f" * {line}" for line in textwrap.wrap(TEMPLATES[name][-1], 70)) for name in ("MIT", "GPL-3.0", "BSD-3-Clause", "Apache-2.0")]
+    docs = [(1, "Copyright (c) 2020 Foo. Released under the MIT License."), (2, "\n\n".join(["/*", *wrapped, "*/"])), (3, "Released under the"), (4, "MIT License.")]
+    docs.append((5, "Released under the MIT License. Or: licensed under the Apache License,\nVersion 2.0, as you like.\nReleased under the MIT License."))
+    found = sorted((r.doc_id, r.line, r.license) for r in scan_licenses(spark.createDataFrame(docs, TEXTS).coalesce(1)).collect())
+    assert [(i, name) for i, _, name in found if i == 2] == [(2, "MIT"), (2, "GPL-3.0"), (2, "BSD-3-Clause"), (2, "Apache-2.0")]
+    assert [row for row in found if row[0] != 2] == [(1, 0, "MIT"), (5, 0, "Apache-2.0"), (5, 0, "MIT"), (5, 2, "MIT")]
+
+
 @pytest.fixture(scope="module")
 def documents(spark, data_dir):
     return spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
