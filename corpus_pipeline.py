@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before it kept and returns what it
-keeps of them, with the same columns; the last returns the packed pieces.
+keeps of them, with the same columns; the last returns the packed pieces with their token ids.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmacdm.llm.near_duplicates import near_duplicate_groups
-from pharmacdm.llm.packing import pack_documents
+from pharmacdm.llm.packing import pack_documents, sequence_pieces, training_sequences
 from pharmacdm.llm.personal_data import redact
 from pharmacdm.llm.phrase_index import contamination_report
 from pharmacdm.llm.store import stored
@@ -46,8 +46,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document's tokens in training sequences."""
-    return pack_documents(docs, with_ids=False)
+    """Each document's token ids with their place in training sequences; the whole sequences are stored."""
+    return sequence_pieces(stored(training_sequences(pack_documents(docs)), "sequences"))
 
 
 STAGES = [

@@ -22,7 +22,7 @@ END = 2
 PARTS = 256
 
 
-def _pieces(tokenizer_path: str, length: int, end: int, with_ids: bool) -> Callable:
+def _pieces(tokenizer_path: str, length: int, end: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = TextTokenizer(tokenizer_path)
         for batch in batches:
@@ -32,7 +32,7 @@ def _pieces(tokenizer_path: str, length: int, end: int, with_ids: bool) -> Calla
                 start, stop = 0, len(ids) % length or min(length, len(ids))
                 for piece in range(-(-len(ids) // length)):
                     own = ids[start:stop]
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), own if with_ids else None))
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), own))
                     start, stop = stop, stop + length
             if rows:
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
@@ -42,18 +42,17 @@ def _pieces(tokenizer_path: str, length: int, end: int, with_ids: bool) -> Calla
     return cut
 
 
-def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH, end: int = END, with_ids: bool = True) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH, end: int = END) -> DataFrame:
     """The token ids of each document (doc_id, text), cut into pieces of at most ``length``.
 
     A document's ids are those of its text and then ``end``; a null text is
     empty.  Only a document longer than ``length`` is cut, into full pieces but
     for the first.  Returns doc_id, piece (from 0), start, length, ids_crc32 (of
-    the ids as little-endian unsigned 32-bit numbers) and ids, null unless
-    ``with_ids``.
+    the ids as little-endian unsigned 32-bit numbers) and ids.
     """
     docs = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     return docs.mapInArrow(
-        _pieces(tokenizer_path, length, end, with_ids), "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
+        _pieces(tokenizer_path, length, end), "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
     )
 
 
@@ -145,7 +144,7 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     return numbered.select(*pieces.columns, "number").mapInArrow(_places(plan), ", ".join([*kept, "sequence_id bigint", "offset bigint"]))
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, length: int = LENGTH, end: int = END, with_ids: bool = True) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, length: int = LENGTH, end: int = END) -> DataFrame:
     """Tokenize ``documents`` (doc_id, text) and give every piece a place in a sequence.
 
     Returns the columns of :func:`token_pieces` with sequence_id and offset, the
@@ -154,10 +153,36 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, leng
     rows.  ``tokenizer_path`` defaults to byte_bpe_50k.json in TOKENIZER_DIR.
     """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed = pack_pieces(token_pieces(documents, tokenizer_path, length, end, with_ids), length)
-    return packed if with_ids else packed.drop("ids")
+    return pack_pieces(token_pieces(documents, tokenizer_path, length, end), length)
+
+
+def training_sequences(packed: DataFrame) -> DataFrame:
+    """The sequences that the pieces of :func:`pack_documents` make up.
+
+    Returns sequence_id, ids (all token ids in order) and pieces: offset, doc_id,
+    piece, start and length of what stands in the sequence.
+    """
+    place = ["offset", "doc_id", "piece", "start", "length"]
+    parts = F.array_sort(F.collect_list(F.struct(*place, "ids"))).alias("parts")
+    pieces = F.transform("parts", lambda part: F.struct(*(part[name].alias(name) for name in place)))
+    return packed.groupBy("sequence_id").agg(parts).select("sequence_id", F.flatten("parts.ids").alias("ids"), pieces.alias("pieces"))
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        digests = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch.column("ids")]
+        yield batch.append_column("ids_crc32", pa.array(digests, pa.int64()))
+
+
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """The pieces in :func:`training_sequences`, with the columns of :func:`pack_documents` taken from the ids of the sequences."""
+    cut = F.transform("pieces", lambda piece: F.struct(piece.alias("place"), F.slice("ids", (piece["offset"] + 1).cast("int"), piece["length"].cast("int")).alias("ids")))
+    pieces = sequences.select("sequence_id", F.inline(cut)).select("sequence_id", "place.*", "ids")
+    schema = ", ".join([*(f"{n} {t}" for n, t in pieces.dtypes), "ids_crc32 bigint"])
+    return pieces.mapInArrow(_digests, schema).select("doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Places of all ``documents`` in sequences of 1024 tokens."""
-    return pack_documents(spark.read.parquet(os.path.join(source_dir, "documents.parquet")), with_ids=False)
+    """Places and digests of all ``documents`` in stored sequences of 1024 tokens."""
+    packed = pack_documents(spark.read.parquet(os.path.join(source_dir, "documents.parquet")))
+    return sequence_pieces(stored(training_sequences(packed), "sequences")).drop("ids")

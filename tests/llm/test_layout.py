@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pharmacdm.llm.embedding_duplicates import link_embeddings
-from pharmacdm.llm.packing import pack_documents, plan_sequences
+from corpus_pipeline import pack_sequences
+from pharmacdm.llm.packing import pack_documents, plan_sequences, training_sequences
 from pharmacdm.llm.resharding import least_cost_flow, reshard
 
 
@@ -46,6 +47,16 @@ def test_packed_ids_are_the_tokenizers(spark):
         assert after[1] == (before[1] + before[2] if before[0] == after[0] else 0) and after[1] + after[2] <= 64
 
 
+def test_stored_sequences_hold_all_ids(spark):
+    docs = spark.createDataFrame([(i, "one two three " * i) for i in range(40)], "doc_id bigint, text string")
+    returned = pack_sequences(spark, docs, "").collect()
+    expected = {(r.doc_id, r.piece): (r.ids, r.ids_crc32, r.length) for r in pack_documents(docs).collect()}
+    assert {(r.doc_id, r.piece): (r.ids, r.ids_crc32, r.length) for r in returned} == expected
+    sequences = {r.sequence_id: r.ids for r in training_sequences(pack_documents(docs)).collect()}
+    assert sum(map(len, sequences.values())) == sum(len(r.ids) for r in returned) and max(map(len, sequences.values())) <= 1024
+    assert all(sequences[r.sequence_id][r.offset : r.offset + r.length] == r.ids for r in returned)
+
+
 def test_flow_moves_no_more_than_needed():
     flow = least_cost_flow([10, 2, 6], [5, 5, 8], [[0, 1, 1], [1, 0, 1], [1, 1, 0]])
     assert [sum(row) for row in flow] == [10, 2, 6] and [flow[i][i] for i in range(3)] == [5, 2, 6]
