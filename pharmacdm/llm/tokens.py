@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from pharmacdm.llm.words import hash_spans, text_buffers, text_slices
@@ -30,6 +32,13 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _added_tokens(path: str) -> dict[str, int]:
+    """Strings that the file gives an id of their own, longest first."""
+    with open(path, encoding="utf-8") as file:
+        added = json.load(file).get("added_tokens") or []
+    return {token["content"]: token["id"] for token in sorted(added, key=lambda token: -len(token["content"]))}
+
+
 def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The file's merges as an encoding, and the id of each of its ranks."""
     with open(path, encoding="utf-8") as file:
@@ -45,8 +54,8 @@ def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
 class TextTokenizer:
     """Encodes texts piece by piece and remembers the ids of each piece.
 
-    ``path`` names the JSON file of a byte-level BPE tokenizer.  Strings of special
-    tokens are ordinary text.  Texts are cut before a lone white space and before
+    ``path`` names the JSON file of a byte-level BPE tokenizer.  Strings of added
+    tokens, such as <|endoftext|>, get the file's ids.  Texts are cut before a lone white space and before
     a punctuation mark that follows a letter.  The word pattern always cuts there,
     so the ids are the same as for the whole text, and most pieces have been seen
     before.
@@ -54,6 +63,7 @@ class TextTokenizer:
 
     def __init__(self, path: str):
         self.encoding, self.id_of_rank = _encoding(path)
+        self.added = _added_tokens(path)
         self._forget()
 
     def _forget(self) -> None:
@@ -83,6 +93,20 @@ class TextTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in order; null and empty texts have none."""
+        if not self.added:
+            yield from self._encode_ordinary(texts)
+            return
+        pattern = "|".join(map(re.escape, self.added))
+        marked = pc.match_substring_regex(texts.fill_null(""), pattern).to_numpy(zero_copy_only=False)
+        for row, ids in enumerate(self._encode_ordinary(texts)):
+            if marked[row]:
+                parts = re.split(f"({pattern})", texts[row].as_py())
+                between = list(self._encode_ordinary(pa.array(parts[::2], pa.string())))
+                added = [np.array([self.added[token]], np.uint32) for token in parts[1::2]]
+                ids = np.concatenate([between[0], *(part for pair in zip(added, between[1:]) for part in pair)])
+            yield ids
+
+    def _encode_ordinary(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for rows in text_slices(texts, 8_000_000):
             data, offsets = text_buffers(texts[rows])
             starts = self._cuts(data, offsets)

@@ -35,8 +35,7 @@ def test_plan_places_every_piece_tightly():
 def test_packed_ids_are_the_tokenizers(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    texts = [None, "", "it's  a b\n\nc\té, don't 12'3", "word one two " * 900, "日本 語 テ。", " x  y ", "x  y <|endoftext|>"]
+    texts = [None, "", "it's  a b\n\nc\té, don't 12'3", "word one two " * 900, "日本 語 テ。", " x  y ", "x  y <|endoftext|>", "<|endoftext|><|endoftext|> a  <|endoftext|>\nb"]
     rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), path, length=64).collect()
     for doc_id, text in enumerate(texts):
         ids = [i for r in sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.piece) for i in r.ids]
