@@ -87,10 +87,13 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def find_words(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all texts, A-Z lower-cased, where words start and end in them, and for each text the number of its first word."""
+def find_words(texts: pa.Array, in_word: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, where words start and end in them, and for each text the number of its first word.
+
+    A-Z are lower-cased unless ``fold`` is false.
+    """
     data, offsets = text_buffers(texts)
-    data = LOWER[data]
+    data = LOWER[data] if fold else data
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = in_word[data]
     starts = inside[1:-1] & ~inside[:-2]
