@@ -41,31 +41,38 @@ def _text_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _bitmap(shingles: np.ndarray) -> np.ndarray:
-    """512 bits, each the parity of the shingles that fall on it.
+    """At least two bits for each shingle, each the parity of the shingles that fall on it.
 
     A shingle that only one of two texts has flips one bit, so the differing bits
-    are never more than the differing shingles.
+    are never more than the differing shingles.  The number of bits is a power of two.
     """
-    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (64 * _WORDS - 1), minlength=64 * _WORDS) & 1
+    size = max(64 * _WORDS, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64 * _WORDS
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size) & 1
     return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
 
 
+def _folded(bitmap: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same shingles have in fewer words."""
+    return np.bitwise_xor.reduce(bitmap.reshape(-1, words), axis=0)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, anchors, bits = [], [], [], []
+        sizes, keys, anchors, bitmaps = [], [], [], []
         for shingles in _text_sets(batch.column(1)):
             sizes.append(len(shingles))
             keys.append(int(mix(shingles * np.uint64(0x9FB21C651E98DF25)).sum(dtype=np.uint64).astype(np.int64)) if len(shingles) else None)
             anchors.append(shingles[:ANCHORS].view(np.int64))
-            bits.append(_bitmap(shingles))
+            bitmaps.append(_bitmap(shingles))
         if not sizes:
             continue
-        table = np.array(bits)
+        table = np.array([_folded(bitmap, _WORDS) for bitmap in bitmaps])
         offsets = np.concatenate(([0], np.cumsum([len(a) for a in anchors]))).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(offsets, np.concatenate(anchors))]
-            + [pa.array(table[:, i]) for i in range(_WORDS)],
-            names=["doc_id", "n", "key", "anchors", *(f"b{i}" for i in range(_WORDS))],
+            + [pa.array(table[:, i]) for i in range(_WORDS)]
+            + [pa.array([bitmap.tobytes() for bitmap in bitmaps], pa.binary())],
+            names=["doc_id", "n", "key", "anchors", *(f"b{i}" for i in range(_WORDS)), "bitmap"],
         )
 
 
@@ -74,16 +81,30 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         keys, sets = [], []
         for shingles in _text_sets(batch.column(0)):
             keys.append(int(mix(shingles * np.uint64(0x9FB21C651E98DF25)).sum(dtype=np.uint64).astype(np.int64)))
-            sets.append((shingles >> np.uint64(32)).astype(np.uint32).tobytes())
+            sets.append(shingles.tobytes())
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.binary())], names=["key", "shingles"])
 
 
+def _overlap_possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose whole bitmaps prove that they overlap too little."""
+    for batch in batches:
+        total = batch.column("m").to_numpy() + batch.column("n").to_numpy()
+        differing = np.empty(len(total), np.int64)
+        for row, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"))):
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            words = min(len(x), len(y))
+            differing[row] = np.bitwise_count(_folded(x, words) ^ _folded(y, words)).sum()
+        # Twice the shared shingles are at most total - differing.
+        keep = 100 * (total - differing) >= SIMILARITY * (total + differing)
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
 def _check_overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose sorted shingle arrays overlap enough."""
     for batch in batches:
         keep = []
         for x, y in zip(batch.column("x"), batch.column("y")):
-            x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             both = np.concatenate((x, y))
             both.sort(kind="stable")
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
@@ -92,8 +113,17 @@ def _check_overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b: set keys) whose shingle sets are similar enough, by their whole texts."""
-    pairs = stored(pairs, "pairs")
+    """The pairs (a, b: set keys) whose shingle sets are similar enough, by their whole texts.
+
+    Bitmaps in proportion to the texts come first, as they take a thirtieth of the room of the shingles.
+    """
+    bitmaps = sets.select("key", "n", "bitmap")
+    pairs = (
+        pairs.join(bitmaps.select(F.col("key").alias("a"), F.col("n").alias("m"), F.col("bitmap").alias("x")), "a")
+        .join(bitmaps.select(F.col("key").alias("b"), "n", F.col("bitmap").alias("y")), "b")
+        .select("a", "b", "m", "n", "x", "y")
+    )
+    pairs = stored(pairs.mapInArrow(_overlap_possible, "a bigint, b bigint"), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(sets.select("key", "doc_id"), "key").select("doc_id").distinct()
     arrays = docs.join(needed, "doc_id").select("text").mapInArrow(_shingle_sets, "key bigint, shingles binary").dropDuplicates(["key"])
     arrays = stored(arrays, "shingles")
@@ -130,10 +160,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shingle arrays.
     """
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = stored(docs.mapInArrow(_signatures, f"doc_id bigint, n bigint, key bigint, anchors array<bigint>, {_BITS}"), "signatures")
+    rows = stored(docs.mapInArrow(_signatures, f"doc_id bigint, n bigint, key bigint, anchors array<bigint>, {_BITS}, bitmap binary"), "signatures")
     bits = [f"b{i}" for i in range(_WORDS)]
     sets = rows.filter("key is not null and doc_id is not null").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "anchors", *bits))
+        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "anchors", *bits, "bitmap"))
     )
     sets = stored(sets, "sets")
 
