@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,12 @@ from pharmacdm.llm.tokens import TextTokenizer
 LENGTH = 1024
 #: Token id that ends a document.
 END = 2
-#: Pieces of one length are numbered in this many parts.
-PARTS = 256
 
 
 def _pieces(tokenizer_path: str, length: int, end: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = TextTokenizer(tokenizer_path)
+        task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
@@ -32,11 +33,12 @@ def _pieces(tokenizer_path: str, length: int, end: int) -> Callable:
                 start, stop = 0, len(ids) % length or min(length, len(ids))
                 for piece in range(-(-len(ids) // length)):
                     own = ids[start:stop]
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), own))
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), own, task, seen[stop - start]))
+                    seen[stop - start] += 1
                     start, stop = stop, stop + length
             if rows:
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.int64())
+                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "nth"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
     return cut
@@ -48,11 +50,12 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = LENGTH
     A document's ids are those of its text and then ``end``; a null text is
     empty.  Only a document longer than ``length`` is cut, into full pieces but
     for the first.  Returns doc_id, piece (from 0), start, length, ids_crc32 (of
-    the ids as little-endian unsigned 32-bit numbers) and ids.
+    the ids as little-endian unsigned 32-bit numbers), ids, the task that cut the piece
+    and nth, the pieces of this length that the task cut before it.
     """
     docs = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     return docs.mapInArrow(
-        _pieces(tokenizer_path, length, end), "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
+        _pieces(tokenizer_path, length, end), "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>, task int, nth bigint"
     )
 
 
@@ -104,7 +107,7 @@ def plan_sequences(counts: dict[int, int], length: int = LENGTH) -> list[tuple[i
 
 def _places(plan: list[tuple[int, dict[int, int]]]) -> Callable:
     """Gives the pieces of each length, by their number, the places that the plan has for that length."""
-    rows, taken, sequence = [], {}, 0
+    rows, taken, sequence = [(0, 0, 1, 0)], {}, 0
     for times, filling in plan:
         offset = 0
         for size, each in sorted(filling.items(), reverse=True):
@@ -126,28 +129,31 @@ def _places(plan: list[tuple[int, dict[int, int]]]) -> Callable:
 
 
 def pack_pieces(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Add sequence_id and offset to ``pieces`` (doc_id, piece, start, length, ids_crc32).
+    """Replace task and nth of :func:`token_pieces` by sequence_id and offset.
 
-    Only the number of pieces of each length, at most ``length`` numbers, goes to
-    the driver.  Pieces of one length are numbered part by part, so that no task
-    gets all pieces of a frequent length.
+    A piece of ``length`` tokens is a sequence by itself.  Only the number of shorter pieces of
+    each length, less than ``length`` numbers, goes to the driver.  A piece's number
+    among those of its length follows from its number in its task and
+    the counts of earlier tasks, so the ids do not move for it.
     """
     pieces = stored(pieces, "pieces")
-    plan = plan_sequences({r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}, length)
-    part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(PARTS)).cast("int")
-    order = ["doc_id", "piece", "start", "ids_crc32"]
-    numbered = pieces.withColumn("part", part).withColumn("within", F.row_number().over(Window.partitionBy("length", "part").orderBy(*order)))
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = pieces.groupBy("length", part.alias("part")).count().select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
-    numbered = numbered.join(parts, ["length", "part"]).withColumn("number", F.col("earlier") + F.col("within") - 1)
-    kept = [f"{n} {t}" for n, t in pieces.dtypes]
-    return numbered.select(*pieces.columns, "number").mapInArrow(_places(plan), ", ".join([*kept, "sequence_id bigint", "offset bigint"]))
+    counts = stored(pieces.filter(F.col("length") < length).groupBy("length", "task").agg(F.count("*").alias("pieces")), "counts")
+    plan = plan_sequences({r["length"]: r["pieces"] for r in counts.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}, length)
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = stored(counts.select("length", "task", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("earlier")), "earlier")
+    kept = [name for name in pieces.columns if name not in ("task", "nth")]
+    numbered = pieces.filter(F.col("length") < length).join(earlier, ["length", "task"]).select(*kept, (F.col("earlier") + F.col("nth")).alias("number"))
+    kinds = [f"{n} {t}" for n, t in pieces.select(*kept).dtypes]
+    shared = numbered.mapInArrow(_places(plan), ", ".join([*kinds, "sequence_id bigint", "offset bigint"]))
+    own_id = F.lit(sum(times for times, _ in plan)) + F.shiftleft(F.col("task").cast("bigint"), 40) + F.col("nth")
+    alone = pieces.filter(F.col("length") == length).select(*kept, own_id.alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+    return shared.unionByName(alone)
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, length: int = LENGTH, end: int = END) -> DataFrame:
     """Tokenize ``documents`` (doc_id, text) and give every piece a place in a sequence.
 
-    Returns the columns of :func:`token_pieces` with sequence_id and offset, the
+    Returns doc_id, piece, start, length, ids_crc32 and ids as :func:`token_pieces` does, sequence_id and offset, the
     piece's first place in its sequence.  The places of a sequence are filled
     from 0 without gaps.  Repeated rows are packed each; an empty table gives no
     rows.  ``tokenizer_path`` defaults to byte_bpe_50k.json in TOKENIZER_DIR.
@@ -156,16 +162,19 @@ def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, leng
     return pack_pieces(token_pieces(documents, tokenizer_path, length, end), length)
 
 
-def training_sequences(packed: DataFrame) -> DataFrame:
+def training_sequences(packed: DataFrame, length: int = LENGTH) -> DataFrame:
     """The sequences that the pieces of :func:`pack_documents` make up.
 
     Returns sequence_id, ids (all token ids in order) and pieces: offset, doc_id,
-    piece, start and length of what stands in the sequence.
+    piece, start and length of what stands in the sequence.  Pieces of ``length``
+    tokens fill a sequence and stay where they are.
     """
     place = ["offset", "doc_id", "piece", "start", "length"]
+    alone = packed.filter(F.col("length") == length).select("sequence_id", "ids", F.array(F.struct(*place)).alias("pieces"))
     parts = F.array_sort(F.collect_list(F.struct(*place, "ids"))).alias("parts")
     pieces = F.transform("parts", lambda part: F.struct(*(part[name].alias(name) for name in place)))
-    return packed.groupBy("sequence_id").agg(parts).select("sequence_id", F.flatten("parts.ids").alias("ids"), pieces.alias("pieces"))
+    shared = packed.filter(F.col("length") < length).groupBy("sequence_id").agg(parts)
+    return shared.select("sequence_id", F.flatten("parts.ids").alias("ids"), pieces.alias("pieces")).unionByName(alone)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
