@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pharmacdm.llm.store import stored
 from pharmacdm.llm.tokens import TextTokenizer
+from pharmacdm.llm.words import text_slices
 
 #: Tokens in a sequence.
 LENGTH = 1024
@@ -26,7 +27,8 @@ def _pieces(tokenizer_path: str, length: int, end: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = TextTokenizer(tokenizer_path)
         task, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        slices = (batch.slice(part.start, part.stop - part.start) for batch in batches for part in text_slices(batch.column(1)))
+        for batch in slices:
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
                 ids = np.append(ids, np.uint32(end)).astype("<u4")
