@@ -36,27 +36,35 @@ def link_drug_reactions(
 
 
 def link_drug_indications(
-    drug_exposure: DataFrame, condition: DataFrame, options: Options = DEFAULT, by: Sequence[str] = ()
+    drug_exposure: DataFrame,
+    condition: DataFrame,
+    options: Options = DEFAULT,
+    by: Sequence[str] = (),
+    flag_unlinked: bool = False,
 ) -> DataFrame:
     """Each drug exposure paired with the conditions recorded as its own indications.
 
     Pairs match on report and drug sequence, so colliding concatenated keys do
     not pair (``join_on_source_key`` joins on the concatenated key instead).
+    ``flag_unlinked`` adds ``unlinked``: whether either row lacks a person.
     """
+    drug_exposure = drug_exposure.withColumn("_no_drug_person", F.col("person_id").isNull())
+    condition = condition.withColumn("_no_condition_person", F.col("person_id").isNull())
     if options.join_on_source_key:
-        drugs = drug_exposure.select(*by, F.col("drug_exposure_source_id").alias("_key"), "drug_exposure_id")
-        conds = condition.select(*by, F.col("condition_occurrence_source_id").alias("_key"), "condition_occurrence_id")
+        drugs = drug_exposure.select(*by, F.col("drug_exposure_source_id").alias("_key"), "drug_exposure_id", "_no_drug_person")
+        conds = condition.select(*by, F.col("condition_occurrence_source_id").alias("_key"), "condition_occurrence_id", "_no_condition_person")
         pairs = drugs.join(conds, [*by, "_key"])
     else:
-        drugs = drug_exposure.select(*by, "primaryid", "drug_seq", "drug_exposure_id")
-        conds = condition.select(*by, "primaryid", F.col("indi_drug_seq").alias("drug_seq"), "condition_occurrence_id")
+        drugs = drug_exposure.select(*by, "primaryid", "drug_seq", "drug_exposure_id", "_no_drug_person")
+        conds = condition.select(*by, "primaryid", F.col("indi_drug_seq").alias("drug_seq"), "condition_occurrence_id", "_no_condition_person")
         pairs = drugs.join(conds, [*by, "primaryid", "drug_seq"])
+    pairs = pairs.withColumn("unlinked", F.col("_no_drug_person") | F.col("_no_condition_person"))
     d, c = F.col("drug_exposure_id"), F.col("condition_occurrence_id")
     return both_directions(
         pairs,
         [F.lit(vocab.DOMAIN_DRUG), d, F.lit(vocab.DOMAIN_CONDITION), c, F.lit(vocab.DRUG_TO_INDICATION)],
         [F.lit(vocab.DOMAIN_CONDITION), c, F.lit(vocab.DOMAIN_DRUG), d, F.lit(vocab.INDICATION_TO_DRUG)],
-        by,
+        [*by, "unlinked"] if flag_unlinked else by,
     )
 
 
@@ -67,6 +75,6 @@ def build_fact_relationship(
     options: Options = DEFAULT,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    return link_drug_reactions(drug_exposure, observation, by=by).unionByName(
-        link_drug_indications(drug_exposure, condition, options, by)
-    )
+    """All links; ``unlinked`` marks those with a row that has no person, which a load rejects."""
+    reactions = link_drug_reactions(drug_exposure, observation, by=by).withColumn("unlinked", F.lit(False))
+    return reactions.unionByName(link_drug_indications(drug_exposure, condition, options, by, flag_unlinked=True))

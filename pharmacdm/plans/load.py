@@ -58,6 +58,13 @@ DOMAIN_OF = {
 }
 
 TARGET_TABLES = [*CDM_TABLES, "rejects"]
+# Tables of one group are written together, the groups one after another, so that a
+# stopped load never leaves persons without locations or edges without facts.
+WRITE_ORDER = [
+    ["location"],
+    ["person", "condition_occurrence", "death", "drug_exposure", "observation", "measurement"],
+    ["fact_relationship", "rejects"],
+]
 JOURNAL_SCHEMA = T.StructType(
     [
         T.StructField("load_batch", T.StringType()),
@@ -114,13 +121,27 @@ class CdmTarget:
         path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return bool(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
+    def filled_elsewhere(self, name: str) -> bool:
+        """Whether another tool wrote rows of table ``name``: files that lie in no batch folder."""
+        if not self.exists(name):
+            return False
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        return any(f.isFile() and f.getPath().getName()[0] not in "._" for f in found)
+
     def table(
         self, name: str, exclude_batch: str | list[str] | None = None, with_batch: bool = False
     ) -> DataFrame:
         """Rows of table ``name`` (empty when the table does not exist yet), optionally without some batches."""
         schema = self._schema(name)
         try:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
+            if BATCH_COL in schema.fieldNames() and self.filled_elsewhere(name):
+                batch = F.nullif(F.regexp_extract(F.col("_metadata.file_path"), f"/{BATCH_COL}=([^/]+)/", 1), F.lit(""))
+                plain = T.StructType([f for f in schema.fields if f.name != BATCH_COL])
+                df = self.spark.read.schema(plain).option("recursiveFileLookup", True).parquet(self.path(name))
+                df = df.select(*plain.fieldNames(), F.url_decode(batch).alias(BATCH_COL))
+            else:
+                df = self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException:
             df = self.spark.createDataFrame([], schema)
         if exclude_batch is not None and BATCH_COL in schema.fieldNames():
@@ -243,23 +264,7 @@ def reject_unlinked_rows(staged: dict[str, DataFrame]) -> DataFrame:
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    edges = staged["fact_relationship"]
-    bad = rejected_endpoints(staged)
-    touching = edges.join(
-        bad.select(F.col("domain").alias("domain_concept_id_1"), F.col("fact_id").alias("fact_id_1")),
-        ["domain_concept_id_1", "fact_id_1"],
-        "left_semi",
-    ).unionByName(
-        edges.join(
-            bad.select(F.col("domain").alias("domain_concept_id_2"), F.col("fact_id").alias("fact_id_2")),
-            ["domain_concept_id_2", "fact_id_2"],
-            "left_semi",
-        ).join(
-            bad.select(F.col("domain").alias("domain_concept_id_1"), F.col("fact_id").alias("fact_id_1")),
-            ["domain_concept_id_1", "fact_id_1"],
-            "left_anti",
-        )
-    )
+    touching = staged["fact_relationship"].filter("unlinked")
     edge_rows = touching.select(
         F.lit("fact_relationship").alias("table_name"),
         F.col("fact_id_1").alias("record_id"),
@@ -269,18 +274,12 @@ def reject_unlinked_rows(staged: dict[str, DataFrame]) -> DataFrame:
     return rows.unionByName(edge_rows)
 
 
-def rejected_endpoints(staged: dict[str, DataFrame]) -> DataFrame:
-    """(domain, fact_id) of every fact-table row without a person."""
-    parts = [
-        staged[name].filter(F.col("person_id").isNull()).select(
-            F.lit(domain).alias("domain"), F.col(ID_COLUMNS[name]).alias("fact_id")
-        )
-        for name, domain in DOMAIN_OF.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def reject_persons(person: DataFrame) -> DataFrame:
+    """Persons without an id."""
+    return person.filter(F.col("person_id").isNull()).select(
+        F.lit("person").alias("table_name"), F.lit(None).cast("bigint").alias("record_id"), F.lit("no_person").alias("reason"),
+        *_batch(person),
+    )
 
 
 def shift_edges(edges: DataFrame, offsets: dict[str, int]) -> DataFrame:
@@ -372,16 +371,8 @@ def prepare_load(
         if id_col:
             df = offset_ids(df, id_col, offsets[name])
         out[name] = df.select(*CDM_SCHEMAS[name].fieldNames(), *_batch(df))
-    bad = rejected_endpoints(staged)
-    edges = staged["fact_relationship"]
-    for side in ("1", "2"):
-        edges = edges.join(
-            bad.select(F.col("domain").alias(f"domain_concept_id_{side}"), F.col("fact_id").alias(f"fact_id_{side}")),
-            [f"domain_concept_id_{side}", f"fact_id_{side}"],
-            "left_anti",
-        )
-    out["fact_relationship"] = shift_edges(edges, offsets)
-    out["rejects"] = reject_unlinked_rows(staged)
+    out["fact_relationship"] = shift_edges(staged["fact_relationship"].filter(~F.col("unlinked")), offsets)
+    out["rejects"] = reject_unlinked_rows(staged).unionByName(reject_persons(staged["person"]))
     return out
 
 
@@ -465,6 +456,9 @@ def load_batch(
     reloaded = reloaded_persons(staged["person"], existing)
     if reloaded is not None and reloaded.limit(1).count() > 0:
         raise ReloadedCaseError(f"batch {batch!r} holds persons already in the target")
+    foreign = [name for name in CDM_TABLES if target.filled_elsewhere(name)]
+    if foreign:
+        raise ValueError(f"{', '.join(foreign)} under {target.root} hold files of another tool; add to them with plans.append")
     existing_location = (
         target.table("location", exclude_batch=batches) if options.reuse_locations and target.exists("location") else None
     )
@@ -484,8 +478,6 @@ def load_batch(
 
         return run
 
-    # A stopped load never leaves persons without locations or edges without facts.
-    last = ["fact_relationship", "rejects"]
-    for wave in (["location"], [n for n in TARGET_TABLES if n != "location" and n not in last], last):
+    for wave in WRITE_ORDER:
         run_concurrently({name: task(name) for name in wave})
     return offsets

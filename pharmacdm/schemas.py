@@ -128,7 +128,9 @@ STAGED_SCHEMAS: dict[str, T.StructType] = {
         + _struct("drug_exposure_source_id bigint, primaryid string, drug_seq string").fields
     ),
     "observation": CDM_SCHEMAS["observation"],
-    "fact_relationship": CDM_SCHEMAS["fact_relationship"],
+    "fact_relationship": T.StructType(
+        CDM_SCHEMAS["fact_relationship"].fields + [T.StructField("unlinked", T.BooleanType())]
+    ),
     "measurement": CDM_SCHEMAS["measurement"],
 }
 

@@ -29,7 +29,7 @@ def test_ids_are_one_to_n(staged, table, id_col):
 
 
 def test_edges_have_reverse_and_count_law(staged):
-    edges = [tuple(r) for r in staged["fact_relationship"].collect()]
+    edges = [tuple(r) for r in staged["fact_relationship"].drop("unlinked").collect()]
     forward = Counter((d1, f1, d2, f2) for d1, f1, d2, f2, _ in edges)
     backward = Counter((d2, f2, d1, f1) for d1, f1, d2, f2, _ in edges)
     assert forward == backward
