@@ -8,6 +8,7 @@ from pharmacdm.jobs import context
 from pharmacdm.jobs.standard import date_sql
 from pharmacdm.plans.standardize import STANDARD_DEMO_SQL
 from pharmacdm.plans import analytics as an
+from pharmacdm.plans import signals
 
 
 def _s(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -24,6 +25,12 @@ def disproportionality_signals(spark: SparkSession, source: str) -> DataFrame:
     return an.disproportionality_signals(s["drug_exposure"], s["observation"])
 
 
+def first_signal_quarter(spark: SparkSession, source: str) -> DataFrame:
+    """The quarter in which each drug-reaction pair first became a signal."""
+    standard, staged = context.layers(spark, source)
+    return signals.first_signal_quarter(staged["drug_exposure"], staged["observation"], standard["standard_demo"])
+
+
 def ebgm_signal_scores(spark: SparkSession, source: str) -> DataFrame:
     s = _s(spark, source)
     return an.ebgm_signal_scores(s["drug_exposure"], s["observation"])

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from pharmacdm.jobs import context
 from pharmacdm.plans import convert as conv
-from pharmacdm.plans import links, load, transform
+from pharmacdm.plans import links, load, periods, transform
 from pharmacdm.jobs import standard as standard_jobs
 from pharmacdm.jobs.standard import as_long_sql, date_sql
 from pharmacdm.plans import standardize as std_plans
 from pharmacdm.schemas import CDM_SCHEMAS
 from pharmacdm.session import new_workspace
+from pharmacdm.sources.sinks import read_layer, write_layer
 
 
 def _staged(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -185,6 +186,22 @@ def load_quarterly_batches(spark: SparkSession, source: str) -> DataFrame:
     return conv.load_quarterly_batches(spark, context.inputs(spark, source), f"{work}/target", f"{work}/layers")
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored as table ``name`` in a folder of its own and read back."""
+    work = new_workspace(spark, name)
+    write_layer(df, work, name)
+    return read_layer(spark, work, name, df.schema)
+
+
+def build_drug_eras(spark: SparkSession, source: str) -> DataFrame:
+    """The CDM drug_era table: continuous use of a drug by a person."""
+    return _written(spark, periods.build_drug_eras(context.staged(spark, source)["drug_exposure"]), "drug_era")
+
+
+def build_observation_periods(spark: SparkSession, source: str) -> DataFrame:
+    """The CDM observation_period table: the span of recorded dates of each person."""
+    return _written(spark, periods.build_observation_periods(context.staged(spark, source)), "observation_period")
+
 
 # SQL (DuckDB) stating what the staged-table jobs return, over the input tables
 # registered as views under their own names.

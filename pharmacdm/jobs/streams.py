@@ -15,6 +15,7 @@ from pharmacdm.jobs import context
 from pharmacdm.session import new_workspace
 from pharmacdm.sources.sinks import read_layer, write_layer
 from pharmacdm.streaming import demo_stream as ds
+from pharmacdm.streaming import weekly_reports as weekly
 
 
 def demo_source(spark: SparkSession, source: str) -> DataFrame:
@@ -46,10 +47,20 @@ def stream_quarterly_report_counts(spark: SparkSession, source: str) -> DataFram
     return ds.current_quarterly_counts(spark, log)
 
 
+def _weekly_reports(spark: SparkSession, source: str) -> DataFrame:
+    work = new_workspace(spark, "stream-weeks")
+    weekly.count_weeks(demo_source(spark, source), f"{work}/state", f"{work}/checkpoint").awaitTermination()
+    return weekly.weekly_reports(spark, f"{work}/state")
+
+
 def stream_late_report_watermark(spark: SparkSession, source: str) -> DataFrame:
-    """Report rows per receipt week, dropping rows later than a 30-day watermark."""
-    log = _run(spark, ds.weekly_updates(demo_source(spark, source)), "stream-weeks")
-    return ds.current_weekly_counts(spark, log)
+    """Report rows per receipt week without those that arrive later than the watermark of their load allows."""
+    return _weekly_reports(spark, source).filter("n_rows > 0").select("week_start", "n_rows")
+
+
+def stream_weekly_distinct_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct reports per receipt week, and the rows that came too late to count."""
+    return _weekly_reports(spark, source).select("week_start", "n_reports", "n_late_rows")
 
 
 def stream_upsert_person(spark: SparkSession, source: str) -> DataFrame:

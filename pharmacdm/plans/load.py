@@ -441,6 +441,7 @@ def load_batch(
     options: Options = DEFAULT,
     stop_after: int | None = None,
     check: bool = True,
+    replacing: bool = False,
 ) -> dict[str, int]:
     """Load staged tables into ``target`` as ``batch``; returns the frozen offsets.
 
@@ -448,11 +449,11 @@ def load_batch(
     column: all those batches then load in one pass, with the ids they would
     get loaded one after another.  Raises ``ReloadedCaseError`` before any
     write when a person of the load is already in the target (outside the
-    partitions being replaced).
+    partitions being replaced), unless the caller is ``replacing`` those persons.
     """
     batches = [batch] if isinstance(batch, str) else list(batch)
     offsets = target.offsets(batches, options)
-    existing = target.table("person", exclude_batch=batches) if target.exists("person") else None
+    existing = target.table("person", exclude_batch=batches) if target.exists("person") and not replacing else None
     reloaded = reloaded_persons(staged["person"], existing)
     if reloaded is not None and reloaded.limit(1).count() > 0:
         raise ReloadedCaseError(f"batch {batch!r} holds persons already in the target")

@@ -108,36 +108,6 @@ def current_quarterly_counts(spark: SparkSession, log_path: str) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------------- receipt weeks with a watermark
-
-
-def weekly_updates(stream: DataFrame, delay: str = "30 days") -> DataFrame:
-    """Report rows per receipt week; rows older than the watermark allows are dropped.
-
-    Event time is the FDA receipt date.  The watermark trails the latest
-    receipt date seen in earlier micro-batches by ``delay``.  A week whose end
-    falls behind the watermark is closed and its state removed after that
-    micro-batch; rows for a closed week that arrive later are dropped, which
-    keeps the state bounded.  Rows within ``delay`` are always counted; a late
-    row whose week is still open is counted too (Spark guarantees the bound in
-    that direction only).
-    """
-    received = stream.withColumn("received", rules.parse_report_date(F.col("fda_dt")).cast("timestamp")).filter(
-        F.col("received").isNotNull()
-    )
-    return (
-        received.withWatermark("received", delay)
-        .groupBy(F.window("received", "7 days"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.col("window.start").alias("week_start"), F.col("window.end").alias("week_end"), "n_rows")
-    )
-
-
-def current_weekly_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    log = spark.read.parquet(log_path)
-    return _latest(log, ["week_start"], [F.col(BATCH_ID).desc()]).select("week_start", "week_end", "n_rows")
-
-
 # ----------------------------------------------------------------- one person per case
 
 

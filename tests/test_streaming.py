@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from pharmacdm.functions import rules
 from pharmacdm.operators.relational import latest_per_key
 from pharmacdm.sources.inputs import read_table
 from pharmacdm.streaming import demo_stream as ds
+from pharmacdm.streaming import weekly_reports as weekly
 
 
 def _deliver(df, folder: str, part: int) -> None:
@@ -67,18 +70,69 @@ def test_person_upsert_equals_batch_merge(spark, data_dir, workdir):
     assert len(expected) == len({r[0] for r in expected})
 
 
-def test_watermark_drops_rows_that_arrive_too_late(spark, workdir):
+def _weeks(rows):
+    """Distinct reports in time, rows in time and late rows by week, load after load."""
+    loads = {}
+    for r in rows:
+        if r["received"]:
+            loads.setdefault((r["_ingest_ts"].year, (r["_ingest_ts"].month - 1) // 3), []).append(r)
+    weeks, latest = {}, None
+    for _, load in sorted(loads.items()):
+        mark = latest and latest - dt.timedelta(28)
+        for r in load:
+            monday = r["received"] - dt.timedelta(r["received"].weekday())
+            reports, counts = weeks.setdefault(monday, (set(), [0, 0]))
+            late = mark is not None and monday + dt.timedelta(6) < mark
+            counts[late] += 1
+            if not late:
+                reports.add(r["primaryid"])
+        latest = max([r["received"] for r in load] + [latest or dt.date.min])
+    return {monday: (len(reports), *counts) for monday, (reports, counts) in weeks.items()}
+
+
+def test_weekly_reports_by_load(spark, data_dir, workdir):
+    """One file, files that cut loads in two, and a stop in between all give the plain version's counts."""
+    demo = read_table(spark, os.path.join(data_dir, "odd"), "demo")
+    rows = demo.select("primaryid", "_ingest_ts", "_ingest_seq", rules.parse_report_date(F.col("fda_dt")).alias("received")).collect()
+    expected = _weeks(rows)
+    assert sum(late for _, _, late in expected.values()) > 0
+    order = sorted((r["_ingest_ts"], r["_ingest_seq"]) for r in rows)
+    cuts = [order[len(order) * i // 4] for i in (1, 2, 3)]
+
+    def found(state):
+        return {r["week_start"]: (r["n_reports"], r["n_rows"], r["n_late_rows"]) for r in weekly.weekly_reports(spark, state).collect()}
+
+    def count(name):
+        stream = ds.read_demo_stream(spark, f"{workdir}/{name}/*")
+        weekly.count_weeks(stream, f"{workdir}/{name}-state", f"{workdir}/{name}-checkpoint").awaitTermination()
+        return found(f"{workdir}/{name}-state")
+
+    _deliver(demo, f"{workdir}/whole", 0)
+    assert count("whole") == expected
+    place = F.struct("_ingest_ts", "_ingest_seq")
+    part = sum((place >= F.struct(F.lit(ts), F.lit(seq).cast("bigint"))).cast("int") for ts, seq in cuts)
+    for i in range(4):
+        _deliver(demo.filter(part == i), f"{workdir}/parts", i)
+        if i in (1, 3):
+            partly = count("parts")
+    assert partly == expected and count("parts") == expected
+    # Of closed weeks no report ids are kept.
+    kept = spark.read.parquet(f"{workdir}/parts-state/open/3").agg(F.min("week_start")).first()[0]
+    assert kept > min(expected)
+
+
+def test_late_rows_of_made_up_deliveries(spark, workdir):
     from tests.golden import frame
 
-    arrivals = f"{workdir}/weeks"
     columns = ["primaryid", "caseid", "fda_dt", "_ingest_seq"]
-    # Made-up deliveries: receipt dates move forward, then two old reports arrive.
-    _deliver(frame(spark, "demo", columns, [("11", "1", "20140106", 1), ("12", "1", "20140301", 2)]), arrivals, 0)
-    _deliver(frame(spark, "demo", columns, [("15", "1", "20140302", 5)]), arrivals, 1)
-    _deliver(frame(spark, "demo", columns, [("13", "1", "20140107", 3), ("14", "1", "20140225", 4)]), arrivals, 2)
-    stream = ds.read_demo_stream(spark, f"{arrivals}/*")
-    ds.run_to_log(ds.weekly_updates(stream, delay="30 days"), f"{workdir}/wlog", f"{workdir}/wck").awaitTermination()
-    counts = {r["week_start"].date().isoformat(): r["n_rows"] for r in ds.current_weekly_counts(spark, f"{workdir}/wlog").collect()}
-    # The first delivery moves the watermark to 30 January and the second closes the
-    # week of 7 January, so report 13 is dropped; report 14 (25 February) still counts.
-    assert counts == {"2014-01-02": 1, "2014-02-27": 2, "2014-02-20": 1}
+    loads = [
+        ("2014-01-15", [("11", "1", "20140106", 1), ("12", "1", "20140301", 2)]),
+        # The watermark is 1 February: the week of 7 January is closed, that of 25 February is open.
+        ("2014-04-15", [("13", "1", "20140107", 3), ("14", "1", "20140225", 4), ("14", "1", "20140226", 5)]),
+    ]
+    for i, (day, rows) in enumerate(loads):
+        _deliver(frame(spark, "demo", columns, rows).withColumn("_ingest_ts", F.lit(day).cast("timestamp")), f"{workdir}/weeks", i)
+    stream = ds.read_demo_stream(spark, f"{workdir}/weeks/*")
+    weekly.count_weeks(stream, f"{workdir}/state", f"{workdir}/checkpoint").awaitTermination()
+    found = {str(r["week_start"]): (r["n_rows"], r["n_reports"], r["n_late_rows"]) for r in weekly.weekly_reports(spark, f"{workdir}/state").collect()}
+    assert found == {"2014-01-06": (1, 1, 1), "2014-02-24": (3, 2, 0)}
