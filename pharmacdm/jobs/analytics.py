@@ -8,7 +8,7 @@ from pharmacdm.jobs import context
 from pharmacdm.jobs.standard import date_sql
 from pharmacdm.plans.standardize import STANDARD_DEMO_SQL
 from pharmacdm.plans import analytics as an
-from pharmacdm.plans import signals
+from pharmacdm.plans import duplicates, signals
 
 
 def _s(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -113,6 +113,20 @@ def exposed_persons_by_country(spark: SparkSession, source: str) -> DataFrame:
     return an.exposed_persons_by_country(s["drug_exposure"], s["person"], s["location"])
 
 
+def reporter_country_by_drug(spark: SparkSession, source: str) -> DataFrame:
+    """Exposed persons per drug concept and reporter country."""
+    standard, staged = context.layers(spark, source)
+    return an.reporter_country_by_drug(staged["drug_exposure"], standard["standard_demo"])
+
+
+def find_duplicate_cases(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of reports that may describe one event under two case numbers."""
+    standard = context.standard(spark, source)
+    return duplicates.find_duplicate_cases(
+        standard["standard_demo"], standard["standard_drug"], context.inputs(spark, source)["standard_case_outcome"]
+    )
+
+
 def outcome_mix_by_reaction(spark: SparkSession, source: str) -> DataFrame:
     return an.outcome_mix_by_reaction(_s(spark, source)["observation"])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pharmacdm.jobs import context
 from pharmacdm.plans import convert as conv
-from pharmacdm.plans import links, load, periods, transform
+from pharmacdm.plans import checks, links, load, periods, transform
 from pharmacdm.jobs import standard as standard_jobs
 from pharmacdm.jobs.standard import as_long_sql, date_sql
 from pharmacdm.plans import standardize as std_plans
@@ -172,7 +172,7 @@ def convert_faers_to_cdm(spark: SparkSession, source: str) -> DataFrame:
 def convert_into_filled_target(spark: SparkSession, source: str) -> DataFrame:
     """Convert the even-digit reports into an empty target, then the others into it."""
     counts, _, _ = context.filled(spark, source)
-    return counts
+    return counts.filter("table_name <> 'rejects'")
 
 
 def restart_convert_after_stop(spark: SparkSession, source: str) -> DataFrame:
@@ -186,6 +186,12 @@ def load_quarterly_batches(spark: SparkSession, source: str) -> DataFrame:
     return conv.load_quarterly_batches(spark, context.inputs(spark, source), f"{work}/target", f"{work}/layers")
 
 
+def check_loaded_cdm(spark: SparkSession, source: str) -> DataFrame:
+    """Broken references, missing values and impossible dates in the loaded CDM tables."""
+    target, _ = context.converted(spark, source)
+    return checks.check_cdm({name: target.table(name) for name in CDM_SCHEMAS})
+
+
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` stored as table ``name`` in a folder of its own and read back."""
     work = new_workspace(spark, name)

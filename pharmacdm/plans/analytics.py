@@ -472,6 +472,17 @@ def exposed_persons_by_country(drug_exposure: DataFrame, person: DataFrame, loca
     )
 
 
+def reporter_country_by_drug(drug_exposure: DataFrame, standard_demo: DataFrame) -> DataFrame:
+    """Distinct exposed persons per drug concept and reporter country, which shows who reports a signal.
+
+    A person with reports from several countries counts under each; NULL is a
+    country of its own and also takes persons without a report row.
+    """
+    countries = standard_demo.select(rules.as_long(F.col("caseid")).alias("person_id"), "reporter_country").distinct()
+    persons = _exposed(drug_exposure).select("person_id", "drug_concept_id").distinct()
+    return persons.join(countries, "person_id", "left").groupBy("drug_concept_id", "reporter_country").agg(F.count(F.lit(1)).alias("n_persons"))
+
+
 def outcome_mix_by_reaction(observation: DataFrame) -> DataFrame:
     """For each reaction concept: persons with it, and how many of them had each outcome code.
 

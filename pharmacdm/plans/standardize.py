@@ -51,11 +51,12 @@ def standardize_demo(demo: DataFrame, cases: DataFrame, casedemo: DataFrame, opt
 def dedupe_drug(drug: DataFrame, cases: DataFrame) -> DataFrame:
     """Survivor drug rows, one per (``primaryid``, ``drug_seq``), the one loaded last.
 
-    Rows with NULL ``drug_seq`` are all kept; ``drug_seq`` compares as exact text.
+    Rows with NULL ``drug_seq`` are all kept, each under its own load number, so the
+    largest input is read once; ``drug_seq`` compares as exact text.
     """
-    survivors = keep_survivors(drug, cases)
-    with_seq = latest_per_key(survivors.filter(F.col("drug_seq").isNotNull()), ["primaryid", "drug_seq"])
-    return with_seq.unionByName(survivors.filter(F.col("drug_seq").isNull()))
+    own = F.when(F.col("drug_seq").isNull(), F.col("_ingest_seq"))
+    survivors = keep_survivors(drug, cases).withColumn("_own", own)
+    return latest_per_key(survivors, ["primaryid", "drug_seq", "_own"]).select(*drug.columns)
 
 
 def attach_drug_concepts(drug: DataFrame, mapping: DataFrame) -> DataFrame:
