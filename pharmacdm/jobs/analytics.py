@@ -31,6 +31,12 @@ def first_signal_quarter(spark: SparkSession, source: str) -> DataFrame:
     return signals.first_signal_quarter(staged["drug_exposure"], staged["observation"], standard["standard_demo"])
 
 
+def drug_interaction_signals(spark: SparkSession, source: str) -> DataFrame:
+    """Reactions reported more often with two drugs together than with one of them."""
+    s = _s(spark, source)
+    return signals.drug_interaction_signals(s["drug_exposure"], s["observation"])
+
+
 def ebgm_signal_scores(spark: SparkSession, source: str) -> DataFrame:
     s = _s(spark, source)
     return an.ebgm_signal_scores(s["drug_exposure"], s["observation"])

@@ -1,4 +1,4 @@
-"""When drug-reaction pairs became safety signals as reports accumulated."""
+"""When drug-reaction pairs became safety signals, and reactions that go with two drugs taken together."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pharmacdm.functions import rules
+from pharmacdm.operators.relational import skew_safe_join
 from pharmacdm.plans.analytics import person_drugs, person_reactions
 
 
@@ -76,3 +77,57 @@ def first_signal_quarter(drug_exposure: DataFrame, observation: DataFrame, stand
     return first.select(
         "drug_concept_id", "reaction_concept_id", F.col("first.quarter").alias("first_quarter"), *(F.col(f"first.{x}").alias(x) for x in "abcd")
     )
+
+
+def drug_interaction_signals(drug_exposure: DataFrame, observation: DataFrame, min_persons: int = 3) -> DataFrame:
+    """How much more often persons taking two drugs report a reaction than those taking only one of them.
+
+    A triple of two drugs and a reaction that ``min_persons`` persons share can only
+    consist of pairs that as many persons share.  So drug-reaction pairs are counted first,
+    then drug pairs among the drugs that are left, and only persons of frequent pairs
+    meet their reactions.  A person with very many drugs is dealt over several tasks.
+    """
+    drugs = person_drugs(drug_exposure).select("person_id", "drug_concept_id")
+    reactions = person_reactions(observation).select("person_id", "reaction_concept_id")
+    drugs = drugs.join(reactions, "person_id", "left_semi")
+    enough = F.col("persons") >= min_persons
+    persons = F.count(F.lit(1)).alias("persons")
+
+    reported = skew_safe_join(drugs, reactions, ["person_id"], "drug_concept_id", "reaction_concept_id")
+    with_reaction = reported.groupBy("drug_concept_id", "reaction_concept_id").agg(persons).filter(enough)
+    reported = reported.join(with_reaction.drop("persons"), ["drug_concept_id", "reaction_concept_id"], "left_semi")
+
+    def of(side: int, df: DataFrame, count: str = "persons") -> DataFrame:
+        return df.withColumnsRenamed({"drug_concept_id": f"drug_concept_id_{side}", "persons": count})
+
+    taken = drugs.join(with_reaction, "drug_concept_id", "left_semi")
+    together = skew_safe_join(of(1, taken), of(2, taken), ["person_id"], "drug_concept_id_1", "drug_concept_id_2", part_rows=1024)
+    together = together.filter("drug_concept_id_1 < drug_concept_id_2")
+    pair = ["drug_concept_id_1", "drug_concept_id_2"]
+    n_both = together.groupBy(*pair).agg(persons).filter(enough).withColumnRenamed("persons", "n_both")
+    triples = (
+        together.join(n_both, pair)
+        .join(of(1, reported), ["person_id", "drug_concept_id_1"])
+        .join(of(2, reported), ["person_id", "drug_concept_id_2", "reaction_concept_id"])
+        .groupBy(*pair, "reaction_concept_id", "n_both")
+        .agg(persons)
+        .filter(enough)
+        .withColumnRenamed("persons", "n_both_reaction")
+    )
+    n_drug = drugs.groupBy("drug_concept_id").agg(persons)
+    for side in (1, 2):
+        triples = triples.join(of(side, n_drug, f"n_{side}"), f"drug_concept_id_{side}").join(
+            of(side, with_reaction, f"n_{side}_reaction"), [f"drug_concept_id_{side}", "reaction_concept_id"]
+        )
+    counts = triples.select(
+        *pair, "reaction_concept_id", "n_both", "n_both_reaction",
+        (F.col("n_1") - F.col("n_both")).alias("n_first"), (F.col("n_1_reaction") - F.col("n_both_reaction")).alias("n_first_reaction"),
+        (F.col("n_2") - F.col("n_both")).alias("n_second"), (F.col("n_2_reaction") - F.col("n_both_reaction")).alias("n_second_reaction"),
+    )
+
+    def rate(group: str) -> Column:
+        """NULL for a group without persons; ``greatest`` passes over it."""
+        return F.when(F.col(group) > 0, F.col(f"{group}_reaction") / F.col(group))
+
+    alone = F.greatest(rate("n_first"), rate("n_second"))
+    return counts.withColumn("ratio", F.when(alone > 0, rate("n_both") / alone))

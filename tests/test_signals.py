@@ -1,11 +1,12 @@
-"""First signal quarters against a plain version that counts every quarter anew."""
+"""Signals against plain versions that count every group of persons anew."""
 
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 from pharmacdm.functions import vocab
-from pharmacdm.plans.signals import first_signal_quarter
+from pharmacdm.plans.signals import drug_interaction_signals, first_signal_quarter
 
 DATES = {"2013Q1": "20130105", "2013Q2": "20130630", "2013Q4": "20131001", "2014Q1": "20140301"}
 
@@ -56,3 +57,32 @@ def test_first_signals(spark):
 def test_no_persons(spark):
     drugs, reactions, demo = _frames(spark, [(1, "2013Q1", [1], [2])])
     assert first_signal_quarter(drugs.limit(0), reactions, demo).count() == 0
+
+
+def _interactions(persons):
+    """Every two drugs and reaction that three persons share, by looking at all persons each time."""
+    population = [(set(d), set(r)) for _, _, d, r in persons if d and r]
+    found = []
+    for one, two in combinations(sorted({d for taken, _ in population for d in taken}), 2):
+        groups = [[r for d, r in population if (one in d, two in d) == of] for of in ((True, True), (True, False), (False, True))]
+        for reaction in {r for had in groups[0] for r in had}:
+            counts = [(len(group), sum(reaction in had for had in group)) for group in groups]
+            if counts[0][1] >= 3:
+                alone = max((hits / size for size, hits in counts[1:] if size), default=0)
+                ratio = counts[0][1] / counts[0][0] / alone if alone else None
+                found.append((one, two, reaction, *counts[0], *counts[1], *counts[2], ratio and round(ratio, 9)))
+    return sorted(found, key=lambda row: row[:3])
+
+
+def test_interactions(spark):
+    rng = random.Random(5)
+    persons = [(p, None, rng.sample(range(1, 8), rng.randrange(5)) * 2, rng.sample(range(20, 26), rng.randrange(4))) for p in range(120)]
+    persons += [(200 + i, None, [50, 51], [60, 20]) for i in range(3)]  # nobody takes one of these alone
+    persons += [(300 + i, None, [52, 53][: 2 - i // 3], [61][: 1 - i // 3]) for i in range(5)]  # alone without the reaction
+    persons.append((400, None, list(range(1, 1500)), list(range(20, 30))))  # more drugs than one part holds
+    drugs, reactions, _ = _frames(spark, persons)
+    rows = drug_interaction_signals(drugs, reactions).collect()
+    found = sorted(((*row[:-1], row.ratio and round(row.ratio, 9)) for row in rows), key=lambda row: row[:3])
+    small = [(p, q, [d for d in taken if d < 100], had) for p, q, taken, had in persons]
+    assert found == _interactions(small) and {row[-1] for row in found if row[0] >= 50} >= {None}
+    assert drug_interaction_signals(drugs.limit(0), reactions).count() == 0
