@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pharmacdm.llm.trees import Tree, fit_tree, value
 # Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|textarea|select|button|svg|math|iframe|object|title"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})(?=[\s/>]).*?(?:</(?P=hidden)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|(?P<text>[^<]+|<)",
+    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})(?=[\s/>]).*?(?:</(?P=hidden)\s*>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|(?P<text>[^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
 # Elements inside a line of text; all others begin a new block.
@@ -31,35 +32,45 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _LEFT_OUT = frozenset("nav header footer aside form menu dialog".split())
 _ARTICLE = frozenset("article main".split())
 _NAME = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_LEFT_OUT_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banner|sponsor(?:ed)?|promo|nav(?:bar|igation)?|menu|breadcrumbs?|header|masthead|footer|sidebar|aside|widget|related|share|social|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|disqus|respond|login|search|complementary|contentinfo|alert|pagination|pager|toc|skip)(?:$|[\s_-])",
-    re.IGNORECASE,
+_WORD_END = re.compile("[-_]+")
+# Words in names of elements that hold no part of the article.
+_LEFT_OUT_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs header masthead "
+    "footer sidebar aside widget related share social cookie cookies consent notice popup modal newsletter subscribe comment comments replies disqus respond "
+    "login search complementary contentinfo alert pagination pager toc skip".split()
 )
+# Words that say nothing about what a named element holds.
+_NEUTRAL_WORDS = frozenset("area bar block body bottom box container content group holder inner item items link links list outer section slot text title top unit wrap wrapper".split())
 # Words that make a name one of the page's layout: no-sidebar may stand at the element around everything.
-_LAYOUT_NAME = re.compile(
-    r"(?:^|[_-])(?:no|has|have|with|without|left|right|both|one|two|full|hide|show|is|single|sticky|fixed|transparent|open|closed|enabled|disabled|layout|page)(?:$|[_-])",
-    re.IGNORECASE,
+_LAYOUT_WORDS = frozenset(
+    "no has have with without left right both one two full hide show is single sticky fixed transparent open closed enabled disabled layout page".split()
 )
-_ARTICLE_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main)(?:$|[\s_-])", re.IGNORECASE)
+_ARTICLE_WORDS = frozenset("article content post entry story main".split())
+# Elements that end where the next of them begins.
+_ITEMS = frozenset("li dt dd td th".split())
+
+#: Parts of a page: left out by its name, beside an article, text of a page that marks no article, and article.
+LEFT_OUT, BESIDE, UNMARKED, ARTICLE = -1, 0, 1, 2
 
 #: Invented blocks: words, linked share, words and linked share of the block before and of that after,
-#: part of the page (-1 left out by its name, 1 article, 0 neither), and whether the block is main text.
+#: part of the page, and whether the block is main text.
 EXAMPLES = (
-    (120, 0.02, 9, 0.0, 80, 0.0, 1, 1), (40, 0.0, 120, 0.0, 60, 0.1, 1, 1), (6, 0.0, 1, 1.0, 90, 0.0, 1, 1), (2, 0.0, 60, 0.0, 45, 0.0, 1, 1),
-    (1, 0.0, 0, 0.0, 0, 0.0, 1, 1), (12, 0.3, 50, 0.0, 0, 0.0, 1, 1), (3, 0.0, 2, 0.0, 4, 0.0, 1, 1), (70, 0.45, 30, 0.0, 20, 0.0, 1, 1),
-    (4, 1.0, 80, 0.0, 5, 1.0, 1, 0), (5, 1.0, 4, 1.0, 3, 1.0, 1, 0), (9, 0.9, 5, 1.0, 0, 0.0, 1, 0), (3, 1.0, 60, 0.0, 0, 0.0, 1, 0),
-    (1, 1.0, 0, 0.0, 1, 1.0, -1, 0), (30, 0.0, 1, 1.0, 9, 0.0, -1, 0), (14, 0.0, 70, 0.0, 0, 0.0, -1, 0), (90, 0.0, 20, 0.0, 60, 0.0, -1, 0),
-    (6, 0.5, 80, 0.0, 2, 1.0, -1, 0), (25, 0.1, 3, 0.0, 30, 0.0, -1, 0), (2, 0.0, 1, 0.0, 2, 0.0, -1, 0), (150, 0.02, 90, 0.0, 90, 0.0, -1, 0),
-    (90, 0.0, 20, 0.0, 10, 0.0, -1, 0), (200, 0.0, 0, 0.0, 3, 0.0, -1, 0), (65, 0.1, 150, 0.0, 0, 0.0, -1, 0), (45, 0.0, 45, 0.0, 45, 0.0, -1, 0),
-    (75, 0.0, 8, 0.0, 12, 0.2, -1, 0), (20, 0.0, 110, 0.0, 130, 0.0, -1, 0), (58, 0.0, 2, 1.0, 200, 0.0, -1, 0), (10, 0.0, 64, 0.0, 95, 0.0, -1, 0),
-    (8, 0.0, 7, 0.0, 5, 0.0, 1, 1), (15, 0.1, 3, 0.0, 12, 0.0, 1, 1), (24, 0.0, 0, 0.0, 7, 0.0, 1, 1), (5, 0.0, 11, 0.0, 0, 0.0, 1, 1),
-    (12, 0.0, 20, 0.0, 9, 0.0, 0, 1), (14, 0.1, 12, 0.0, 16, 0.0, 0, 1), (30, 0.0, 0, 0.0, 0, 0.0, 0, 1), (11, 0.0, 0, 0.0, 25, 0.0, 0, 1),
-    (20, 0.0, 50, 0.0, 6, 1.0, 1, 1), (5, 0.0, 40, 0.0, 4, 1.0, 1, 1), (45, 0.0, 9, 0.0, 12, 1.0, 1, 1), (3, 0.0, 8, 1.0, 5, 1.0, 1, 1),
-    (30, 0.0, 40, 0.0, 5, 1.0, 0, 1), (12, 0.0, 60, 0.0, 3, 1.0, 0, 1), (30, 0.0, 2, 0.0, 2, 0.0, 0, 1), (25, 0.0, 1, 1.0, 1, 1.0, 0, 1),
-    (60, 0.02, 5, 0.0, 70, 0.0, 0, 1), (35, 0.1, 60, 0.0, 40, 0.0, 0, 1), (18, 0.0, 45, 0.0, 50, 0.1, 0, 1), (95, 0.2, 2, 1.0, 3, 1.0, 0, 1),
-    (5, 0.0, 40, 0.0, 60, 0.0, 0, 1), (7, 0.0, 2, 1.0, 80, 0.0, 0, 1), (4, 0.0, 35, 0.0, 50, 0.0, 0, 1), (22, 0.0, 3, 0.0, 4, 0.0, 0, 1),
-    (3, 1.0, 2, 1.0, 4, 1.0, 0, 0), (2, 0.0, 1, 1.0, 2, 1.0, 0, 0), (5, 0.0, 3, 1.0, 4, 0.5, 0, 0), (40, 0.8, 30, 0.9, 20, 1.0, 0, 0),
-    (6, 0.0, 4, 0.0, 3, 0.0, 0, 0), (3, 0.0, 0, 0.0, 2, 1.0, 0, 0), (8, 0.6, 50, 0.0, 6, 1.0, 0, 0), (4, 0.0, 5, 0.0, 0, 0.0, 0, 0),
+    (120, 0.02, 9, 0.0, 80, 0.0, ARTICLE, 1), (6, 0.0, 1, 1.0, 90, 0.0, ARTICLE, 1), (1, 0.0, 0, 0.0, 0, 0.0, ARTICLE, 1), (70, 0.45, 30, 0.0, 20, 0.0, ARTICLE, 1),
+    (4, 1.0, 80, 0.0, 5, 1.0, ARTICLE, 1), (5, 1.0, 4, 1.0, 3, 1.0, ARTICLE, 1), (9, 0.9, 5, 1.0, 0, 0.0, ARTICLE, 1), (3, 1.0, 60, 0.0, 0, 0.0, ARTICLE, 1),
+    (3, 0.0, 8, 1.0, 5, 1.0, ARTICLE, 1), (20, 0.0, 50, 0.0, 6, 1.0, ARTICLE, 1), (2, 1.0, 0, 0.0, 40, 0.0, ARTICLE, 1), (40, 0.8, 30, 0.9, 20, 1.0, ARTICLE, 1),
+    (1, 1.0, 0, 0.0, 1, 1.0, LEFT_OUT, 0), (30, 0.0, 1, 1.0, 9, 0.0, LEFT_OUT, 0), (14, 0.0, 70, 0.0, 0, 0.0, LEFT_OUT, 0), (90, 0.0, 20, 0.0, 60, 0.0, LEFT_OUT, 0),
+    (6, 0.5, 80, 0.0, 2, 1.0, LEFT_OUT, 0), (25, 0.1, 3, 0.0, 30, 0.0, LEFT_OUT, 0), (2, 0.0, 1, 0.0, 2, 0.0, LEFT_OUT, 0), (150, 0.02, 90, 0.0, 90, 0.0, LEFT_OUT, 0),
+    (200, 0.0, 0, 0.0, 3, 0.0, LEFT_OUT, 0), (65, 0.1, 150, 0.0, 0, 0.0, LEFT_OUT, 0), (45, 0.0, 45, 0.0, 45, 0.0, LEFT_OUT, 0), (12, 0.0, 20, 0.0, 9, 0.0, LEFT_OUT, 0),
+    (12, 0.0, 20, 0.0, 9, 0.0, BESIDE, 1), (14, 0.1, 12, 0.0, 16, 0.0, BESIDE, 1), (30, 0.0, 0, 0.0, 0, 0.0, BESIDE, 1), (11, 0.0, 0, 0.0, 25, 0.0, BESIDE, 1),
+    (30, 0.0, 40, 0.0, 5, 1.0, BESIDE, 1), (12, 0.0, 60, 0.0, 3, 1.0, BESIDE, 1), (30, 0.0, 2, 0.0, 2, 0.0, BESIDE, 1), (25, 0.0, 1, 1.0, 1, 1.0, BESIDE, 1),
+    (60, 0.02, 5, 0.0, 70, 0.0, BESIDE, 1), (95, 0.2, 2, 1.0, 3, 1.0, BESIDE, 1), (5, 0.0, 40, 0.0, 60, 0.0, BESIDE, 1), (4, 0.0, 35, 0.0, 50, 0.0, BESIDE, 1),
+    (3, 1.0, 2, 1.0, 4, 1.0, BESIDE, 0), (2, 0.0, 1, 1.0, 2, 1.0, BESIDE, 0), (5, 0.0, 3, 1.0, 4, 0.5, BESIDE, 0), (40, 0.8, 30, 0.9, 20, 1.0, BESIDE, 0),
+    (6, 0.0, 4, 0.0, 3, 0.0, BESIDE, 0), (3, 0.0, 0, 0.0, 2, 1.0, BESIDE, 0), (8, 0.6, 50, 0.0, 6, 1.0, BESIDE, 0), (4, 0.0, 5, 0.0, 0, 0.0, BESIDE, 0),
+    (2, 0.0, 0, 0.0, 0, 0.0, UNMARKED, 1), (6, 0.0, 4, 0.0, 3, 0.0, UNMARKED, 1), (4, 0.0, 1, 1.0, 80, 0.0, UNMARKED, 1), (3, 0.0, 5, 0.0, 0, 0.0, UNMARKED, 1),
+    (1, 0.0, 60, 0.0, 1, 1.0, UNMARKED, 1), (90, 0.1, 2, 1.0, 3, 1.0, UNMARKED, 1), (8, 0.4, 30, 0.0, 6, 0.0, UNMARKED, 1), (2, 0.0, 1, 1.0, 2, 1.0, UNMARKED, 1),
+    (4, 1.0, 40, 0.0, 50, 0.0, UNMARKED, 1), (2, 1.0, 12, 0.1, 7, 0.0, UNMARKED, 1), (9, 0.8, 5, 0.0, 9, 0.2, UNMARKED, 1), (1, 1.0, 3, 0.0, 20, 0.0, UNMARKED, 1),
+    (1, 1.0, 0, 0.0, 1, 1.0, UNMARKED, 0), (2, 1.0, 1, 1.0, 3, 1.0, UNMARKED, 0), (3, 1.0, 2, 1.0, 6, 0.0, UNMARKED, 0), (2, 1.0, 60, 0.0, 2, 1.0, UNMARKED, 0),
+    (40, 0.8, 30, 0.9, 20, 1.0, UNMARKED, 0), (6, 0.9, 4, 1.0, 90, 0.0, UNMARKED, 0), (5, 1.0, 9, 0.0, 4, 1.0, UNMARKED, 0), (7, 1.0, 7, 1.0, 0, 0.0, UNMARKED, 0),
 )
 
 
@@ -68,21 +79,25 @@ def train_block_tree() -> Tree:
 
 
 def _part(tag: str, attributes: str, doubt: int, outer: int) -> int:
-    """-1 for an element whose content is left out, 1 for one that holds the article, else that of the element around it."""
-    if outer < 0 and doubt < 2 or tag in ("html", "body"):
+    """The part of the page that an element's content belongs to; ``outer`` is that of the element around it."""
+    if outer == LEFT_OUT and doubt < 2 or tag in ("html", "body"):
         return outer
     if tag in _LEFT_OUT:
-        return -1
-    names = " ".join("".join(found) for found in _NAME.findall(attributes)).split()
-    left_out = [name for name in names if _LEFT_OUT_NAME.search(name)]
-    sure = any(not _LAYOUT_NAME.search(name) for name in left_out)
+        return LEFT_OUT
+    names = [set(_WORD_END.split(name)) for found in _NAME.findall(attributes) for name in "".join(found).lower().split()]
+    left_out = [words for words in names if words & _LEFT_OUT_WORDS]
+    article = any(words & _ARTICLE_WORDS for words in names if not words & _LEFT_OUT_WORDS)
+    if article or doubt:  # then only names that say nothing else count: "cookie-box", not "alert-system"
+        sure = any(words <= _LEFT_OUT_WORDS | _NEUTRAL_WORDS for words in left_out)
+    else:
+        sure = any(not words & _LAYOUT_WORDS for words in left_out)
     if tag in _ARTICLE:
-        return outer if outer < 0 and sure else 1
+        return outer if outer == LEFT_OUT and sure else ARTICLE
     if sure:
-        return -1
-    if any(_ARTICLE_NAME.search(name) for name in names if name not in left_out):
-        return 1
-    return -1 if left_out and not doubt else outer
+        return LEFT_OUT
+    if article:
+        return ARTICLE
+    return LEFT_OUT if left_out and not doubt else outer
 
 
 def text_blocks(page: str, doubt: int = 0) -> list[tuple[str, int, float, int]]:
@@ -94,14 +109,19 @@ def text_blocks(page: str, doubt: int = 0) -> list[tuple[str, int, float, int]]:
     blocks: list[tuple[str, int, float, int]] = []
     pieces: list[tuple[str, bool]] = []
     opened: list[tuple[str, int]] = []  # elements that are not inline, with the part they belong to
+    depth: Counter[str] = Counter()  # how many of them have a tag
+    paragraph: int | None = None  # part of an open p, which ends at the next element that is not inline
     linked = False
 
+    def outer() -> int:
+        return opened[-1][1] if opened else BESIDE
+
     def close() -> None:
         text = " ".join("".join(piece for piece, _ in pieces).split())
         if text:
             words = len(text.split())
             in_links = sum(len(piece.split()) for piece, link in pieces if link)
-            blocks.append((text, words, min(1.0, in_links / words), opened[-1][1] if opened else 0))
+            blocks.append((text, words, min(1.0, in_links / words), outer() if paragraph is None else paragraph))
         pieces.clear()
 
     for found in _TOKEN.finditer(page):
@@ -115,12 +135,20 @@ def text_blocks(page: str, doubt: int = 0) -> list[tuple[str, int, float, int]]:
             if tag in _INLINE:
                 continue
             close()
+            paragraph = None
             if not found["end"]:
-                if tag not in _VOID and tag != "p":
-                    opened.append((tag, _part(tag, found["rest"], doubt, opened[-1][1] if opened else 0)))
-            elif any(tag == name for name, _ in opened):
-                while opened.pop()[0] != tag:
-                    pass
+                if tag in _ITEMS and opened and opened[-1][0] in _ITEMS:
+                    depth[opened.pop()[0]] -= 1
+                if tag == "p":
+                    paragraph = _part(tag, found["rest"], doubt, outer())
+                elif tag not in _VOID:
+                    opened.append((tag, _part(tag, found["rest"], doubt, outer())))
+                    depth[tag] += 1
+            elif depth[tag]:
+                ended = ""
+                while ended != tag:
+                    ended = opened.pop()[0]
+                    depth[ended] -= 1
                 linked = False
     close()
     return blocks
@@ -135,11 +163,13 @@ def main_text(page: str | None, tree: Tree) -> str:
     best: list[tuple[str, int, float, int]] = []
     for doubt in range(3):
         blocks = text_blocks(page or "", doubt)
-        around = [("", 0, 0.0, 0), *blocks, ("", 0, 0.0, 0)]
+        if all(own[3] != ARTICLE for own in blocks):
+            blocks = [(*own[:3], UNMARKED if own[3] == BESIDE else own[3]) for own in blocks]
+        around = [("", 0, 0.0, BESIDE), *blocks, ("", 0, 0.0, BESIDE)]
         kept = [own for before, own, after in zip(around, blocks, around[2:]) if value(tree, (*own[1:3], *before[1:3], *after[1:3], own[3])) >= 0.5]
         if sum(own[1] for own in kept) > 2 * sum(own[1] for own in best):
             best = kept
-        if any(own[3] > 0 for own in best) or all(own[3] >= 0 for own in blocks):
+        if any(own[3] == ARTICLE for own in best) or all(own[3] != LEFT_OUT for own in blocks):
             break
     return "\n".join(own[0] for own in best)
 

@@ -1,6 +1,7 @@
 """Phrase search, personal data, main text, licences, toxicity and language on small rows."""
 
 import textwrap
+import time
 
 import pytest
 
@@ -92,6 +93,31 @@ def test_layout_names_do_not_hide_the_article():
     assert main_text(f"<article><p>{long}</p></article><div class=right-sidebar><p>{long}</p></div>{teaser}", tree) == long
 
 
+def test_articles_stay_whole():
+    tree = train_block_tree()
+    long = "This article tells at some length what happened on that day and why it still matters to all of us."
+    menu = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
+    for page, text in (
+        (f"<article><p>{long}</p><p><a href=x>See the source</a></p><ul><li><a>One</a></li><li><a>Two</a></li></ul></article>", f"{long}\nSee the source\nOne\nTwo"),
+        ("<p>Hello world.</p>", "Hello world."),
+        (f"{menu}<h1>A headline</h1><p>Short.</p><p>{long}</p><p>Also <a>short</a> text.</p>{menu}", f"A headline\nShort.\n{long}\nAlso short text."),
+        (f"<article><p title=it's>{long}</p><p>It's all.</p></article>", f"{long}\nIt's all."),
+        (f"<article><p title='a > b' class=x>{long}</p></article>", long),
+        (f"<div class='alert-system story'><p>{long}</p></div>", long),
+        (f"<div class=alert-system><p>{long}</p></div>", long),
+        (f"<article><p>{long}</p><p class=ad>Buy this now.</p><p>The end.</p></article>", f"{long}\nThe end."),
+        (f"<article><ul><li class=ad>Buy<li>First<li>Second</ul></article>", "First\nSecond"),
+    ):
+        assert main_text(page, tree) == text, page
+
+
+def test_time_grows_with_the_page():
+    tree, started = train_block_tree(), time.monotonic()
+    assert main_text("<article><p>Text" + "<div>" * 60_000 + "</span></section>" * 60_000, tree) == "Text"
+    assert len(main_text("<p>word " * 100_000, tree)) == 499_999
+    assert time.monotonic() - started < 20
+
+
 def test_licenses(spark):
     docs = [(1, "\nfirst line\nreleased under the  MIT license\nlast"), (2, "Released last year"), (3, None), (3, "Licensed under CC BY-SA 4.0")]
     found = sorted((r.doc_id, r.line, r.license) for r in scan_licenses(spark.createDataFrame(docs, TEXTS)).collect())
