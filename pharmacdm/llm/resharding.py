@@ -64,30 +64,43 @@ def least_cost_flow(supply: list[int], capacity: list[int], cost: list[list[int]
 def assign_blocks(blocks: dict[tuple[int, int], int], shards: int) -> dict[tuple[int, int], int]:
     """The new shard of each block (old shard, number) of the given size, for equal new capacities.
 
-    Old shard n stays new shard n as far as there is one.  Blocks leave a shard
-    from the smallest on until it holds no more than the flow keeps there, and
-    fill the emptiest new shards from the largest on.
+    Old shard n stays new shard n as far as there is one.  From the largest on, a
+    block goes where the flow still has room for it, first of all where it is.
+    Those that fit no shipment, and the smallest that move, fill the emptiest shards at the end.
     """
-    old = sorted({shard for shard, _ in blocks})
-    sizes = [sum(size for (shard, _), size in blocks.items() if shard == o) for o in old]
-    total = sum(sizes)
-    capacity = [total // shards + (n < total % shards) for n in range(shards)]
-    flow = least_cost_flow(sizes, capacity, [[int(o != n) for n in range(shards)] for o in old])
-    filled, moving, new = [0] * shards, [], {}
     by_shard = defaultdict(list)
     for (shard, number), size in blocks.items():
         by_shard[shard].append((size, number))
-    for i, shard in enumerate(old):
-        keep = flow[i][shard] if shard < shards else 0
+    old = sorted(by_shard)
+    sizes = [sum(size for size, _ in by_shard[shard]) for shard in old]
+    total = sum(sizes)
+    capacity = [total // shards + (n < total % shards) for n in range(shards)]
+    flow = least_cost_flow(sizes, capacity, [[int(o != n) for n in range(shards)] for o in old])
+    filled, rest, new = [0] * shards, [], {}
+    for shard, shipments in zip(old, flow):
+        leaving = []
         for size, number in sorted(by_shard[shard], reverse=True):
-            if keep and filled[shard] + size <= keep:
+            if shard < shards and size <= shipments[shard]:
+                shipments[shard] -= size
                 filled[shard] += size
                 new[shard, number] = shard
             else:
-                moving.append((size, shard, number))
+                leaving.append((size, shard, number))
+        if shard < shards:
+            shipments[shard] = 0
+        sent = max(0, len(leaving) - shards)
+        for size, _, number in leaving[:sent]:
+            n = max(range(shards), key=shipments.__getitem__)
+            if size <= shipments[n]:
+                shipments[n] -= size
+                filled[n] += size
+                new[shard, number] = n
+            else:
+                rest.append((size, shard, number))
+        rest += leaving[sent:]
     emptiest = [(used - capacity[n], n) for n, used in enumerate(filled)]
     heapq.heapify(emptiest)
-    for size, shard, number in sorted(moving, reverse=True):
+    for size, shard, number in sorted(rest, reverse=True):
         level, n = emptiest[0]
         new[shard, number] = n
         heapq.heapreplace(emptiest, (level + size, n))
@@ -100,26 +113,27 @@ def reshard(documents: DataFrame, old_shard: F.Column, shards: int) -> tuple[Dat
     ``old_shard`` says where a row of ``documents`` (doc_id, text) is now.  A row
     counts the UTF-8 bytes of its text, none for null, and ``ROW_BYTES``.  Blocks
     are made by a hash of doc_id and text, so a frequent text does not gather in
-    one.  Slots number a shard's rows from 0 without gaps.  Also returned are
-    old_shard and size; columns of these names are replaced.
+    one.  Slots number a shard's rows from 0 without gaps; repeated rows each have
+    their own, and an empty table stays empty.  Also returned are old_shard and
+    size; columns of these four names are replaced, others stay.
     """
-    rows = documents.drop("shard", "slot", "size", "block").withColumns({
+    rows = documents.drop("shard", "slot", "size").withColumns({
         "size": (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("bigint"), "old_shard": old_shard.cast("int"),
-        "block": F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS)).cast("int"),
+        "_block": F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS)).cast("int"),
     })
-    found = rows.groupBy("old_shard", "block").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
-    new = assign_blocks({(b["old_shard"], b["block"]): b["size"] for b in found}, shards) if found else {}
+    found = rows.groupBy("old_shard", "_block").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
+    new = assign_blocks({(b["old_shard"], b["_block"]): b["size"] for b in found}, shards) if found else {}
     first, moves = [0] * shards, []
     for b in sorted(found):
-        shard = new[b["old_shard"], b["block"]]
-        moves.append((b["old_shard"], b["block"], shard, first[shard]))
+        shard = new[b["old_shard"], b["_block"]]
+        moves.append((b["old_shard"], b["_block"], shard, first[shard]))
         first[shard] += b["rows"]
-    moves = documents.sparkSession.createDataFrame(moves, "old_shard int, block int, shard int, before bigint")
-    within = F.row_number().over(Window.partitionBy("old_shard", "block").orderBy("doc_id", "size", F.xxhash64("text")))
+    moves = documents.sparkSession.createDataFrame(moves, "old_shard int, _block int, shard int, _before bigint")
+    within = F.row_number().over(Window.partitionBy("old_shard", "_block").orderBy("doc_id", "size", F.xxhash64("text")))
     # At most shards * BLOCKS rows of four numbers, whatever the number of documents.
-    placed = rows.withColumn("within", within).join(F.broadcast(moves), ["old_shard", "block"])
+    placed = rows.withColumn("_within", within).join(F.broadcast(moves), ["old_shard", "_block"])
     changed = {end for (old, _), shard in new.items() if old != shard for end in (old, shard) if end < shards}
-    return placed.withColumn("slot", F.col("before") + F.col("within") - 1).drop("block", "before", "within"), changed
+    return placed.withColumn("slot", F.col("_before") + F.col("_within") - 1).drop("_block", "_before", "_within"), changed
 
 
 def write_shards(placed: DataFrame, changed: set[int], shards: int, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from pharmacdm.llm.embedding_duplicates import link_embeddings
 from corpus_pipeline import pack_sequences
 from pharmacdm.llm.packing import pack_documents, plan_sequences, training_sequences
-from pharmacdm.llm.resharding import least_cost_flow, reshard
+from pharmacdm.llm.resharding import assign_blocks, least_cost_flow, reshard, write_shards
 
 
 def _first_fit(counts, room):
@@ -61,6 +61,29 @@ def test_flow_moves_no_more_than_needed():
     assert [sum(row) for row in flow] == [10, 2, 6] and [flow[i][i] for i in range(3)] == [5, 2, 6]
 
 
+def test_blocks_follow_the_flow():
+    rng = random.Random(3)
+    blocks = {(shard, n): rng.randrange(1, 2000) for shard in range(4) for n in range(60 + 200 * shard)}
+    new = assign_blocks(blocks, 6)
+    sizes = [sum(size for (shard, _), size in blocks.items() if shard == old) for old in range(4)]
+    total = sum(sizes)
+    flow = least_cost_flow(sizes, [total // 6 + (n < total % 6) for n in range(6)], [[int(o != n) for n in range(6)] for o in range(4)])
+    sent = [[sum(size for (shard, n), size in blocks.items() if shard == old and new[shard, n] == to) for to in range(6)] for old in range(4)]
+    assert all(abs(sent[old][to] - flow[old][to]) < 6000 for old in range(4) for to in range(6))
+    filled = [sum(column) for column in zip(*sent)]
+    assert max(filled) - min(filled) < 200 and set(new) == set(blocks)
+
+
+def test_written_shards_hold_every_row(spark, workdir):
+    rows = [(i % 50, "same" if i % 3 else "x" * i, i) for i in range(300)] + [(None, None, 300), (None, None, 300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, before int").withColumn("within", F.lit("w"))
+    placed, changed = reshard(docs, F.coalesce(F.col("doc_id"), F.lit(0)) % 3, 5)
+    written = write_shards(placed, changed, 5, f"{workdir}/shards")
+    assert sorted(written.select("doc_id", "text", "before", "within").collect(), key=str) == sorted(docs.collect(), key=str)
+    slots = sorted((r.shard, r.slot) for r in written.collect())
+    assert slots == [(shard, slot) for shard in range(5) for slot in range(sum(s == shard for s, _ in slots))]
+
+
 def test_reshard_is_even_and_gapless(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.repeat(F.lit("é"), (F.col("id") % 50).cast("int"))).alias("text"))
     placed, changed = reshard(docs, F.col("doc_id") % 4, 6)
