@@ -35,13 +35,18 @@ def _pieces(tokenizer_path: str, length: int, end: int) -> Callable:
                 start, stop = 0, len(ids) % length or min(length, len(ids))
                 for piece in range(-(-len(ids) // length)):
                     own = ids[start:stop]
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), own, task, seen[stop - start]))
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(own), own, seen[stop - start]))
                     seen[stop - start] += 1
                     start, stop = stop, stop + length
             if rows:
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.int64())
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "nth"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
+                doc_id, piece, first, size, digest, own, nth = zip(*rows)
+                ends = np.cumsum((0, *size), dtype=np.int32)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array(doc_id, pa.int64()), "piece": pa.array(piece, pa.int32()), "start": pa.array(first, pa.int64()),
+                    "length": pa.array(size, pa.int64()), "ids_crc32": pa.array(digest, pa.int64()),
+                    "ids": pa.ListArray.from_arrays(ends, np.concatenate(own).view("<i4")),
+                    "task": pa.array(np.full(len(rows), task, np.int32)), "nth": pa.array(nth, pa.int64()),
+                })
 
     return cut
 
