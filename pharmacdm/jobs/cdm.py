@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pharmacdm.jobs import context
 from pharmacdm.plans import convert as conv
-from pharmacdm.plans import checks, links, load, periods, transform
+from pharmacdm.plans import checks, links, load, periods, transform, upstream
 from pharmacdm.jobs import standard as standard_jobs
 from pharmacdm.jobs.standard import as_long_sql, date_sql
 from pharmacdm.plans import standardize as std_plans
@@ -169,6 +169,23 @@ def convert_faers_to_cdm(spark: SparkSession, source: str) -> DataFrame:
     return counts
 
 
+def choose_surviving_reports(spark: SparkSession, source: str) -> DataFrame:
+    """The standing report of each case, from the raw tables alone."""
+    tables = context.inputs(spark, source)
+    return upstream.choose_surviving_reports(tables["demo"], tables["drug"], tables["reac"])
+
+
+def code_names_by_precedent(spark: SparkSession, source: str) -> DataFrame:
+    """Concepts of all reported names, by what the same names were coded to."""
+    return upstream.code_names_by_precedent(context.inputs(spark, source))
+
+
+def convert_without_upstream(spark: SparkSession, source: str) -> DataFrame:
+    """Convert the whole input with cases chosen and names coded from the raw tables."""
+    work = new_workspace(spark, "upstream")
+    return upstream.convert_without_upstream(spark, context.inputs(spark, source), f"{work}/target", f"{work}/layers")
+
+
 def convert_into_filled_target(spark: SparkSession, source: str) -> DataFrame:
     """Convert the even-digit reports into an empty target, then the others into it."""
     counts, _, _ = context.filled(spark, source)

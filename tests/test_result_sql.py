@@ -13,6 +13,7 @@ import pytest
 from pharmacdm.jobs import analytics, cdm, standard
 from pharmacdm.plans import analytics as an
 from pharmacdm.plans import standardize as st
+from pharmacdm.plans import upstream
 from pharmacdm.schemas import INPUT_TABLES
 
 CASES = {
@@ -55,6 +56,7 @@ CASES = {
     "derive_days_supply": (cdm.derive_days_supply, cdm.DAYS_SUPPLY_SQL),
     "reaction_observations": (cdm.reaction_observations, cdm.REACTION_OBSERVATIONS_SQL),
     "outcome_observations": (cdm.outcome_observations, cdm.OUTCOME_OBSERVATIONS_SQL),
+    "code_names_by_precedent": (cdm.code_names_by_precedent, upstream.NAME_CONCEPTS_SQL),
     "reports_per_quarter": (analytics.reports_per_quarter, analytics.REPORTS_PER_QUARTER_SQL),
 }
 
