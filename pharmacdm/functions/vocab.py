@@ -174,7 +174,7 @@ def map_weight_unit(wt_cod: Column) -> Column:
 
 
 def route_table(options: Options = DEFAULT) -> dict[str, int]:
-    """The route spelling table, folded to trimmed upper case with ``fold_route_case``."""
+    """The route spelling table, in upper case with ``fold_route_case``."""
     if options.fold_route_case:
         return {spelling.upper(): concept for spelling, concept in ROUTE_SPELLINGS}
     return dict(ROUTE_SPELLINGS)
@@ -182,5 +182,5 @@ def route_table(options: Options = DEFAULT) -> dict[str, int]:
 
 def map_route(route: Column, options: Options = DEFAULT) -> Column:
     """Route concept by exact spelling; 'oral', 'ORAL ' and unlisted text give NULL."""
-    key = F.upper(F.trim(route)) if options.fold_route_case else route
-    return lookup(key, route_table(options))
+    key = F.trim(route) if options.trim_routes else route
+    return lookup(F.upper(key) if options.fold_route_case else key, route_table(options))

@@ -8,7 +8,7 @@ from pharmacdm.jobs import context
 from pharmacdm.jobs.standard import date_sql
 from pharmacdm.plans.standardize import STANDARD_DEMO_SQL
 from pharmacdm.plans import analytics as an
-from pharmacdm.plans import duplicates, signals
+from pharmacdm.plans import drug_profiles, duplicates, pathways, signals
 
 
 def _s(spark: SparkSession, source: str) -> dict[str, DataFrame]:
@@ -37,6 +37,23 @@ def drug_interaction_signals(spark: SparkSession, source: str) -> DataFrame:
     return signals.drug_interaction_signals(s["drug_exposure"], s["observation"])
 
 
+def similar_drug_profiles(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of drugs whose reactions stand out in the same way."""
+    return drug_profiles.similar_drug_profiles(disproportionality_signals(spark, source))
+
+
+def adjusted_death_odds_by_drug(spark: SparkSession, source: str) -> DataFrame:
+    """Odds ratio of death per drug concept, weighed against all other drugs of a person."""
+    s = _s(spark, source)
+    return drug_profiles.adjusted_death_odds(s["drug_exposure"], s["death"])
+
+
+def treatment_pathways(spark: SparkSession, source: str) -> DataFrame:
+    """Orders in which persons started the drugs for a condition."""
+    s = _s(spark, source)
+    return pathways.treatment_pathways(s["drug_exposure"], s["condition_occurrence"])
+
+
 def ebgm_signal_scores(spark: SparkSession, source: str) -> DataFrame:
     s = _s(spark, source)
     return an.ebgm_signal_scores(s["drug_exposure"], s["observation"])

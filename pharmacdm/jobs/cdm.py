@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pharmacdm.jobs import context
 from pharmacdm.plans import convert as conv
-from pharmacdm.plans import checks, links, load, periods, transform, upstream
+from pharmacdm.plans import checks, links, load, periods, preview, reconcile, transform, upstream
 from pharmacdm.jobs import standard as standard_jobs
 from pharmacdm.jobs.standard import as_long_sql, date_sql
 from pharmacdm.plans import standardize as std_plans
@@ -54,6 +54,16 @@ def transform_measurement(spark: SparkSession, source: str) -> DataFrame:
     return _staged(spark, source, "measurement")
 
 
+def preview_rule_options(spark: SparkSession, source: str) -> DataFrame:
+    """Rows of the staged tables that each optional rule would change."""
+    return preview.preview_rule_options(context.inputs(spark, source), *context.layers(spark, source))
+
+
+def reconcile_input_rows(spark: SparkSession, source: str) -> DataFrame:
+    """What became of every raw demo, drug, reac and indi row."""
+    return reconcile.reconcile_input_rows(context.inputs(spark, source))
+
+
 def _therapy(spark: SparkSession, source: str) -> DataFrame:
     return transform.therapy_by_drug(context.standard(spark, source)["standard_ther"])
 

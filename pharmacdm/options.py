@@ -21,8 +21,10 @@ class Options:
     repair_all_dates: bool = False
     # Range midpoints below 1 print as '.50' and are then rejected; True keeps them.
     keep_small_midpoints: bool = False
-    # Routes match by exact text; True folds case and trims before matching.
+    # Routes match by exact text; True matches them in any letter case.
     fold_route_case: bool = False
+    # Spaces around a route count; True ignores them.
+    trim_routes: bool = False
     # Negative days supply (end before start) is kept; True turns it into NULL.
     null_negative_supply: bool = False
     # Each load appends its countries again under new ids; True reuses the id a

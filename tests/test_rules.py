@@ -148,6 +148,8 @@ def test_route_table_size():
 def test_fold_route_case(spark):
     from pharmacdm.options import Options
 
+    routes = [("oral",), ("ORAL ",), ("Intralesional",)]
+    opts = Options(fold_route_case=True, trim_routes=True)
+    assert evaluate(spark, routes, "r string", lambda r: vocab.map_route(r, opts)) == [4128794, 4128794, 4157758]
     opts = Options(fold_route_case=True)
-    got = evaluate(spark, [("oral",), ("ORAL ",), ("Intralesional",)], "r string", lambda r: vocab.map_route(r, opts))
-    assert got == [4128794, 4128794, 4157758]
+    assert evaluate(spark, routes, "r string", lambda r: vocab.map_route(r, opts)) == [4128794, None, 4157758]
