@@ -33,6 +33,10 @@ LEAST_EVIDENCE = 9.0
 #: Follows each window and is in both dictionaries, so that a window is long enough to be compressed.
 _FRAME = b"|0123456789=abcdefghijklmnopqrstuvwxyz|0123456789=abcdefghijklmn"
 _MOST_KEPT = 1_000_000
+#: Bytes of a fragment.  Shorter ones, such as common endings, would save as much with the ordinary dictionary.
+_FRAGMENT_SIZES = (6, 7, 8)
+#: Windows that save at least so many bytes are counted.
+_LEVELS = (2, 3, 4)
 
 
 def _word_counts(texts: list[str]) -> Counter:
@@ -46,11 +50,11 @@ def _word_counts(texts: list[str]) -> Counter:
 
 
 def _fragments(counts: Counter) -> Counter:
-    """How often each run of 5 to 7 bytes is in a word or at its border."""
+    """How often each run of 6 to 8 bytes is in a word or at its border."""
     found: Counter = Counter()
     for word, n in counts.items():
         word = b" " + word + b" "
-        for size in (5, 6, 7):
+        for size in _FRAGMENT_SIZES:
             for at in range(len(word) - size + 1):
                 found[word[at : at + size]] += n
     return found
@@ -83,14 +87,14 @@ def train_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, by
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        window_log=12, hash_log=12, chain_log=12, search_log=4, min_match=5, strategy=zstandard.STRATEGY_GREEDY, target_length=64,
+        window_log=13, hash_log=13, chain_log=12, search_log=4, min_match=min(_FRAGMENT_SIZES), strategy=zstandard.STRATEGY_GREEDY, target_length=64,
         write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
     )
     return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=settings)
 
 
 def _savings(dictionaries: tuple[bytes, bytes]) -> Callable[[pa.Array], Iterator[np.ndarray]]:
-    """For slices of texts, one row per text: most bytes saved in a window, windows saving 3 and 4 or more (logs), all windows (log)."""
+    """For slices of texts, one row per text: most bytes saved in a window, windows that reach each level (logs), all windows (log)."""
     toxic, ordinary = map(_compressor, dictionaries)
     known: dict[int, int] = {}
 
@@ -109,13 +113,13 @@ def _savings(dictionaries: tuple[bytes, bytes]) -> Callable[[pa.Array], Iterator
                 saved[i] = gain
             saved = np.append(saved[which], 0)
             some = np.diff(first) > 0
-            features = np.zeros((len(first) - 1, 4))
+            features = np.zeros((len(first) - 1, len(_LEVELS) + 2))
             if some.any():
                 features[some, 0] = np.maximum(np.maximum.reduceat(saved[:-1], first[:-1][some]), 0)
-            for column, least in ((1, 3), (2, 4)):
+            for column, least in enumerate(_LEVELS, 1):
                 strong = np.concatenate(([0], np.cumsum(saved >= least)))
                 features[:, column] = np.log1p(strong[first[1:]] - strong[first[:-1]])
-            features[:, 3] = np.log1p(np.diff(first))
+            features[:, -1] = np.log1p(np.diff(first))
             yield features
 
     return measure
