@@ -133,6 +133,14 @@ def test_licenses_inside_and_across_lines(spark):
     assert [row for row in found if row[0] != 2] == [(1, 0, "MIT"), (5, 0, "Apache-2.0"), (5, 0, "MIT"), (5, 2, "MIT")]
 
 
+def test_each_notice_names_its_own_license(spark):
+    names = [name for name, wordings in TEMPLATES.items() for _ in wordings]
+    texts = [f"Some words before. {wording} Some words after." for wordings in TEMPLATES.values() for wording in wordings]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), TEXTS)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(names))
+    assert scan_licenses(spark.createDataFrame([], TEXTS)).count() == 0
+
+
 @pytest.fixture(scope="module")
 def documents(spark, data_dir):
     return spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
