@@ -48,8 +48,9 @@ def link_drug_indications(
     not pair (``join_on_source_key`` joins on the concatenated key instead).
     ``flag_unlinked`` adds ``unlinked``: whether either row lacks a person.
     """
-    drug_exposure = drug_exposure.withColumn("_no_drug_person", F.col("person_id").isNull())
-    condition = condition.withColumn("_no_condition_person", F.col("person_id").isNull())
+    no_person = F.col("person_id").isNull() if flag_unlinked else F.lit(False)
+    drug_exposure = drug_exposure.withColumn("_no_drug_person", no_person)
+    condition = condition.withColumn("_no_condition_person", no_person)
     if options.join_on_source_key:
         drugs = drug_exposure.select(*by, F.col("drug_exposure_source_id").alias("_key"), "drug_exposure_id", "_no_drug_person")
         conds = condition.select(*by, F.col("condition_occurrence_source_id").alias("_key"), "condition_occurrence_id", "_no_condition_person")
