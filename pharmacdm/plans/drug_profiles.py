@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pharmacdm.operators.relational import skew_safe_join
 from pharmacdm.plans.analytics import person_drugs
 
 
@@ -27,41 +30,56 @@ def reaction_strengths(signals: DataFrame) -> DataFrame:
     return signals.filter(found > by_chance).select("drug_concept_id", "reaction_concept_id", strength.alias("strength"))
 
 
-def similar_drug_profiles(signals: DataFrame, least: float = 0.5) -> DataFrame:
+def _cosines(least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Function that compares the drugs of two blocks: their profiles are rows of two matrices."""
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        reactions, place = np.unique(tile["reaction_concept_id"], return_inverse=True)
+
+        def profiles(block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            own = (tile["block"] == block).to_numpy()
+            drugs, row = np.unique(tile["drug_concept_id"][own], return_inverse=True)
+            parts, known = np.zeros((2, len(drugs), len(reactions)))
+            parts[row, place[own]], known[row, place[own]] = tile["part"][own], 1
+            return drugs, parts, known
+
+        low, high = int(tile["low"].iloc[0]), int(tile["high"].iloc[0])
+        one, parts_1, known_1 = profiles(low)
+        two, parts_2, known_2 = (one, parts_1, known_1) if low == high else profiles(high)
+        cosines = parts_1 @ parts_2.T
+        alike = cosines >= least
+        if low == high:
+            alike &= one[:, None] < two[None, :]
+        i, j = np.nonzero(alike)
+        shared = (known_1 @ known_2.T)[i, j].astype("int64")
+        return pd.DataFrame({
+            "drug_concept_id_1": np.minimum(one[i], two[j]), "drug_concept_id_2": np.maximum(one[i], two[j]),
+            "shared_reactions": shared, "similarity": cosines[i, j],
+        })
+
+    return compare
+
+
+def similar_drug_profiles(signals: DataFrame, least: float = 0.5, block_drugs: int = 256) -> DataFrame:
     """Pairs of drugs whose profiles of standing-out reactions have a cosine of ``least`` or more.
 
-    Two such drugs share a reaction among the rarer ones that carry all but
-    ``least`` of each profile's length: what is left is too short to reach
-    ``least`` alone.  So only drugs that share one of these are compared, and
-    reactions that stand out for most drugs bring no pairs together.
+    With many reports most drugs share reactions with most others, so a row for each
+    pair and shared reaction would be far more than the profiles.  Instead drugs are dealt into
+    blocks of about ``block_drugs``, and each task compares all drugs of two blocks.
     """
     strengths = reaction_strengths(signals)
     lengths = strengths.groupBy("drug_concept_id").agg(F.sqrt(F.sum(F.col("strength") * F.col("strength"))).alias("length"))
     profiles = strengths.join(lengths, "drug_concept_id").select(
         "drug_concept_id", "reaction_concept_id", (F.col("strength") / F.col("length")).alias("part")
     )
-    spread = profiles.groupBy("reaction_concept_id").agg(F.count(F.lit(1)).alias("drugs"))
-    commonest_first = Window.partitionBy("drug_concept_id").orderBy(F.desc("drugs"), "reaction_concept_id")
-    left_over = F.sum(F.col("part") * F.col("part")).over(commonest_first)
-    telling = (
-        profiles.join(spread, "reaction_concept_id")
-        .withColumn("left_over", left_over)
-        .filter(F.col("left_over") >= least * least * (1 - 1e-6))
-        .select("drug_concept_id", "reaction_concept_id")
+    blocks = lengths.agg(F.ceil(F.count(F.lit(1)) / block_drugs).alias("blocks"))
+    dealt = profiles.crossJoin(F.broadcast(blocks)).withColumn("block", F.pmod(F.xxhash64("drug_concept_id"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    tiles = met.select(
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "drug_concept_id", "reaction_concept_id", "part"
     )
-
-    def of(side: int, df: DataFrame) -> DataFrame:
-        return df.withColumnsRenamed({"drug_concept_id": f"drug_concept_id_{side}", "part": f"part_{side}"})
-
-    pair = ["drug_concept_id_1", "drug_concept_id_2"]
-    candidates = skew_safe_join(of(1, telling), of(2, telling), ["reaction_concept_id"], *pair, part_rows=1024)
-    candidates = candidates.filter("drug_concept_id_1 < drug_concept_id_2").select(*pair).distinct()
-    return (
-        candidates.join(of(1, profiles), "drug_concept_id_1")
-        .join(of(2, profiles), ["drug_concept_id_2", "reaction_concept_id"])
-        .groupBy(*pair)
-        .agg(F.count(F.lit(1)).alias("shared_reactions"), F.sum(F.col("part_1") * F.col("part_2")).alias("similarity"))
-        .filter(F.col("similarity") >= least)
+    return tiles.groupBy("low", "high").applyInPandas(
+        _cosines(least), "drug_concept_id_1 int, drug_concept_id_2 int, shared_reactions bigint, similarity double"
     )
 
 

@@ -36,6 +36,8 @@ def test_similar_profiles(spark):
     found = {tuple(r[:2]): tuple(r[2:]) for r in similar_drug_profiles(signals).collect()}
     assert found == expected and 20 < len(found) < 700
     assert similar_drug_profiles(signals.limit(0)).count() == 0
+    in_blocks = {tuple(r[:2]): tuple(r[2:]) for r in similar_drug_profiles(signals, block_drugs=7).collect()}
+    assert in_blocks == expected
 
 
 def _exact_odds(persons, deaths):
