@@ -19,13 +19,18 @@ from pharmacdm.streaming import weekly_reports as weekly
 
 
 def demo_source(spark: SparkSession, source: str) -> DataFrame:
-    """The demo table of ``source`` as a stream: a folder of files, or a single ``demo.parquet`` file."""
+    """The demo table of ``source`` as a stream: a folder of files, or a single ``demo.parquet`` file.
+
+    All files that have arrived make one micro-batch.  Each micro-batch visits all of the
+    state, so one for each file would cost the files times the state; and files that
+    hold rows of the same loads are only judged together when they are read together.
+    """
     context.inputs(spark, source)
     folder = f"{source.rstrip('/')}/demo.parquet"
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
-        return ds.read_demo_stream(spark, source, glob="demo.parquet")
-    return ds.read_demo_stream(spark, folder)
+        return ds.read_demo_stream(spark, source, glob="demo.parquet", max_files_per_trigger=None)
+    return ds.read_demo_stream(spark, folder, max_files_per_trigger=None)
 
 
 def _run(spark: SparkSession, updates: DataFrame, label: str) -> str:

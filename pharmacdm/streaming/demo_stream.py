@@ -28,10 +28,15 @@ DEMO_COLUMNS = INPUT_SCHEMAS["demo"].fieldNames()
 
 
 def read_demo_stream(
-    spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """Demographic rows of the Parquet files under ``path`` as a stream, oldest file first."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS["demo"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    """Demographic rows of the Parquet files under ``path`` as a stream, oldest file first.
+
+    None for ``max_files_per_trigger`` takes all files that have arrived in one micro-batch.
+    """
+    reader = spark.readStream.schema(INPUT_SCHEMAS["demo"])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)

@@ -8,7 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from pharmacdm.functions import rules
+from pharmacdm.jobs import streams
 from pharmacdm.operators.relational import latest_per_key
+from pharmacdm.schemas import INPUT_SCHEMAS
 from pharmacdm.sources.inputs import read_table
 from pharmacdm.streaming import demo_stream as ds
 from pharmacdm.streaming import weekly_reports as weekly
@@ -121,6 +123,20 @@ def test_weekly_reports_by_load(spark, data_dir, workdir):
     assert kept > min(expected)
 
 
+def test_waiting_files_with_rows_of_the_same_loads(spark, data_dir, tmp_path):
+    """Loads are told apart by time, not by file, however many files wait."""
+    odd = os.path.join(data_dir, "odd")
+    for name in INPUT_SCHEMAS:
+        if name != "demo":
+            os.symlink(f"{odd}/{name}.parquet", tmp_path / f"{name}.parquet")
+    demo = read_table(spark, odd, "demo")
+    demo.repartition(3, "_ingest_seq").write.parquet(f"{tmp_path}/demo.parquet")
+    rows = demo.select("primaryid", "_ingest_ts", rules.parse_report_date(F.col("fda_dt")).alias("received")).collect()
+    expected = {week: (reports, late) for week, (reports, _, late) in _weeks(rows).items()}
+    found = streams.stream_weekly_distinct_reports(spark, str(tmp_path)).collect()
+    assert {r["week_start"]: (r["n_reports"], r["n_late_rows"]) for r in found} == expected
+
+
 def test_late_rows_of_made_up_deliveries(spark, workdir):
     from tests.golden import frame
 
