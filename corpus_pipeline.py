@@ -15,7 +15,7 @@ from pharmacdm.llm.near_duplicates import near_duplicate_groups
 from pharmacdm.llm.packing import pack_documents, sequence_pieces, training_sequences
 from pharmacdm.llm.personal_data import redact
 from pharmacdm.llm.phrase_index import contamination_report
-from pharmacdm.llm.store import stored
+from pharmacdm.llm.store import outcome
 from pharmacdm.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 
@@ -27,8 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest doc_id.  Rows without doc_id stay."""
-    named = near_duplicate_groups(docs).filter("doc_id = component_id").groupBy("doc_id").count()
-    named = stored(named, "kept")
+    named = outcome(lambda: near_duplicate_groups(docs).filter("doc_id = component_id").groupBy("doc_id").count(), "kept")
     once = docs.join(named.filter("count = 1"), "doc_id", "left_semi")
     repeated = docs.join(named.filter("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return once.unionByName(repeated).unionByName(docs.filter("doc_id is null")).select(docs.columns)
@@ -36,8 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the ``benchmark`` table."""
-    report = contamination_report(docs, spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet")))
-    return docs.join(report.filter("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
+    found = outcome(lambda: contamination_report(docs, benchmark).filter("contaminated").select("doc_id"), "contaminated")
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids with their place in training sequences; the whole sequences are stored."""
-    return sequence_pieces(stored(training_sequences(pack_documents(docs)), "sequences"))
+    return sequence_pieces(outcome(lambda: training_sequences(pack_documents(docs)), "sequences"))
 
 
 STAGES = [
@@ -60,8 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each result is stored before the next stage reads it."""
-    docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return STAGES[-1][1](spark, docs, sf_dir)
+    """Apply all stages to the ``documents`` table; each result is stored, and then replaces that of the stage before."""
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
+        name, stage = stages[-1]
+        return outcome(lambda: stage(spark, after(stages[:-1]), sf_dir), name)
+
+    return STAGES[-1][1](spark, after(STAGES[:-1]), sf_dir)
