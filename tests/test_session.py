@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pharmacdm.operators.relational import keep_survivors
+from pharmacdm.plans.standardize import standardize_drug
+from pharmacdm.schemas import INPUT_SCHEMAS
 from pharmacdm.session import apply_recommended_conf
 
 
@@ -14,3 +18,13 @@ def test_report_ids_are_not_broadcast_by_file_size(spark, workdir):
     cases = spark.read.parquet(f"{workdir}/cases")
     plan = keep_survivors(cases, cases)._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_drug_rows_are_dealt_out_once(spark):
+    apply_recommended_conf(spark)
+    drug = spark.createDataFrame([], INPUT_SCHEMAS["drug"]).hint("merge")
+    cases = spark.createDataFrame([], INPUT_SCHEMAS["unique_all_case"]).hint("merge")
+    mapping = spark.createDataFrame([], INPUT_SCHEMAS["standard_combined_drug_mapping"]).hint("merge")
+    plan = standardize_drug(drug, cases, mapping)._jdf.queryExecution().executedPlan().toString()
+    by_sequence = re.findall(r"Exchange hashpartitioning\(primaryid#\d+, drug_seq", plan)
+    assert len(by_sequence) == 1  # that of the concepts, to be summarized
