@@ -28,3 +28,14 @@ def test_drug_rows_are_dealt_out_once(spark):
     plan = standardize_drug(drug, cases, mapping)._jdf.queryExecution().executedPlan().toString()
     by_sequence = re.findall(r"Exchange hashpartitioning\(primaryid#\d+, drug_seq", plan)
     assert len(by_sequence) == 1  # that of the concepts, to be summarized
+
+
+def test_a_task_gets_a_small_share_of_the_rows(spark, workdir):
+    apply_recommended_conf(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = spark.range(6_000_000).selectExpr("xxhash64(id) as a", "xxhash64(-id) as b").repartition("a")
+        rows.write.parquet(f"{workdir}/rows")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert len(spark.read.parquet(f"{workdir}/rows").inputFiles()) > 5  # about 100 MB; two or more tasks of 64 MB before
