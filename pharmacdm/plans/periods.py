@@ -59,24 +59,32 @@ OBSERVED_DATES = {
 }
 
 
-def build_observation_periods(staged: dict[str, DataFrame]) -> DataFrame:
-    """The span of recorded dates of each person, as the CDM observation_period table.
+def observed_spans(staged: dict[str, DataFrame]) -> DataFrame:
+    """First and last recorded date per person_id, over the dates of all tables.
 
-    Persons without any date have no row.  Dates count as they stand, and
-    period_type_concept_id is left open.  Each table is reduced to one row a
-    person before the spans meet.
+    One aggregation takes the rows of all tables, so a task holds one row for each of
+    its persons and not one for each table.
     """
-    spans = None
+    dated = None
     for name, columns in OBSERVED_DATES.items():
         dates = [F.col(c) for c in columns]
         low, high = (dates[0], dates[0]) if len(dates) == 1 else (F.least(*dates), F.greatest(*dates))
-        part = staged[name].groupBy("person_id").agg(F.min(low).alias("low"), F.max(high).alias("high"))
-        spans = part if spans is None else spans.unionByName(part)
-    periods = (
-        spans.filter("low is not null").join(staged["person"].select("person_id"), "person_id", "left_semi")
+        part = staged[name].select("person_id", low.alias("low"), high.alias("high"))
+        dated = part if dated is None else dated.unionByName(part)
+    return (
+        dated.filter("low is not null")
         .groupBy("person_id")
         .agg(F.min("low").alias("observation_period_start_date"), F.max("high").alias("observation_period_end_date"))
     )
+
+
+def build_observation_periods(staged: dict[str, DataFrame]) -> DataFrame:
+    """The span of recorded dates of each person, as the CDM observation_period table.
+
+    Persons without any date have no row.  Dates count as they stand, and
+    period_type_concept_id is left open.
+    """
+    periods = observed_spans(staged).join(staged["person"].select("person_id"), "person_id", "left_semi")
     return assign_dense_ids(periods, ["person_id"], "observation_period_id").select(
         "observation_period_id", "person_id", "observation_period_start_date", "observation_period_end_date",
         F.lit(None).cast("int").alias("period_type_concept_id"),

@@ -7,8 +7,9 @@ import random
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
 
-from pharmacdm.plans.periods import DRUG_ERAS_SQL, OBSERVED_DATES, build_drug_eras, build_observation_periods
+from pharmacdm.plans.periods import DRUG_ERAS_SQL, OBSERVED_DATES, build_drug_eras, build_observation_periods, observed_spans
 from pharmacdm.schemas import STAGED_SCHEMAS
 
 DAY = dt.date(2014, 1, 1)
@@ -74,3 +75,11 @@ def test_observation_periods(spark):
         "death": table("death", [(2, DAY)]),
     }
     assert sorted(map(tuple, build_observation_periods(staged).collect())) == [(1, 1, DAY, later, None), (2, 2, DAY, later, None)]
+
+
+def test_observed_dates_are_reduced_in_one_aggregation(spark):
+    day = F.date_add(F.lit(DAY), F.col("id").cast("int"))
+    staged = {name: spark.range(9).select(F.col("id").alias("person_id"), *(day.alias(c) for c in dates)) for name, dates in OBSERVED_DATES.items()}
+    spans = observed_spans(staged)
+    assert spans._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+    assert spans.count() == 9
