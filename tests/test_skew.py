@@ -47,6 +47,19 @@ def test_hot_key_is_spread_over_partitions(spark, drugs, reactions):
     assert len(sizes) > 1
 
 
+def test_salted_join_sorts_each_side_once(spark):
+    left, right = _rows(spark).withColumnRenamed("row_id", "drug_id"), _rows(spark).withColumnRenamed("row_id", "obs_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = skew_safe_join(left.drop("seq"), right.drop("seq"), ["person_id"], "drug_id", "obs_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # For either side a join counts the parts of each key, and one makes the pairs.
+    assert plan.count("SortMergeJoin") == 3
+
+
 def test_latest_row_with_hot_key(spark):
     rows = _rows(spark)
     got = {r["person_id"]: r["seq"] for r in latest_per_key(rows, ["person_id"], "seq").collect()}
