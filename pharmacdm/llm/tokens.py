@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,6 +25,8 @@ _MARK = np.isin(np.arange(256), [*range(33, 48), *range(58, 65), *range(91, 97),
 #: First bytes of characters beyond ASCII among which there are white spaces.
 _MAYBE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _MOST_KEPT = 2_000_000
+#: Bytes of text looked up at once.  Some twenty arrays of this length and more are needed for them.
+_AT_ONCE = 1_000_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -32,23 +36,29 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _added_tokens(path: str) -> dict[str, int]:
-    """Strings that the file gives an id of their own, longest first."""
-    with open(path, encoding="utf-8") as file:
-        added = json.load(file).get("added_tokens") or []
-    return {token["content"]: token["id"] for token in sorted(added, key=lambda token: -len(token["content"]))}
-
-
-def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The file's merges as an encoding, and the id of each of its ranks."""
+@lru_cache(maxsize=1)
+def _read(path: str, changed: int) -> tuple[tiktoken.Encoding, np.ndarray, dict[str, int]]:
+    """Encoding, ids and added tokens of the file as it was ``changed`` last; a process keeps them for its next task."""
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        content = json.load(file)
+    model, added = content["model"], content.get("added_tokens") or []
     byte_of = _byte_characters()
     merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
     tokens = list(dict.fromkeys([*byte_of, *merged]))
     ranks = {bytes(byte_of[c] for c in token): rank for rank, token in enumerate(tokens)}
     encoding = tiktoken.Encoding("texts", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding, np.array([model["vocab"][token] for token in tokens], np.uint32)
+    ids = np.array([model["vocab"][token] for token in tokens], np.uint32)
+    return encoding, ids, {token["content"]: token["id"] for token in sorted(added, key=lambda token: -len(token["content"]))}
+
+
+def _added_tokens(path: str) -> dict[str, int]:
+    """Strings that the file gives an id of their own, longest first."""
+    return _read(path, os.stat(path).st_mtime_ns)[2]
+
+
+def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The file's merges as an encoding, and the id of each of its ranks."""
+    return _read(path, os.stat(path).st_mtime_ns)[:2]
 
 
 class TextTokenizer:
@@ -107,7 +117,7 @@ class TextTokenizer:
             yield ids
 
     def _encode_ordinary(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for rows in text_slices(texts, 8_000_000):
+        for rows in text_slices(texts, _AT_ONCE):
             data, offsets = text_buffers(texts[rows])
             starts = self._cuts(data, offsets)
             if not len(starts):

@@ -2,9 +2,11 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -12,6 +14,7 @@ from pharmacdm.llm.embedding_duplicates import link_embeddings
 from corpus_pipeline import pack_sequences
 from pharmacdm.llm.packing import pack_documents, plan_sequences, training_sequences
 from pharmacdm.llm.resharding import assign_blocks, least_cost_flow, reshard, write_shards
+from pharmacdm.llm.tokens import TextTokenizer
 
 
 def _first_fit(counts, room):
@@ -46,6 +49,20 @@ def test_packed_ids_are_the_tokenizers(spark):
         assert after[1] == (before[1] + before[2] if before[0] == after[0] else 0) and after[1] + after[2] <= 64
 
 
+def test_memory_does_not_grow_with_the_batch():
+    tokenizer = TextTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+    def peak(texts: int) -> int:
+        batch = pa.array(["some words, again and again " * 1000] * texts)
+        tracemalloc.start()
+        assert sum(1 for _ in tokenizer.encode(batch)) == texts
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(280) < 2 * peak(35)
+
+
 def test_stored_sequences_hold_all_ids(spark):
     docs = spark.createDataFrame([(i, "one two three " * i) for i in range(40)], "doc_id bigint, text string")
     returned = pack_sequences(spark, docs, "").collect()
