@@ -33,6 +33,8 @@ LEAST_EVIDENCE = 9.0
 #: Follows each window and is in both dictionaries, so that a window is long enough to be compressed.
 _FRAME = b"|0123456789=abcdefghijklmnopqrstuvwxyz|0123456789=abcdefghijklmn"
 _MOST_KEPT = 1_000_000
+#: Bytes of text measured at once.  Some twenty arrays of this length are needed for them.
+_AT_ONCE = 1_000_000
 #: Bytes of a fragment.  Shorter ones, such as common endings, would save as much with the ordinary dictionary.
 _FRAGMENT_SIZES = (6, 7, 8)
 #: Windows that save at least so many bytes are counted.
@@ -96,21 +98,26 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 def _savings(dictionaries: tuple[bytes, bytes]) -> Callable[[pa.Array], Iterator[np.ndarray]]:
     """For slices of texts, one row per text: most bytes saved in a window, windows that reach each level (logs), all windows (log)."""
     toxic, ordinary = map(_compressor, dictionaries)
-    known: dict[int, int] = {}
+    # Sorted hashes of the words met so far and what each saves; arrays take far less memory than a dict.
+    known, gains = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def gain(word: bytes) -> int:
+        window = b" " + word + b" " + _FRAME
+        return len(ordinary.compress(window)) - len(toxic.compress(window))
 
     def measure(texts: pa.Array) -> Iterator[np.ndarray]:
-        for rows in text_slices(texts):
+        nonlocal known, gains
+        for rows in text_slices(texts, _AT_ONCE):
             data, starts, ends, first = find_words(texts[rows], ALPHANUMERIC)
             hashes, sample, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
             if len(known) > _MOST_KEPT:
-                known.clear()
-            raw, saved = data.tobytes(), np.zeros(len(hashes))
-            for i, (key, at) in enumerate(zip(hashes.tolist(), sample)):
-                gain = known.get(key)
-                if gain is None:
-                    window = b" " + raw[starts[at] : ends[at]] + b" " + _FRAME
-                    gain = known[key] = len(ordinary.compress(window)) - len(toxic.compress(window))
-                saved[i] = gain
+                known, gains = known[:0], gains[:0]
+            new = ~np.isin(hashes, known, assume_unique=True)
+            if new.any():
+                raw, at = data.tobytes(), np.searchsorted(known, hashes[new])
+                gains = np.insert(gains, at, [gain(raw[starts[i] : ends[i]]) for i in sample[new]])
+                known = np.insert(known, at, hashes[new])
+            saved = gains[np.searchsorted(known, hashes)].astype(np.float64)
             saved = np.append(saved[which], 0)
             some = np.diff(first) > 0
             features = np.zeros((len(first) - 1, len(_LEVELS) + 2))

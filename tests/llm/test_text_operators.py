@@ -2,7 +2,9 @@
 
 import textwrap
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from pharmacdm.llm.language import fit_language, identify_language
@@ -10,7 +12,7 @@ from pharmacdm.llm.licenses import TEMPLATES, scan_licenses
 from pharmacdm.llm.main_text import extract_main_text, main_text, train_block_tree
 from pharmacdm.llm.personal_data import find_personal_data, redact
 from pharmacdm.llm.phrase_index import build_index, contamination_report, find_passages
-from pharmacdm.llm.toxicity import fit_toxicity, score_toxicity
+from pharmacdm.llm.toxicity import _savings, fit_toxicity, score_toxicity
 
 TEXTS = "doc_id bigint, text string"
 
@@ -166,3 +168,14 @@ def test_language_on_held_out_rows(spark, documents):
     assert sum(r.lang == r.lang_pred for r in rows) > 0.97 * len(rows)
     odd = identify_language(spark.createDataFrame([(1, None), (2, ""), (3, "12 % 4")], TEXTS), model)
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
+
+
+def test_toxicity_remembers_words_in_little_memory():
+    # Made-up words, all different.
+    texts = pa.array([" ".join(f"w{n:x}q{n * 7919:x}" for n in range(first, first + 2000)) for first in range(0, 40000, 2000)])
+    measure = _savings((b"toxic words of a test", b"ordinary words of a test"))
+    tracemalloc.start()
+    rows = sum(len(features) for features in measure(texts))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == len(texts) and kept < 40000 * 20
