@@ -11,17 +11,17 @@ from pharmacdm.plans import analytics as an
 from pharmacdm.plans import drug_profiles, duplicates, pathways, signals
 
 
-def _s(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    return context.staged(spark, source)
+def _s(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
+    return context.staged(spark, source, *names)
 
 
 def drug_reaction_pair_counts(spark: SparkSession, source: str) -> DataFrame:
-    s = _s(spark, source)
+    s = _s(spark, source, "drug_exposure", "observation")
     return an.drug_reaction_pair_counts(s["drug_exposure"], s["observation"])
 
 
 def disproportionality_signals(spark: SparkSession, source: str) -> DataFrame:
-    s = _s(spark, source)
+    s = _s(spark, source, "drug_exposure", "observation")
     return an.disproportionality_signals(s["drug_exposure"], s["observation"])
 
 
@@ -50,12 +50,12 @@ def adjusted_death_odds_by_drug(spark: SparkSession, source: str) -> DataFrame:
 
 def treatment_pathways(spark: SparkSession, source: str) -> DataFrame:
     """Orders in which persons started the drugs for a condition."""
-    s = _s(spark, source)
+    s = _s(spark, source, "drug_exposure", "condition_occurrence")
     return pathways.treatment_pathways(s["drug_exposure"], s["condition_occurrence"])
 
 
 def ebgm_signal_scores(spark: SparkSession, source: str) -> DataFrame:
-    s = _s(spark, source)
+    s = _s(spark, source, "drug_exposure", "observation")
     return an.ebgm_signal_scores(s["drug_exposure"], s["observation"])
 
 
@@ -64,11 +64,11 @@ def reports_per_quarter(spark: SparkSession, source: str) -> DataFrame:
 
 
 def drug_exposure_summary(spark: SparkSession, source: str) -> DataFrame:
-    return an.drug_exposure_summary(_s(spark, source)["drug_exposure"])
+    return an.drug_exposure_summary(_s(spark, source, "drug_exposure")["drug_exposure"])
 
 
 def age_sex_distribution(spark: SparkSession, source: str) -> DataFrame:
-    return an.age_sex_distribution(_s(spark, source)["person"])
+    return an.age_sex_distribution(_s(spark, source, "person")["person"])
 
 
 def country_report_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -77,17 +77,17 @@ def country_report_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def top_reactions_per_drug(spark: SparkSession, source: str) -> DataFrame:
-    s = _s(spark, source)
+    s = _s(spark, source, "drug_exposure", "observation")
     return an.top_reactions_per_drug(s["drug_exposure"], s["observation"])
 
 
 def death_count_by_drug(spark: SparkSession, source: str) -> DataFrame:
-    s = _s(spark, source)
+    s = _s(spark, source, "drug_exposure", "death")
     return an.death_count_by_drug(s["drug_exposure"], s["death"])
 
 
 def serious_outcome_share_by_drug(spark: SparkSession, source: str) -> DataFrame:
-    s = _s(spark, source)
+    s = _s(spark, source, "drug_exposure", "observation")
     return an.serious_outcome_share_by_drug(s["drug_exposure"], s["observation"])
 
 
@@ -97,28 +97,28 @@ def case_version_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def polypharmacy_distribution(spark: SparkSession, source: str) -> DataFrame:
-    return an.polypharmacy_distribution(_s(spark, source)["drug_exposure"])
+    return an.polypharmacy_distribution(_s(spark, source, "drug_exposure")["drug_exposure"])
 
 
 def indication_drug_counts(spark: SparkSession, source: str) -> DataFrame:
-    s = _s(spark, source)
+    s = _s(spark, source, "fact_relationship", "drug_exposure", "condition_occurrence")
     return an.indication_drug_counts(s["fact_relationship"], s["drug_exposure"], s["condition_occurrence"])
 
 
 def days_supply_by_route(spark: SparkSession, source: str) -> DataFrame:
-    return an.days_supply_by_route(_s(spark, source)["drug_exposure"])
+    return an.days_supply_by_route(_s(spark, source, "drug_exposure")["drug_exposure"])
 
 
 def approx_distinct_persons_per_drug(spark: SparkSession, source: str) -> DataFrame:
-    return an.approx_distinct_persons_per_drug(_s(spark, source)["drug_exposure"])
+    return an.approx_distinct_persons_per_drug(_s(spark, source, "drug_exposure")["drug_exposure"])
 
 
 def approx_days_supply_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    return an.approx_days_supply_quantiles(_s(spark, source)["drug_exposure"])
+    return an.approx_days_supply_quantiles(_s(spark, source, "drug_exposure")["drug_exposure"])
 
 
 def approx_top_reactions(spark: SparkSession, source: str) -> DataFrame:
-    return an.approx_top_reactions(_s(spark, source)["observation"])
+    return an.approx_top_reactions(_s(spark, source, "observation")["observation"])
 
 
 def input_quality_report(spark: SparkSession, source: str) -> DataFrame:
@@ -127,12 +127,12 @@ def input_quality_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def time_to_onset_by_drug(spark: SparkSession, source: str) -> DataFrame:
-    s = _s(spark, source)
+    s = _s(spark, source, "fact_relationship", "drug_exposure", "observation")
     return an.time_to_onset_by_drug(s["fact_relationship"], s["drug_exposure"], s["observation"])
 
 
 def exposed_persons_by_country(spark: SparkSession, source: str) -> DataFrame:
-    s = _s(spark, source)
+    s = _s(spark, source, "drug_exposure", "person", "location")
     return an.exposed_persons_by_country(s["drug_exposure"], s["person"], s["location"])
 
 
@@ -151,7 +151,7 @@ def find_duplicate_cases(spark: SparkSession, source: str) -> DataFrame:
 
 
 def outcome_mix_by_reaction(spark: SparkSession, source: str) -> DataFrame:
-    return an.outcome_mix_by_reaction(_s(spark, source)["observation"])
+    return an.outcome_mix_by_reaction(_s(spark, source, "observation")["observation"])
 
 
 

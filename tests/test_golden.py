@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from pharmacdm.jobs import analytics, context
 from pharmacdm.plans.convert import convert, convert_with_restart
 from pharmacdm.plans.load import CdmTarget, ReloadedCaseError
 from tests.golden import golden_inputs
@@ -134,6 +135,25 @@ def test_restart_gives_same_target(spark, workdir):
     assert "fact_relationship" in journal
 
 
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        ("approx_top_reactions", ["observation"]),
+    ],
+)
+def test_summaries_build_only_the_staged_tables_they_read(spark, workdir, job, tables):
+    for name, df in golden_inputs(spark).items():
+        df.write.parquet(f"{workdir}/{name}.parquet")
+    getattr(analytics, job)(spark, workdir)
+    alone = context.staged(spark, workdir, *tables)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(alone[tables[0]].inputFiles()[0]).getParent().getParent()
+    stored = {f.getPath().getName() for f in folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)}
+    assert stored - {"therapy_by_drug"} == set(tables)
+    whole = context.layers(spark, workdir)[1]
+    for name in tables:
+        assert sorted(map(str, alone[name].collect())) == sorted(map(str, whole[name].collect()))
+
+
 def test_rows_without_person_are_rejected_with_their_edges(spark, workdir):
     from pyspark.sql import functions as F
 
