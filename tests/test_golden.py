@@ -139,6 +139,7 @@ def test_restart_gives_same_target(spark, workdir):
     "job, tables",
     [
         ("approx_top_reactions", ["observation"]),
+        ("drug_interaction_signals", ["drug_exposure", "observation"]),
     ],
 )
 def test_summaries_build_only_the_staged_tables_they_read(spark, workdir, job, tables):
