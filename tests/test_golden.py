@@ -140,6 +140,7 @@ def test_restart_gives_same_target(spark, workdir):
     [
         ("approx_top_reactions", ["observation"]),
         ("drug_interaction_signals", ["drug_exposure", "observation"]),
+        ("adjusted_death_odds_by_drug", ["death", "drug_exposure"]),
     ],
 )
 def test_summaries_build_only_the_staged_tables_they_read(spark, workdir, job, tables):
